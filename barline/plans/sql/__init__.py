@@ -1,0 +1,18 @@
+"""DuckDB SQL stating what some jobs return, used to test them.
+
+Each ``<job>.sql`` file reads the tables as views named after them
+(``bar_store``, ``kline_pulls``, ``ticks``, ``catalog_docs``, ``backtest_runs``).
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> SQL text, for every ``.sql`` file beside this module."""
+    out = {}
+    for item in resources.files(__package__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
