@@ -1,0 +1,19 @@
+"""All DuckDB reference SQL, by job name, gathered from the modules beside the jobs."""
+
+from __future__ import annotations
+
+from barline.plans.backtest_sql import BACKTEST_SQL
+
+TABLES = ("bar_store", "kline_pulls", "ticks", "catalog_docs", "backtest_runs")
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> DuckDB SQL over views named after the tables."""
+    out: dict[str, str] = {}
+    out.update(BACKTEST_SQL)
+    try:
+        from barline.plans.feed_sql import FEED_SQL
+        out.update(FEED_SQL)
+    except ImportError:
+        pass
+    return out
