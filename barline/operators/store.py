@@ -64,12 +64,14 @@ def with_pull_order(batches: DataFrame, pulls: DataFrame) -> DataFrame:
 def merge_latest(rows: DataFrame, priority: Column, columns: list[str]) -> DataFrame:
     """One row per (symbol, trade_date): the whole row with the highest ``priority``.
 
-    Rows with a null date keep one row per symbol. ``priority`` must order
-    every candidate of a key; equal priorities keep an arbitrary copy.
+    Rows with a null date keep one row per symbol. Among rows of equal
+    priority the largest by value (nulls lowest) wins, so the choice is the
+    same on every run and for any input order.
     """
     value_cols = [c for c in columns if c not in ("symbol", "trade_date")]
+    row = F.struct(*value_cols)
     best = rows.groupBy("symbol", "trade_date").agg(
-        F.max_by(F.struct(*value_cols), priority).alias("_row"))
+        F.max_by(row, F.struct(priority.alias("priority"), row.alias("row"))).alias("_row"))
     return best.select(*[F.col(f"_row.{c}").alias(c) if c in value_cols else F.col(c) for c in columns])
 
 

@@ -30,7 +30,9 @@ raw_bars AS (
 store_bars AS (
   SELECT * FROM raw_bars WHERE trade_date IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY symbol, trade_date
-                             ORDER BY exchange, name, open, high, low, close, volume) = 1
+                             ORDER BY exchange NULLS FIRST, name NULLS FIRST, open NULLS FIRST,
+                                      high NULLS FIRST, low NULLS FIRST, close NULLS FIRST,
+                                      volume NULLS FIRST) = 1
 )"""
 
 _MA_COLS = ",\n    ".join(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from barline.plans.backtest_sql import BACKTEST_SQL
+from barline.plans.feed_sql import FEED_SQL
 
 TABLES = ("bar_store", "kline_pulls", "ticks", "catalog_docs", "backtest_runs")
 
@@ -11,9 +12,7 @@ def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL over views named after the tables."""
     out: dict[str, str] = {}
     out.update(BACKTEST_SQL)
-    try:
-        from barline.plans.feed_sql import FEED_SQL
-        out.update(FEED_SQL)
-    except ImportError:
-        pass
-    return out
+    out.update(FEED_SQL)
+    # The alert stream ends in the batch crossing dates.
+    out["stream_cross_alerts"] = BACKTEST_SQL["ma_cross_dates"]
+    return dict(sorted(out.items()))

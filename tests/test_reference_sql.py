@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from barline.plans import backtest, feed, runs, store, ticks
+from barline.streaming import cross_alerts, pull_refresh, tick_bars
 from barline.plans.reference import reference_sql
 from tests.compare import assert_same_rows, duck
 
@@ -29,7 +30,14 @@ JOBS = {
     "ma_length_sweep": (backtest.ma_length_sweep, ["symbol", "ma_n"]),
     "liquidation_by_invest_ratio": (backtest.liquidation_by_invest_ratio, ["symbol", "invest_ratio"]),
 }
-OTHER_MODULES = (feed, runs, store, ticks)
+OTHER_MODULES = (ticks, feed, runs, store, cross_alerts, pull_refresh, tick_bars)
+KEYED = {
+    "refresh_bar_store": ["symbol", "trade_date"], "replay_bar_store": ["symbol", "trade_date"],
+    "refresh_from_ticks": ["symbol", "trade_date"], "stream_refresh_from_pulls": ["symbol", "trade_date"],
+    "flatten_contract_catalog": ["symbol"], "latest_bar_versions": ["symbol", "datetime"],
+    "daily_bars_from_ticks": ["symbol", "trade_date"], "tick_quality_report": ["symbol", "trade_date"],
+    "store_quality_report": ["symbol"], "backtest_runs_sweep": ["run_id"],
+}
 
 
 def _job(name):
@@ -37,7 +45,7 @@ def _job(name):
         return JOBS[name]
     for module in OTHER_MODULES:
         if hasattr(module, name):
-            return getattr(module, name), None
+            return getattr(module, name), KEYED.get(name)
     raise KeyError(name)
 
 
