@@ -7,15 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barline.operators.windows import DEFAULT_KEYS, running, series, trailing
+from barline.operators.windows import DEFAULT_KEYS, running, series
 from barline.schema import MA_LENGTHS
 
 
+# Prices are multiples of a tick of at least 1e-9, so this decimal holds them exactly.
+EXACT_PRICE = "decimal(38,9)"
+
+
 def moving_average(close: str, n: int, keys: Sequence[str] = DEFAULT_KEYS,
                    time_col: str = "trade_date") -> Column:
-    """Mean of this close and the n-1 before it; null unless all n are present."""
-    frame = trailing(n, keys, time_col)
-    return F.when(F.count(close).over(frame) == n, F.avg(close).over(frame))
+    """Mean of this close and the n-1 before it; null unless all n are present.
+
+    Computed from running totals, O(1) per row whatever ``n``: the window sum
+    is the running sum here minus the running sum n rows back. The sums are
+    exact decimals, so the mean is the exact sum divided once by n in double
+    precision, and a close that touches its average compares equal to it.
+    """
+    w, cum = series(keys, time_col), running(keys, time_col)
+    total = F.coalesce(F.sum(F.col(close).cast(EXACT_PRICE)).over(cum), F.lit(0).cast(EXACT_PRICE))
+    count = F.count(close).over(cum)
+    return _window_mean(total, count, n, w)
+
+
+def _window_mean(total: Column, count: Column, n: int, w) -> Column:
+    in_frame = count - F.coalesce(F.lag(count, n).over(w), F.lit(0))
+    frame_sum = total - F.coalesce(F.lag(total, n).over(w), F.lit(0).cast(EXACT_PRICE))
+    return F.when(in_frame == n, frame_sum.cast("double") / F.lit(float(n)))
 
 
 def bias(close: Column, ma: Column) -> Column:
@@ -29,19 +47,23 @@ def indicators(bars: DataFrame, ma_lengths: Sequence[int] = MA_LENGTHS,
     """Add ``pct_change``, ``ma{n}`` and ``bias{n}`` for every n.
 
     ``pct_change`` compares the close, carried forward over missing closes,
-    with the previous bar's carried close. All averages are computed in one
-    window pass over the series; the input must hold one row per (keys, date).
+    with the previous bar's carried close. Every average comes from the same
+    two running totals, so the cost per row does not grow with the lengths;
+    the input must hold one row per (keys, date).
     """
-    w = series(keys, time_col)
-    filled = bars.withColumns({
-        "_close_filled": F.last(close, ignorenulls=True).over(running(keys, time_col)),
-        **{f"ma{n}": moving_average(close, n, keys, time_col) for n in ma_lengths},
+    w, cum = series(keys, time_col), running(keys, time_col)
+    totals = bars.withColumns({
+        "_close_filled": F.last(close, ignorenulls=True).over(cum),
+        "_total": F.coalesce(F.sum(F.col(close).cast(EXACT_PRICE)).over(cum), F.lit(0).cast(EXACT_PRICE)),
+        "_count": F.count(close).over(cum),
     })
+    filled = totals.withColumns(
+        {f"ma{n}": _window_mean(F.col("_total"), F.col("_count"), n, w) for n in ma_lengths})
     out = filled.withColumns({
         "pct_change": F.try_divide(F.col("_close_filled"), F.lag("_close_filled").over(w)) - 1,
         **{f"bias{n}": bias(F.col(close), F.col(f"ma{n}")) for n in ma_lengths},
     })
-    return out.drop("_close_filled")
+    return out.drop("_close_filled", "_total", "_count")
 
 
 def in_date_range(df: DataFrame, date_start=None, date_end=None, time_col: str = "trade_date") -> DataFrame:

@@ -35,10 +35,12 @@ store_bars AS (
                                       volume NULLS FIRST) = 1
 )"""
 
+# The mean of n closes: their exact (decimal) sum, divided once by n in double precision.
 _MA_COLS = ",\n    ".join(
     f"CASE WHEN count(close) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN {n - 1} PRECEDING "
-    f"AND CURRENT ROW) = {n} THEN avg(close) OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN "
-    f"{n - 1} PRECEDING AND CURRENT ROW) END AS ma{n}" for n in MA_LENGTHS)
+    f"AND CURRENT ROW) = {n} THEN CAST(sum(CAST(close AS DECIMAL(38,9))) OVER (PARTITION BY symbol ORDER BY "
+    f"trade_date ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW) AS DOUBLE) / {n}.0 END AS ma{n}"
+    for n in MA_LENGTHS)
 _BIAS_COLS = ",\n    ".join(f"(close - ma{n}) / nullif(ma{n}, 0) AS bias{n}" for n in MA_LENGTHS)
 
 # Indicators over the full history of every store bar.
