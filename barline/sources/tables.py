@@ -36,16 +36,17 @@ def _read(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
 
 
 def read_bar_store(spark: SparkSession, path: str, symbols: Iterable[str] | None = None,
-                   nan_as_null: bool = True) -> DataFrame:
+                   nan_as_null: bool = True, chinese_names: bool = False) -> DataFrame:
     """Stored daily bars; ``symbols`` keeps only those codes, filtered at the scan.
 
-    Stores written with the Chinese column names are renamed to ours.
+    The schema is declared, so no file footer is read to plan the scan.
+    ``chinese_names`` reads a store written with the Chinese column names
+    (交易日期, 交易所, ...) and renames them to ours.
     """
-    raw = spark.read.parquet(path)
-    if any(c in raw.columns for c in S.CHINESE_BAR_NAMES):
-        raw = raw.withColumnsRenamed(
-            {k: v for k, v in S.CHINESE_BAR_NAMES.items() if k in raw.columns})
-        df = raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in S.BAR_STORE_SCHEMA.fields])
+    if chinese_names:
+        english = {v: k for k, v in S.CHINESE_BAR_NAMES.items()}
+        declared = T.StructType([T.StructField(english[f.name], f.dataType) for f in S.BAR_STORE_SCHEMA.fields])
+        df = _read(spark, path, declared).withColumnsRenamed(S.CHINESE_BAR_NAMES)
     else:
         df = _read(spark, path, S.BAR_STORE_SCHEMA)
     if symbols is not None:
