@@ -228,8 +228,8 @@ def replay_store(spark: SparkSession, history_bars: DataFrame, pulls_df: DataFra
     order = pulls_df.groupBy("pull_id").agg(F.max("fetched_at").alias("fetched_at"))
     pending = order
     if last is not None:
-        key, bound = F.struct("fetched_at", "pull_id"), F.struct(F.lit(last[0]), F.lit(last[1]))
-        pending = order.filter(key > bound)
+        at, pid = F.lit(last[0]).cast("timestamp"), F.lit(last[1]).cast("long")
+        pending = order.filter((F.col("fetched_at") > at) | ((F.col("fetched_at") == at) & (F.col("pull_id") > pid)))
     pending_ids = [(r["fetched_at"], r["pull_id"]) for r in pending.orderBy("fetched_at", "pull_id").collect()]
     if max_pulls is not None:
         pending_ids = pending_ids[:max_pulls]
