@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barline.operators import bars as B
@@ -281,3 +281,34 @@ def exchange_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(fe).alias("min_final_equity"), F.max(fe).alias("max_final_equity"),
         best.alias("_best")).select("exchange", "symbols", "mean_final_equity", "min_final_equity",
                                     "max_final_equity", F.col("_best.symbol").alias("best_symbol"))
+
+
+def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument and calendar month of the default backtest: bars, month-end equity and the
+    month's return against the previous month end (the curve starts at 1).
+
+    The per-month aggregate and the month-over-month window both run inside
+    the symbol partitioning of the ledger, so they add no shuffle.
+    """
+    ledger = default_ledger(spark, data_dir).withColumn("month", F.trunc("trade_date", "month"))
+    months = ledger.groupBy("symbol", "month").agg(
+        F.count(F.lit(1)).alias("bars"), F.max_by("equity_curve", "trade_date").alias("month_end_equity"))
+    prev = F.lag("month_end_equity", 1, 1.0).over(Window.partitionBy("symbol").orderBy("month"))
+    return months.withColumn("month_return", F.try_divide(F.col("month_end_equity"), prev) - 1).select(
+        "symbol", "month", "bars", "month_end_equity", "month_return")
+
+
+def trade_win_rate(spark: SparkSession, data_dir: str, terms: BacktestTerms = DEFAULT_TERMS) -> DataFrame:
+    """Per instrument: trades, closed trades, winners (exit value above the capital the trade
+    started from), win rate, mean trade return on closed trades and liquidated trades."""
+    trades = _trade_results(default_ledger(spark, data_dir, terms))
+    exit_value, capital = F.col("exit_net_value"), F.lit(float(terms.initial_cash))
+    closed = exit_value.isNotNull()
+    agg = trades.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("trades"), F.count_if(closed).alias("closed_trades"),
+        F.count_if(closed & (exit_value > capital)).alias("winners"),
+        F.avg(F.when(closed, exit_value / capital - 1)).alias("mean_trade_return"),
+        F.count_if("liquidated").alias("liquidated_trades"))
+    return agg.select("symbol", "trades", "closed_trades", "winners",
+                      F.try_divide(F.col("winners"), F.col("closed_trades")).alias("win_rate"),
+                      "mean_trade_return", "liquidated_trades")

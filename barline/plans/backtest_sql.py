@@ -325,7 +325,60 @@ SELECT p.symbol, p.invest_ratio, count(*) AS trades, count(*) FILTER (WHERE liq)
        any_value(f.final_equity) AS final_equity
 FROM per_trade p JOIN finals f USING (symbol, invest_ratio) GROUP BY p.symbol, p.invest_ratio"""
 
+MONTHLY_RETURNS_SQL = "WITH " + signals_cte() + ledger_cte() + """,
+months AS (
+  SELECT symbol, date_trunc('month', trade_date)::DATE AS month, count(*) AS bars,
+         arg_max(equity_curve, trade_date) AS month_end_equity
+  FROM ledger GROUP BY ALL
+)
+SELECT symbol, month, bars, month_end_equity,
+       month_end_equity / nullif(coalesce(lag(month_end_equity) OVER (PARTITION BY symbol ORDER BY month), 1.0), 0)
+         - 1 AS month_return
+FROM months"""
+
+TRADE_WIN_RATE_SQL = "WITH " + signals_cte() + ledger_cte() + """,
+trades AS (
+  SELECT symbol, trade_start, max(CASE WHEN is_exit THEN net_value END) AS exit_net_value,
+         bool_or(is_liquidated) AS liquidated
+  FROM ledger WHERE trade_start IS NOT NULL GROUP BY symbol, trade_start
+)
+SELECT symbol, count(*) AS trades, count(exit_net_value) AS closed_trades,
+       count(*) FILTER (WHERE exit_net_value > 1000000.0) AS winners,
+       count(*) FILTER (WHERE exit_net_value > 1000000.0) / nullif(count(exit_net_value), 0) AS win_rate,
+       avg(exit_net_value / 1000000.0 - 1) AS mean_trade_return,
+       count(*) FILTER (WHERE liquidated) AS liquidated_trades
+FROM trades GROUP BY symbol"""
+
+_REPORT = BACKTEST_MA_CROSS_SQL
+
+
+def _text(value: str, scale: int) -> str:
+    return f"CAST(CAST(round({value}, {scale}) AS DECIMAL(38,{scale})) AS VARCHAR)"
+
+
+METRICS_LONG_SQL = "WITH report_rows AS (" + _REPORT + """)
+SELECT symbol, metric, value FROM report_rows,
+  LATERAL (VALUES ('final_equity', """ + _text("final_equity", 6) + """),
+                  ('annual_return', """ + _text("annual_return", 6) + """),
+                  ('max_drawdown', """ + _text("max_drawdown", 6) + """),
+                  ('drawdown_start', strftime(drawdown_start, '%Y-%m-%d')),
+                  ('drawdown_end', strftime(drawdown_end, '%Y-%m-%d')),
+                  ('return_drawdown_ratio', """ + _text("return_drawdown_ratio", 6) + """)) AS m(metric, value)"""
+
+STRATEGY_REPORT_TEXT_SQL = "WITH report_rows AS (" + _REPORT + """)
+SELECT symbol, round(final_equity, 2) AS final_equity,
+       regexp_replace(""" + _text("annual_return * 100", 2) + """, '0$', '') || '%' AS annual_return,
+       """ + _text("max_drawdown * 100", 2) + """ || '%' AS max_drawdown,
+       strftime(drawdown_start, '%Y-%m-%d') || ' 00:00:00' AS drawdown_start,
+       strftime(drawdown_end, '%Y-%m-%d') || ' 00:00:00' AS drawdown_end,
+       round(return_drawdown_ratio, 2) AS return_drawdown_ratio
+FROM report_rows"""
+
 BACKTEST_SQL = {
+    "metrics_long": METRICS_LONG_SQL,
+    "strategy_report_text": STRATEGY_REPORT_TEXT_SQL,
+    "monthly_returns": MONTHLY_RETURNS_SQL,
+    "trade_win_rate": TRADE_WIN_RATE_SQL,
     "indicator_table": INDICATOR_TABLE_SQL,
     "indicators_in_range": INDICATORS_IN_RANGE_SQL,
     "ma_cross_signals": MA_CROSS_SIGNALS_SQL,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from barline.plans.backtest_sql import (INDICATORS_CTE, MA_LENGTHS, STORE_BARS_CTE, drawdown_cte, ledger_cte,
+from barline.plans.backtest_sql import (BACKTEST_MA_CROSS_SQL, INDICATORS_CTE, MA_LENGTHS, STORE_BARS_CTE, drawdown_cte, ledger_cte,
                                         nan_as_null, report_cte)
 
 PRICES = ("open", "high", "low", "close", "volume")
@@ -345,7 +345,19 @@ SELECT symbol, run_id, return_drawdown_ratio, final_equity, runs FROM (
   QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY return_drawdown_ratio DESC NULLS LAST, run_id) = 1
 )"""
 
+SNAPSHOT_BAR_STORE_SQL = "SELECT trade_date, exchange, name, symbol, open, high, low, close, volume FROM bar_store"
+
+EXCHANGE_BACKTEST_SUMMARY_SQL = "WITH " + CATALOG_CTE + """,
+report_rows AS (""" + BACKTEST_MA_CROSS_SQL + """)
+SELECT c.exchange, count(*) AS symbols, avg(r.final_equity) AS mean_final_equity,
+       min(r.final_equity) AS min_final_equity, max(r.final_equity) AS max_final_equity,
+       first(r.symbol ORDER BY r.final_equity DESC, r.symbol) FILTER (WHERE r.final_equity IS NOT NULL)
+         AS best_symbol
+FROM report_rows r LEFT JOIN cat c USING (symbol) GROUP BY c.exchange"""
+
 FEED_SQL = {
+    "exchange_backtest_summary": EXCHANGE_BACKTEST_SUMMARY_SQL,
+    "snapshot_bar_store": SNAPSHOT_BAR_STORE_SQL,
     "flatten_contract_catalog": FLATTEN_CONTRACT_CATALOG_SQL,
     "catalog_renames": CATALOG_RENAMES_SQL,
     "clean_kline_batches": CLEAN_KLINE_BATCHES_SQL,

@@ -29,6 +29,11 @@ JOBS = {
     "entry_base_comparison": (backtest.entry_base_comparison, ["symbol"]),
     "ma_length_sweep": (backtest.ma_length_sweep, ["symbol", "ma_n"]),
     "liquidation_by_invest_ratio": (backtest.liquidation_by_invest_ratio, ["symbol", "invest_ratio"]),
+    "monthly_returns": (backtest.monthly_returns, ["symbol", "month"]),
+    "metrics_long": (backtest.metrics_long, ["symbol", "metric"]),
+    "strategy_report_text": (backtest.strategy_report_text, ["symbol"]),
+    "exchange_backtest_summary": (backtest.exchange_backtest_summary, ["exchange"]),
+    "trade_win_rate": (backtest.trade_win_rate, ["symbol"]),
 }
 OTHER_MODULES = (ticks, feed, runs, store, cross_alerts, pull_refresh, tick_bars)
 KEYED = {
