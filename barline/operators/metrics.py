@@ -21,35 +21,38 @@ REPORT_METRICS = ("final_equity", "annual_return", "max_drawdown", "drawdown_sta
 
 
 def drawdown_series(equity: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, time_col: str = "trade_date",
-                    equity_col: str = "equity_curve") -> DataFrame:
+                    equity_col: str = "equity_curve", prefix: str = "") -> DataFrame:
     """Add ``peak`` (highest equity so far) and ``drawdown`` (equity / peak - 1).
 
     Also adds ``_peak_date``: the earliest date holding the highest (rounded)
     equity so far, which is where the deepest drawdown ending here started.
+    ``prefix`` names the columns of a second curve over the same rows.
     """
     cum = running(keys, time_col)
     eq = F.col(equity_col)
+    peak, key = f"{prefix}peak", f"_{prefix}peak_key"
     staged = equity.withColumns({
-        "peak": F.max(eq).over(cum),
-        "_peak_key": F.min(F.struct((-F.round(eq, COMPARE_DECIMALS)).alias("neg_equity"),
-                                    F.col(time_col).alias("date"))).over(cum),
+        peak: F.max(eq).over(cum),
+        key: F.min(F.struct((-F.round(eq, COMPARE_DECIMALS)).alias("neg_equity"),
+                            F.col(time_col).alias("date"))).over(cum),
     })
     return staged.withColumns({
-        "drawdown": F.try_divide(eq, F.col("peak")) - 1,
-        "_peak_date": F.col("_peak_key.date"),
-    }).drop("_peak_key")
+        f"{prefix}drawdown": F.try_divide(eq, F.col(peak)) - 1,
+        f"_{prefix}peak_date": F.col(f"{key}.date"),
+    }).drop(key)
 
 
-def _deepest(time_col: str):
+def _deepest(time_col: str, prefix: str = ""):
     """Aggregate: the earliest bar with the lowest (rounded) drawdown, with its peak date."""
-    dd = F.col("drawdown")
+    dd = F.col(f"{prefix}drawdown")
     return F.min(F.when(dd.isNotNull(), F.struct(
         F.round(dd, COMPARE_DECIMALS).alias("rounded"), F.col(time_col).alias("end"),
-        dd.alias("value"), F.col("_peak_date").alias("start"))))
+        dd.alias("value"), F.col(f"_{prefix}peak_date").alias("start"))))
 
 
 def performance_report(drawdowns: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
-                       time_col: str = "trade_date", equity_col: str = "equity_curve") -> DataFrame:
+                       time_col: str = "trade_date", equity_col: str = "equity_curve",
+                       extra_aggs: Sequence = ()) -> DataFrame:
     """The six metrics per series, unrounded.
 
     ``final_equity``: equity on the last bar. ``annual_return``:
@@ -57,22 +60,31 @@ def performance_report(drawdowns: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
     null for a one-day span. ``max_drawdown`` with ``drawdown_start`` (peak) and
     ``drawdown_end`` (trough). ``return_drawdown_ratio``: annual return over
     the absolute maximum drawdown, null when there was no drawdown.
+    ``extra_aggs`` are further aggregate columns computed in the same pass.
     """
     agg = drawdowns.groupBy(*keys).agg(
         F.max_by(equity_col, time_col).alias("final_equity"),
         F.datediff(F.max(time_col), F.min(time_col)).cast("long").alias("days"),
         _deepest(time_col).alias("_dd"),
+        *extra_aggs,
     )
+    extra = [c for c in agg.columns if c not in (*keys, "final_equity", "days", "_dd")]
     return agg.select(
         *keys, "final_equity", "days",
         annual_return(F.col("final_equity"), F.col("days")).alias("annual_return"),
         F.col("_dd.value").alias("max_drawdown"),
         F.col("_dd.start").alias("drawdown_start"),
         F.col("_dd.end").alias("drawdown_end"),
+        *extra,
     ).withColumn("return_drawdown_ratio",
                  F.try_divide(F.col("annual_return"), F.abs(F.col("max_drawdown"))))
 
 
+def deepest_drawdown(time_col: str = "trade_date", prefix: str = ""):
+    """Aggregate column for ``performance_report``'s ``extra_aggs``: a second curve's trough."""
+    return _deepest(time_col, prefix).alias(f"_{prefix}dd")
+
+
 def annual_return(final_equity, days):
     """``final^(365 / days) - 1``; null when the span is 0 days."""
     return F.when(days > 0, F.pow(final_equity, F.lit(365.0) / days) - 1)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from barline.operators import bars as B
 from barline.operators.indicators import in_date_range, indicators
 from barline.operators.ledger import add_equity_curve, equity_ledger
+from barline.operators.metrics import deepest_drawdown
 from barline.operators.metrics import (drawdown_quantiles_approx as _dd_quantiles_approx,
                                        drawdown_series as _drawdown_series,
                                        drawdown_stats as _drawdown_stats, max_drawdown as _max_drawdown,
@@ -203,17 +204,18 @@ def metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entry_base_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final equity and deepest drawdown under both entry bases, per instrument."""
-    ledger = default_ledger(spark, data_dir)
-    both = add_equity_curve(ledger, "initial", "equity_initial")
-    prev = performance_report(_drawdown_series(both))
-    init = _max_drawdown(_drawdown_series(both, equity_col="equity_initial")).select(
-        "symbol", F.col("max_drawdown").alias("max_drawdown_initial"))
-    final_init = both.groupBy("symbol").agg(F.max_by("equity_initial", "trade_date").alias("final_initial"))
-    return (prev.select("symbol", F.col("final_equity").alias("final_previous"),
-                        F.col("max_drawdown").alias("max_drawdown_previous"))
-            .join(final_init, "symbol").join(init, "symbol", "left")
-            .select("symbol", "final_previous", "final_initial", "max_drawdown_previous", "max_drawdown_initial"))
+    """Final equity and deepest drawdown under both entry bases, per instrument.
+
+    Both curves, their drawdowns and both reports come from one ledger pass
+    and one aggregation.
+    """
+    both = add_equity_curve(default_ledger(spark, data_dir), "initial", "equity_initial")
+    dd = _drawdown_series(_drawdown_series(both), equity_col="equity_initial", prefix="initial_")
+    report = performance_report(dd, extra_aggs=[
+        F.max_by("equity_initial", "trade_date").alias("final_initial"), deepest_drawdown(prefix="initial_")])
+    return report.select("symbol", F.col("final_equity").alias("final_previous"), "final_initial",
+                         F.col("max_drawdown").alias("max_drawdown_previous"),
+                         F.col("_initial_dd.value").alias("max_drawdown_initial"))
 
 
 def liquidation_by_invest_ratio(spark: SparkSession, data_dir: str,
@@ -228,13 +230,18 @@ def liquidation_by_invest_ratio(spark: SparkSession, data_dir: str,
         "invest_ratio", F.explode(F.array(*[F.lit(float(r)) for r in ratios])))
     keys = ("symbol", "invest_ratio")
     ledger = equity_ledger(pos, DEFAULT_TERMS.with_(invest_ratio=F.col("invest_ratio")), keys=keys)
-    per_trade = ledger.filter(F.col("trade_start").isNotNull()).groupBy(*keys, "trade_start").agg(
-        F.bool_or("is_liquidated").alias("_liq"))
-    trades = per_trade.groupBy(*keys).agg(F.count(F.lit(1)).alias("trades"),
-                                          F.count_if("_liq").alias("liquidated_trades"))
-    final = ledger.groupBy(*keys).agg(F.max_by("equity_curve", "trade_date").alias("final_equity"))
-    return trades.join(final, list(keys)).select("symbol", "invest_ratio", "trades", "liquidated_trades",
-                                                 "final_equity")
+    marked = ledger.withColumn("_last", F.lead("trade_date").over(
+        Window.partitionBy(*keys).orderBy("trade_date")).isNull())
+    # One pass: per trade (flat bars form a group of their own), then per series.
+    per_trade = marked.groupBy(*keys, "trade_start").agg(
+        F.bool_or("is_liquidated").alias("_liq"),
+        F.max(F.when(F.col("_last"), F.col("equity_curve"))).alias("_final"))
+    held = F.col("trade_start").isNotNull()
+    out = per_trade.groupBy(*keys).agg(F.count_if(held).alias("trades"),
+                                       F.count_if(held & F.col("_liq")).alias("liquidated_trades"),
+                                       F.max("_final").alias("final_equity"))
+    return out.filter(F.col("trades") > 0).select("symbol", "invest_ratio", "trades", "liquidated_trades",
+                                                  "final_equity")
 
 
 def ma_length_sweep(spark: SparkSession, data_dir: str, lengths: Sequence[int] = MA_LENGTHS) -> DataFrame:
@@ -250,11 +257,10 @@ def ma_length_sweep(spark: SparkSession, data_dir: str, lengths: Sequence[int] =
     keys = ("symbol", "ma_n")
     pos = _positions_next(crossover(per_n, "ma", keys), keys=keys)
     ledger = equity_ledger(pos, DEFAULT_TERMS, keys=keys)
-    report = performance_report(_drawdown_series(ledger, keys), keys)
-    trades = (ledger.filter(F.col("is_entry")).groupBy(*keys).agg(F.count(F.lit(1)).alias("trades")))
-    return (report.join(trades, list(keys), "left")
-            .select("symbol", "ma_n", "final_equity", "annual_return", "max_drawdown",
-                    "return_drawdown_ratio", F.coalesce("trades", F.lit(0)).alias("trades")))
+    report = performance_report(_drawdown_series(ledger, keys), keys,
+                                extra_aggs=[F.count_if("is_entry").alias("trades")])
+    return report.select("symbol", "ma_n", "final_equity", "annual_return", "max_drawdown",
+                         "return_drawdown_ratio", "trades")
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,18 +21,27 @@ from barline.operators.runs import run_checks
 from barline.operators.signals import crossover
 from barline.plans.backtest import REPORT_COLUMNS, store_bars
 from barline.schema import MA_LENGTHS, BacktestTerms
-from barline.session import new_work_dir
+from barline.session import checkpoint_root, new_work_dir
 from barline.sources.store_io import write_table
-from barline.sources.tables import read_backtest_runs, table_path
+from barline.sources.tables import read_backtest_runs, read_bar_store, table_path
 
 RUN_KEYS = ("symbol", "_bucket", "run_id")
 TERM_COLUMNS = ("initial_cash", "invest_ratio", "slippage", "c_rate", "invest_margin_ratio",
                 "min_margin_ratio", "volume_per_lot")
 
 
+def materialized_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checked runs, written once to the checkpoint folder (one row per run, small)
+    so the validation, the quarantine and the sweep do not each rescan the store."""
+    checkpoint_root(spark)
+    return checked_runs(spark, data_dir).checkpoint()
+
+
 def checked_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_backtest_runs(spark, table_path(data_dir, "backtest_runs"))
-    symbols = store_bars(spark, data_dir).select("symbol").distinct()
+    # The symbols with a store bar: a partial-aggregated distinct, no deduplication needed.
+    symbols = (read_bar_store(spark, table_path(data_dir, "bar_store"), nan_as_null=False)
+               .filter(F.col("trade_date").isNotNull()).select("symbol").distinct())
     return run_checks(runs, symbols)
 
 
@@ -42,17 +51,24 @@ def parse_run_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parse_run_dates(runs).select("run_id", "date_start", "date_end", "start_valid", "end_valid")
 
 
-def validate_backtest_runs(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Runs that cannot be backtested, with the first failed check; written to a quarantine table."""
-    rejected = checked_runs(spark, data_dir).filter(F.col("reason").isNotNull()).select("run_id", "symbol", "reason")
+def quarantine_runs(spark: SparkSession, checked: DataFrame, quarantine_path: str | None = None) -> DataFrame:
+    """Write the rejected runs, with their reason, to a quarantine table and read it back."""
+    rejected = checked.filter(F.col("reason").isNotNull()).select("run_id", "symbol", "reason")
     path = quarantine_path or f"{new_work_dir(spark, 'run-quarantine')}/rejected_runs"
     write_table(rejected, path)
     return spark.read.parquet(path)
 
 
-def run_ledgers(spark: SparkSession, data_dir: str, runs_per_bucket: int = 8) -> DataFrame:
+def validate_backtest_runs(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Runs that cannot be backtested, with the first failed check; written to a quarantine table."""
+    return quarantine_runs(spark, checked_runs(spark, data_dir), quarantine_path)
+
+
+def run_ledgers(spark: SparkSession, data_dir: str, runs_per_bucket: int = 8,
+                checked: DataFrame | None = None) -> DataFrame:
     """Per-bar ledger of every valid run, keyed by (symbol, _bucket, run_id)."""
-    valid = checked_runs(spark, data_dir).filter(F.col("reason").isNull())
+    checked = checked if checked is not None else materialized_checks(spark, data_dir)
+    valid = checked.filter(F.col("reason").isNull())
     per_symbol = valid.groupBy("symbol").agg(
         F.ceil(F.count(F.lit(1)) / F.lit(runs_per_bucket)).cast("int").alias("_buckets"))
     runs = (valid.join(per_symbol, "symbol")
@@ -75,8 +91,9 @@ def run_ledgers(spark: SparkSession, data_dir: str, runs_per_bucket: int = 8) ->
 
 def backtest_runs_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six metrics for every valid parameter set; rejected runs are quarantined."""
-    validate_backtest_runs(spark, data_dir)
-    report = performance_report(drawdown_series(run_ledgers(spark, data_dir), RUN_KEYS), RUN_KEYS)
+    checked = materialized_checks(spark, data_dir)
+    quarantine_runs(spark, checked)
+    report = performance_report(drawdown_series(run_ledgers(spark, data_dir, checked=checked), RUN_KEYS), RUN_KEYS)
     return report.select("run_id", "symbol", *REPORT_COLUMNS)
 
 
