@@ -82,3 +82,8 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
 def project(df: DataFrame, columns: list[str | Column]) -> DataFrame:
     """Select and order columns."""
     return df.select(*columns)
+
+
+def with_chinese_names(bars: DataFrame) -> DataFrame:
+    """Bars renamed to the Chinese stored column names, in the stored order, for older stores."""
+    return bars.select(*[F.col(en).alias(cn) for cn, en in S.CHINESE_BAR_NAMES.items()])

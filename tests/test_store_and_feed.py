@@ -175,3 +175,21 @@ def test_replay_resumes_after_a_stop(spark, sf_small, tmp_path):
     assert as_set(resumed, cols) == as_set(full, cols)
     again = store_jobs.replay_bar_store(spark, sf_small, state_dir=stepped_dir)
     assert again.count() == full.count()
+
+
+def test_chinese_named_store_round_trip(spark, tmp_path):
+    from barline.sources.tables import read_bar_store, with_chinese_names
+    bars = spark.createDataFrame([bar(1), bar(2, close=float("nan"))], BAR_DDL)
+    path = str(tmp_path / "cn")
+    with_chinese_names(bars).write.parquet(path)
+    assert spark.read.parquet(path).columns[0] == "交易日期"
+    back = read_bar_store(spark, path, chinese_names=True)
+    assert back.columns == BAR_COLUMNS
+    assert sorted(r["close"] is None for r in back.collect()) == [False, True]
+
+
+def test_format_dates_renders_every_date_column(spark):
+    from barline.functions.text import format_dates
+    df = spark.createDataFrame([(dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 3, 4), 1)], "d date, t timestamp, n int")
+    row = format_dates(df).first()
+    assert (row["d"], row["t"], row["n"]) == ("2024-01-02", "2024-01-02", 1)
