@@ -16,13 +16,20 @@ from pyspark.sql import functions as F
 
 
 def land(batch: DataFrame, batch_id: int, landing_path: str) -> None:
-    """Write a micro-batch's raw rows under its batch id (a re-run replaces them)."""
-    batch.write.mode("overwrite").parquet(f"{landing_path}/batch_id={batch_id}")
+    """Write a micro-batch's raw rows under its batch id (a re-run replaces them),
+    partitioned by symbol so later reads of a few instruments prune by path."""
+    batch.write.mode("overwrite").partitionBy("symbol").parquet(f"{landing_path}/batch_id={batch_id}")
 
 
 def landed_for(spark: SparkSession, landing_path: str, symbols: DataFrame, upto_batch: int) -> DataFrame:
-    """Every landed row, up to ``upto_batch``, of the given instruments."""
-    landed = spark.read.parquet(landing_path).filter(F.col("batch_id") <= upto_batch)
+    """Every landed row, up to ``upto_batch``, of the given instruments.
+
+    The batch id filter prunes folders; the semi-join on the symbol partition
+    column lets dynamic partition pruning skip other instruments' folders,
+    and the symbol list stays distributed.
+    """
+    landed = spark.read.option("basePath", landing_path).parquet(landing_path)
+    landed = landed.filter(F.col("batch_id") <= upto_batch)
     return landed.join(symbols, "symbol", "left_semi").drop("batch_id")
 
 
@@ -31,9 +38,10 @@ def recompute_versions(spark: SparkSession, batch: DataFrame, batch_id: int, sta
     """Land ``batch`` and store ``recompute(landed rows of its symbols)`` under its batch id,
     with the list of recomputed symbols, so a symbol's result may also become empty."""
     land(batch, batch_id, f"{state_dir}/landing")
-    symbols = batch.select("symbol").distinct()
-    (symbols.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    symbols_df = batch.select("symbol").distinct()
+    (symbols_df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").parquet(f"{state_dir}/recomputed/batch_id={batch_id}"))
+    symbols = spark.read.parquet(f"{state_dir}/recomputed/batch_id={batch_id}").select("symbol")
     result = recompute(landed_for(spark, f"{state_dir}/landing", symbols, batch_id))
     (result.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").parquet(f"{state_dir}/results/batch_id={batch_id}"))
