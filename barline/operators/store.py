@@ -61,13 +61,17 @@ def with_pull_order(batches: DataFrame, pulls: DataFrame) -> DataFrame:
     return batches.join(order, "pull_id", "inner")
 
 
-def merge_latest(rows: DataFrame, priority: Column, columns: list[str]) -> DataFrame:
+def merge_latest(rows: DataFrame, priority: Column, columns: list[str], by_symbol: bool = False) -> DataFrame:
     """One row per (symbol, trade_date): the whole row with the highest ``priority``.
 
     Rows with a null date keep one row per symbol. Among rows of equal
     priority the largest by value (nulls lowest) wins, so the choice is the
-    same on every run and for any input order.
+    same on every run and for any input order. ``by_symbol`` hash-partitions
+    the candidates by symbol first: the merge then needs no other shuffle and
+    its output is already clustered for a store write partitioned by symbol.
     """
+    if by_symbol:
+        rows = rows.repartition("symbol")
     value_cols = [c for c in columns if c not in ("symbol", "trade_date")]
     row = F.struct(*value_cols)
     best = rows.groupBy("symbol", "trade_date").agg(
@@ -75,7 +79,7 @@ def merge_latest(rows: DataFrame, priority: Column, columns: list[str]) -> DataF
     return best.select(*[F.col(f"_row.{c}").alias(c) if c in value_cols else F.col(c) for c in columns])
 
 
-def upsert_bars(history: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_bars(history: DataFrame, batch: DataFrame, by_symbol: bool = False) -> DataFrame:
     """Apply one cleaned batch to the history.
 
     Where the batch has a key its row wins whole, even with nulls; other
@@ -84,10 +88,10 @@ def upsert_bars(history: DataFrame, batch: DataFrame) -> DataFrame:
     """
     tagged = (history.select(*BAR_COLUMNS).withColumn("_prio", F.lit(0))
               .unionByName(batch.select(*BAR_COLUMNS).withColumn("_prio", F.lit(1))))
-    return merge_latest(tagged, F.col("_prio"), BAR_COLUMNS)
+    return merge_latest(tagged, F.col("_prio"), BAR_COLUMNS, by_symbol)
 
 
-def replay_pulls(history: DataFrame, batches: DataFrame) -> DataFrame:
+def replay_pulls(history: DataFrame, batches: DataFrame, by_symbol: bool = False) -> DataFrame:
     """Apply many cleaned batches in ``(fetched_at, pull_id)`` order in one merge.
 
     ``batches`` carry ``pull_id`` and ``fetched_at``. Applying batches one by
@@ -100,7 +104,7 @@ def replay_pulls(history: DataFrame, batches: DataFrame) -> DataFrame:
             .withColumns({"pull_id": F.lit(None).cast("long"), "fetched_at": F.lit(None).cast("timestamp")}))
     tagged = hist.unionByName(batches.select(*columns))
     priority = F.struct(F.col("pull_id").isNotNull(), F.col("fetched_at"), F.col("pull_id"))
-    return merge_latest(tagged, priority, columns)
+    return merge_latest(tagged, priority, columns, by_symbol)
 
 
 def latest_bar_versions(pulls: DataFrame) -> DataFrame:

@@ -94,8 +94,9 @@ class RefreshResult:
 
 def import_store(spark: SparkSession, source: DataFrame, store_path: str) -> None:
     """Write bars as a store: one row per (symbol, date), one null-date row per symbol at most."""
-    write_partitioned(merge_latest(source.select(*BAR_COLUMNS).withColumn("_p", F.lit(0)),
-                                   F.col("_p"), BAR_COLUMNS), store_path, dynamic=False)
+    merged = merge_latest(source.select(*BAR_COLUMNS).withColumn("_p", F.lit(0)), F.col("_p"), BAR_COLUMNS,
+                          by_symbol=True)
+    write_partitioned(merged, store_path, dynamic=False, cluster=False)
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
@@ -117,11 +118,16 @@ def refresh_store(spark: SparkSession, store_path: str, snapshot_path: str, stag
     staged = spark.read.parquet(staged_path).select(*BAR_COLUMNS)
     touched = staged.select("symbol").distinct()
     previous = read_store(spark, snapshot_path).join(touched, "symbol", "left_semi")
-    write_partitioned(upsert_bars(previous, staged), store_path, dynamic=True)
+    write_partitioned(upsert_bars(previous, staged, by_symbol=True), store_path, dynamic=True, cluster=False)
     counts = read_store(spark, store_path).agg(F.count_distinct("symbol")).first()[0]
     return RefreshResult(staged=touched.count(), updated=counts)
 
 
+def write_refresh_report(spark: SparkSession, result: RefreshResult, path: str) -> None:
+    """Record a refresh's staged and updated instrument counts as a one-row table."""
+    write_table(spark.createDataFrame([(result.staged, result.updated)], "staged long, updated long"), path)
+
+
 def refresh_bar_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the newest pull to the stored history and return the refreshed store.
 
@@ -131,7 +137,8 @@ def refresh_bar_store(spark: SparkSession, data_dir: str, work_dir: str | None =
     work = work_dir or new_work_dir(spark, "refresh")
     store_path = f"{work}/latest"
     import_store(spark, history(spark, data_dir), store_path)
-    refresh_store(spark, store_path, f"{work}/historical", f"{work}/temp", newest_batch(spark, data_dir))
+    result = refresh_store(spark, store_path, f"{work}/historical", f"{work}/temp", newest_batch(spark, data_dir))
+    write_refresh_report(spark, result, f"{work}/refresh_report")
     return read_store(spark, store_path)
 
 
@@ -154,7 +161,8 @@ def refresh_from_ticks(spark: SparkSession, data_dir: str, work_dir: str | None
     work = work_dir or new_work_dir(spark, "tick-refresh")
     store_path = f"{work}/latest"
     import_store(spark, history(spark, data_dir), store_path)
-    refresh_store(spark, store_path, f"{work}/historical", f"{work}/temp", batch)
+    result = refresh_store(spark, store_path, f"{work}/historical", f"{work}/temp", batch)
+    write_refresh_report(spark, result, f"{work}/refresh_report")
     return read_store(spark, store_path)
 
 
@@ -247,7 +255,7 @@ def replay_store(spark: SparkSession, history_bars: DataFrame, pulls_df: DataFra
     applied = current.filter(F.col("pull_id").isNotNull())
     merged = _merge_replay(kept, applied.unionByName(batches.select(*applied.columns)))
     next_path = f"{state_dir}/store_v{version + 1}"
-    write_partitioned(merged, next_path, dynamic=False)
+    write_partitioned(merged, next_path, dynamic=False, cluster=False)
     last_fetched, last_id = pending_ids[-1]
     record = spark.createDataFrame([(version + 1, last_fetched, last_id)],
                                    "version int, fetched_at timestamp, pull_id long")
@@ -256,7 +264,7 @@ def replay_store(spark: SparkSession, history_bars: DataFrame, pulls_df: DataFra
 
 
 def _merge_replay(history_rows: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    return replay_pulls(history_rows, batch_rows).select(*REPLAY_COLUMNS, "fetched_at")
+    return replay_pulls(history_rows, batch_rows, by_symbol=True).select(*REPLAY_COLUMNS, "fetched_at")
 
 
 def replay_bar_store(spark: SparkSession, data_dir: str, state_dir: str | None = None,
