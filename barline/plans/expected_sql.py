@@ -1,4 +1,4 @@
-"""All DuckDB reference SQL, by job name, gathered from the modules beside the jobs."""
+"""DuckDB SQL of every job's expected result, by job name, gathered from the modules beside the jobs."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from barline.plans.feed_sql import FEED_SQL
 TABLES = ("bar_store", "kline_pulls", "ticks", "catalog_docs", "backtest_runs")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL over views named after the tables."""
     out: dict[str, str] = {}
     out.update(BACKTEST_SQL)

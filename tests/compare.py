@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with DuckDB reference SQL."""
+"""Order-insensitive comparison of a Spark result with DuckDB SQL of the expected results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as the SQL does on DuckDB."""
+"""Each job with expected-result SQL returns the same rows as the SQL does on DuckDB."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from barline.plans import backtest, feed, runs, store, ticks
 from barline.streaming import cross_alerts, pull_refresh, tick_bars
-from barline.plans.reference import reference_sql
+from barline.plans.expected_sql import expected_sql
 from tests.compare import assert_same_rows, duck
 
 JOBS = {
@@ -54,14 +54,14 @@ def _job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, sf_mid, name):
+@pytest.mark.parametrize("name", sorted(expected_sql()))
+def test_job_matches_expected_sql(spark, sf_mid, name):
     fn, keys = _job(name)
     df = fn(spark, sf_mid)
     columns = df.columns
     got = [tuple(r) for r in df.collect()]
     con = duck(sf_mid)
-    res = con.execute(reference_sql()[name])
+    res = con.execute(expected_sql()[name])
     expected_cols = [d[0] for d in res.description]
     expected = res.fetchall()
     assert expected_cols == columns

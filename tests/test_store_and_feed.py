@@ -85,6 +85,7 @@ def docs(spark, bodies):
 
 
 def test_catalog_latest_document_wins_and_malformed_are_skipped(spark):
+    # Catalog documents and codes are made up for the test; the last three bodies are deliberately broken.
     old = json.dumps({"EX1": {"Old name": "K.a", "Gone": "K.g"}, "EX2": {}})
     new = json.dumps({"EX1": {"New name": "K.a"}, "EX3": {"Other": "K.B "}}, indent=2)
     bad = ["not json", json.dumps({"EX": "flat"}), json.dumps([1, 2])]
@@ -110,6 +111,7 @@ def test_labels_and_known_contracts_are_exact(spark):
 
 
 def pulls(spark, rows):
+    # Vendor pull rows made up for the test.
     base = dt.datetime(2024, 1, 10)
     full = [(p, base + dt.timedelta(hours=p), i, ns, sym, c, c, c, c, v, 1.0, 1.0, 86400)
             for i, (p, ns, sym, c, v) in enumerate(rows)]

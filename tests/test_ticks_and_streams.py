@@ -18,6 +18,8 @@ T0 = 1704067200 * NS  # 2024-01-01 00:00 UTC, 08:00 local
 
 
 def make_ticks(spark):
+    # Ticks made up for the test: a re-delivered copy, an unpriced tick, a zero quantity and a
+    # tick before local midnight.
     rows = [
         (1, "A", T0 + 5 * NS, 10.0, 2), (2, "A", T0 + 5 * NS, 12.0, 0), (3, "A", T0 + 70 * NS, 11.0, 3),
         (3, "A", T0 + 70 * NS, 11.0, 3), (4, "A", T0 + 1 * NS, None, 4), (5, "A", T0 + 16 * 3600 * NS, 9.0, 1),
