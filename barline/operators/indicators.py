@@ -25,8 +25,8 @@ def moving_average(close: str, n: int, keys: Sequence[str] = DEFAULT_KEYS,
     precision, and a close that touches its average compares equal to it.
     """
     w, cum = series(keys, time_col), running(keys, time_col)
-    total = F.coalesce(F.sum(F.col(close).cast(EXACT_PRICE)).over(cum), F.lit(0).cast(EXACT_PRICE))
-    count = F.count(close).over(cum)
+    total = F.coalesce(F.sum(F.col(close).try_cast(EXACT_PRICE)).over(cum), F.lit(0).cast(EXACT_PRICE))
+    count = F.count(F.col(close).try_cast(EXACT_PRICE)).over(cum)
     return _window_mean(total, count, n, w)
 
 
@@ -54,8 +54,8 @@ def indicators(bars: DataFrame, ma_lengths: Sequence[int] = MA_LENGTHS,
     w, cum = series(keys, time_col), running(keys, time_col)
     totals = bars.withColumns({
         "_close_filled": F.last(close, ignorenulls=True).over(cum),
-        "_total": F.coalesce(F.sum(F.col(close).cast(EXACT_PRICE)).over(cum), F.lit(0).cast(EXACT_PRICE)),
-        "_count": F.count(close).over(cum),
+        "_total": F.coalesce(F.sum(F.col(close).try_cast(EXACT_PRICE)).over(cum), F.lit(0).cast(EXACT_PRICE)),
+        "_count": F.count(F.col(close).try_cast(EXACT_PRICE)).over(cum),
     })
     filled = totals.withColumns(
         {f"ma{n}": _window_mean(F.col("_total"), F.col("_count"), n, w) for n in ma_lengths})

@@ -166,3 +166,9 @@ def test_symbols_are_independent(spark):
     mixed = equity_ledger(pos, TERMS).filter(F.col("symbol") == "X").select(
         "trade_date", "equity_curve").orderBy("trade_date").collect()
     assert one == mixed
+
+
+def test_nan_close_counts_as_missing_in_averages(spark):
+    data = [("X", dt.date(2024, 1, d), 1.0, 1.0, 1.0, c) for d, c in [(1, 1.0), (2, float("nan")), (3, 3.0)]]
+    out = by_day(indicators(spark.createDataFrame(data, BAR_DDL), [2]))
+    assert out[2]["ma2"] is None and out[3]["ma2"] is None

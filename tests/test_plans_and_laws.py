@@ -134,3 +134,15 @@ def test_rejected_runs_have_one_reason(spark, sf_small):
     rejected = runs.validate_backtest_runs(spark, sf_small).collect()
     reported = {r["run_id"] for r in runs.backtest_runs_sweep(spark, sf_small).collect()}
     assert not reported & {r["run_id"] for r in rejected}
+
+
+def test_equity_telescopes_to_net_value_over_first_entry(spark, sf_small):
+    from pyspark.sql import Window
+    led = backtest.default_ledger(spark, sf_small)
+    cum = Window.partitionBy("symbol").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    first_entry = F.first(F.when(F.col("is_entry"), F.col("net_value")), ignorenulls=True).over(cum)
+    gaps = F.sum(F.when(F.col("side") != 0, (F.col("net_value").isNull() | F.col("is_liquidated")).cast("int"))).over(cum)
+    rows = (led.withColumns({"_first": first_entry, "_gaps": F.coalesce(gaps, F.lit(0))})
+            .filter(F.col("_first").isNotNull() & (F.col("_gaps") == 0)).collect())
+    assert rows
+    assert all(r["equity_curve"] == pytest.approx(r["net_value"] / r["_first"], rel=1e-9) for r in rows)
