@@ -146,3 +146,42 @@ def test_equity_telescopes_to_net_value_over_first_entry(spark, sf_small):
             .filter(F.col("_first").isNotNull() & (F.col("_gaps") == 0)).collect())
     assert rows
     assert all(r["equity_curve"] == pytest.approx(r["net_value"] / r["_first"], rel=1e-9) for r in rows)
+
+
+def test_hot_symbol_runs_spread_over_tasks(spark, sf_small, tmp_path):
+    # A parameter table made up for the test: one instrument carries most runs.
+    import shutil
+    from barline.schema import BACKTEST_RUNS_SCHEMA
+    data = tmp_path / "data"
+    data.mkdir()
+    for name in ("bar_store", "catalog_docs", "kline_pulls", "ticks"):
+        shutil.copy(f"{sf_small}/{name}.parquet", data / f"{name}.parquet")
+    hot, cold = "CX.m@HSFX.rq", "CX.m@HSFX.aaae"
+    rows = [(i, hot if i <= 40 else cold, "NEXT", 60, 1e6, 0.1, 1.0, 0.0001027, 0.15, 0.18, 10.0,
+             None, None) for i in range(1, 46)]
+    spark.createDataFrame(rows, BACKTEST_RUNS_SCHEMA).write.parquet(str(data / "backtest_runs.parquet"))
+    ledgers = runs.run_ledgers(spark, str(data), runs_per_bucket=8)
+    # Adaptive execution would merge these tiny partitions; at scale they stay apart.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        per_task = (ledgers.filter(F.col("symbol") == hot).withColumn("_task", F.spark_partition_id())
+                    .groupBy("_task").agg(F.count_distinct("run_id").alias("runs")).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+    # Buckets are assigned by hash, so the spread is statistical: several tasks, none with most runs.
+    assert len(per_task) >= 3
+    assert max(r["runs"] for r in per_task) <= 24
+    report = runs.backtest_runs_sweep(spark, str(data))
+    finals = {r["final_equity"] for r in report.filter(F.col("symbol") == hot).collect()}
+    assert report.count() == 45 and len(finals) == 1
+
+
+def test_tick_copies_collapse_before_the_symbol_day_shuffle(spark, sf_small):
+    from barline.plans import ticks
+    plan = physical(ticks.daily_bars_from_ticks(spark, sf_small))
+    # First shuffle spreads a hot instrument by tick id; the second follows partial aggregation.
+    assert re.search(r"hashpartitioning\(symbol#\d+, trade_date#\d+, tick_id#\d+", plan)
+    assert re.search(r"hashpartitioning\(symbol#\d+, trade_date#\d+, \d+\)", plan)
+    assert "partial_min_by" in plan
