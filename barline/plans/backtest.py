@@ -318,3 +318,14 @@ def trade_win_rate(spark: SparkSession, data_dir: str, terms: BacktestTerms = DE
     return agg.select("symbol", "trades", "closed_trades", "winners",
                       F.try_divide(F.col("winners"), F.col("closed_trades")).alias("win_rate"),
                       "mean_trade_return", "liquidated_trades")
+
+
+def holding_period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument of the default backtest: trades and their holding periods in bars
+    (mean, exact median, longest) and in calendar days (mean, longest)."""
+    trades = _trade_list(trade_segments(default_positions(spark, data_dir)))
+    days = F.datediff("trade_end", "trade_start")
+    return trades.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("trades"), F.avg("bars").alias("mean_bars"),
+        F.percentile("bars", 0.5).alias("median_bars"), F.max("bars").alias("max_bars"),
+        F.avg(days).alias("mean_days"), F.max(days).cast("long").alias("max_days"))

@@ -374,7 +374,18 @@ SELECT symbol, round(final_equity, 2) AS final_equity,
        round(return_drawdown_ratio, 2) AS return_drawdown_ratio
 FROM report_rows"""
 
+HOLDING_PERIOD_STATS_SQL = "WITH " + signals_cte() + ledger_cte() + """,
+trades AS (
+  SELECT symbol, trade_start, max(trade_date) AS trade_end, count(*) AS bars FROM ledger
+  WHERE trade_start IS NOT NULL GROUP BY symbol, trade_start
+)
+SELECT symbol, count(*) AS trades, avg(bars) AS mean_bars, quantile_cont(bars, 0.5) AS median_bars,
+       max(bars) AS max_bars, avg(date_diff('day', trade_start, trade_end)) AS mean_days,
+       CAST(max(date_diff('day', trade_start, trade_end)) AS BIGINT) AS max_days
+FROM trades GROUP BY symbol"""
+
 BACKTEST_SQL = {
+    "holding_period_stats": HOLDING_PERIOD_STATS_SQL,
     "metrics_long": METRICS_LONG_SQL,
     "strategy_report_text": STRATEGY_REPORT_TEXT_SQL,
     "monthly_returns": MONTHLY_RETURNS_SQL,

@@ -34,6 +34,7 @@ JOBS = {
     "strategy_report_text": (backtest.strategy_report_text, ["symbol"]),
     "exchange_backtest_summary": (backtest.exchange_backtest_summary, ["exchange"]),
     "trade_win_rate": (backtest.trade_win_rate, ["symbol"]),
+    "holding_period_stats": (backtest.holding_period_stats, ["symbol"]),
 }
 OTHER_MODULES = (ticks, feed, runs, store, cross_alerts, pull_refresh, tick_bars)
 KEYED = {
