@@ -42,12 +42,6 @@ def epoch_ns_to_time_of_day(epoch_ns_col: str, offset_hours: int = LOCAL_OFFSET_
                   f"pmod({seconds}, 3600L) div 60, pmod({seconds}, 60L))")
 
 
-def epoch_ns_to_local_minute(epoch_ns_col: str, offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
-    """Local time truncated to the whole minute, as ``timestamp_ntz``."""
-    minutes = _local_floor(epoch_ns_col, NANOS_PER_MINUTE, offset_hours)
-    return F.expr(f"timestampadd(MINUTE, {minutes}, {_EPOCH_NTZ})")
-
-
 def epoch_ns_to_local_bucket(epoch_ns_col: str, seconds: int,
                              offset_hours: int = LOCAL_OFFSET_HOURS) -> Column:
     """Start of the local ``seconds``-long bucket holding the stamp, as ``timestamp_ntz``."""

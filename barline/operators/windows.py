@@ -17,13 +17,3 @@ def series(keys: Sequence[str] = DEFAULT_KEYS, time_col: str = "trade_date") ->
 def running(keys: Sequence[str] = DEFAULT_KEYS, time_col: str = "trade_date") -> WindowSpec:
     """From the first row of the series up to and including this row."""
     return series(keys, time_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def trailing(n: int, keys: Sequence[str] = DEFAULT_KEYS, time_col: str = "trade_date") -> WindowSpec:
-    """This row and the ``n - 1`` rows before it."""
-    return series(keys, time_col).rowsBetween(-(n - 1), Window.currentRow)
-
-
-def whole(keys: Sequence[str] = DEFAULT_KEYS) -> WindowSpec:
-    """Every row of the series, in no order."""
-    return Window.partitionBy(*keys)

@@ -269,13 +269,18 @@ def _merge_replay(history_rows: DataFrame, batch_rows: DataFrame) -> DataFrame:
 
 def replay_bar_store(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                      pulls_per_step: int | None = None) -> DataFrame:
-    """Rebuild the store by applying every landed pull to the history, resumably."""
+    """Rebuild the store by applying every landed pull to the history, resumably.
+
+    With ``pulls_per_step`` the pulls are applied that many at a time, each
+    step committed before the next; an existing ``state_dir`` resumes.
+    """
     state = state_dir or new_work_dir(spark, "replay")
     hist = history(spark, data_dir)
     p, cat = pulls(spark, data_dir), catalog(spark, data_dir)
+    progress = f"{state}/progress"
     while True:
-        before = spark.read.parquet(f"{state}/progress").first() if path_exists(spark, f"{state}/progress") else None
+        before = spark.read.parquet(progress).first() if path_exists(spark, progress) else None
         out = replay_store(spark, hist, p, cat, state, pulls_per_step)
-        after = spark.read.parquet(f"{state}/progress").first() if path_exists(spark, f"{state}/progress") else None
+        after = spark.read.parquet(progress).first() if path_exists(spark, progress) else None
         if pulls_per_step is None or before == after:
             return out
