@@ -15,13 +15,15 @@ def store_quality(raw_bars: DataFrame) -> DataFrame:
     incomplete rows, date span and distinct names.
 
     ``raw_bars`` keeps NaN as read, so identical rows with NaN count as repeats.
-    The first aggregation collapses identical rows with map-side combining.
+    Rows are hash-partitioned by symbol once; one instrument's history is
+    bounded by the fixed time span, and every later grouping (by row, by
+    key, by symbol, distinct names) and the final join reuse that partitioning.
     """
     missing = {c: (F.col(c).isNull() | F.isnan(c)) if c in _DOUBLES else F.col(c).isNull() for c in BAR_COLUMNS}
     incomplete = F.lit(False)
     for cond in missing.values():
         incomplete = incomplete | cond
-    distinct_rows = raw_bars.groupBy(*BAR_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = raw_bars.repartition("symbol").groupBy(*BAR_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     n = F.col("_n")
     per_symbol = distinct_rows.groupBy("symbol").agg(
         F.sum(n).alias("rows"),
