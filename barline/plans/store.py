@@ -21,7 +21,7 @@ from barline.operators.ticks import daily_bars_from_ticks
 from barline.plans.backtest import store_bars
 from barline.plans.feed import catalog, pulls
 from barline.schema import BAR_COLUMNS, BAR_STORE_SCHEMA, DEFAULT_REFRESH_BARS
-from barline.session import new_work_dir
+from barline.session import checkpoint_root, new_work_dir
 from barline.sources.catalog import label_contracts
 from barline.sources.store_io import path_exists, snapshot_store, write_partitioned, write_table
 from barline.sources.tables import nan_to_null, read_bar_store, read_ticks, table_path
@@ -206,9 +206,17 @@ def refresh_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Symbol-days the newest pull adds to or revises in the stored history."""
-    before = B.dedup_bars(history(spark, data_dir))
-    return _store_changes(before, newest_batch(spark, data_dir))
+    """Symbol-days the newest pull adds to or revises in the stored history.
+
+    Only the history rows of the batch's keys are deduplicated and compared,
+    so the work follows the batch, not the size of the store.
+    """
+    checkpoint_root(spark)
+    # One pull's cleaned rows: small, and used twice below, so written once.
+    batch = newest_batch(spark, data_dir).checkpoint()
+    keys = batch.select("symbol", "trade_date")
+    before = B.dedup_bars(history(spark, data_dir).join(keys, ["symbol", "trade_date"], "left_semi"))
+    return _store_changes(before, batch)
 
 
 # ---- replay of every landed pull ---------------------------------------------------
