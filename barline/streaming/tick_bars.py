@@ -6,7 +6,7 @@ allowed lateness of the newest event seen (three days by default, above the
 feed's two-day worst case), so late ticks still count and re-deliveries in
 later micro-batches count once. A streaming aggregation per (symbol, trading
 day) then emits the changed bars of each micro-batch (update mode); the sink
-upserts them into a versioned bar table keyed by micro-batch id.
+upserts them into a bar table partitioned by trading date.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barline.functions.time import epoch_ns_to_trade_date
+from barline.session import checkpoint_root
+from barline.sources.store_io import path_exists
 from barline.schema import TICKS_SCHEMA
 from barline.streaming.sources import read_table_stream, run_until_caught_up
 
@@ -34,18 +36,31 @@ def tick_bar_updates(tick_stream: DataFrame, lateness: str = "3 days") -> DataFr
         F.sum("qty").cast("double").alias("volume"), F.count(F.lit(1)).alias("ticks"))
 
 
-def upsert_versions(updates: DataFrame, batch_id: int, table_path: str) -> None:
-    """Write one micro-batch's changed bars under its batch id (replacing a re-run)."""
-    (updates.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}"))
+def upsert_bars_table(spark: SparkSession, updates: DataFrame, table_path: str) -> None:
+    """Upsert one micro-batch's changed bars into a bar table partitioned by trading date.
+
+    Only the dates the micro-batch touches are read and rewritten (dynamic
+    partition overwrite). The merged rows are checkpointed first, which cuts
+    the read of the table before its partitions are replaced. Updates carry
+    whole bar values, so re-running a micro-batch after a failure gives the
+    same table.
+    """
+    updates = updates.select(*BAR_FIELDS)
+    if path_exists(spark, table_path):
+        dates = updates.select("trade_date").distinct()
+        current = spark.read.parquet(table_path).join(dates, "trade_date", "left_semi").select(*BAR_FIELDS)
+        merged = current.join(updates.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti") \
+            .unionByName(updates)
+    else:
+        merged = updates
+    checkpoint_root(spark)
+    (merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("trade_date").parquet(table_path))
 
 
 def current_bars(spark: SparkSession, table_path: str) -> DataFrame:
-    """The bar table as of the last micro-batch: each key's latest version."""
-    versions = spark.read.parquet(table_path)
-    best = versions.groupBy("symbol", "trade_date").agg(
-        F.max_by(F.struct(*BAR_FIELDS[2:]), "batch_id").alias("_b"))
-    return best.select("symbol", "trade_date", *[f"_b.{c}" for c in BAR_FIELDS[2:]])
+    """The maintained bar table."""
+    return spark.read.parquet(table_path).select(*BAR_FIELDS)
 
 
 def run_tick_bars(spark: SparkSession, source_folder: str, state_dir: str, file_glob: str = "ticks*.parquet",
@@ -55,7 +70,7 @@ def run_tick_bars(spark: SparkSession, source_folder: str, state_dir: str, file_
     stream = read_table_stream(spark, source_folder, file_glob, TICKS_SCHEMA, max_files_per_trigger)
     out = f"{state_dir}/bars"
     writer = (tick_bar_updates(stream, lateness).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: upsert_versions(df, bid, out)))
+              .foreachBatch(lambda df, bid: upsert_bars_table(spark, df, out)))
     return run_until_caught_up(writer, f"{state_dir}/checkpoint", available_now)
 
 
