@@ -101,3 +101,19 @@ def test_alert_stream_out_of_order_matches_batch(spark, sf_small, tmp_path):
     got = sorted(tuple(r) for r in cross_alerts.current_alerts(spark, state).collect())
     want = sorted(tuple(r) for r in backtest.ma_cross_dates(spark, sf_small).collect())
     assert got == want
+
+
+def test_bar_table_upsert_is_idempotent_and_replaces_keys(spark, tmp_path):
+    from barline.streaming.tick_bars import current_bars, upsert_bars_table
+    ddl = ("symbol string, trade_date date, open double, high double, low double, close double, "
+           "volume double, ticks long")
+    d1, d2 = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    first = spark.createDataFrame([("A", d1, 1.0, 2.0, 1.0, 2.0, 5.0, 2), ("B", d2, 3.0, 3.0, 3.0, 3.0, 1.0, 1)], ddl)
+    table = str(tmp_path / "bars")
+    upsert_bars_table(spark, first, table)
+    upsert_bars_table(spark, first, table)
+    assert sorted(tuple(r) for r in current_bars(spark, table).collect()) == sorted(tuple(r) for r in first.collect())
+    change = spark.createDataFrame([("A", d1, 1.0, 4.0, 1.0, 4.0, 9.0, 3), ("C", d1, 7.0, 7.0, 7.0, 7.0, 1.0, 1)], ddl)
+    upsert_bars_table(spark, change, table)
+    rows = {(r["symbol"], r["trade_date"]): r for r in current_bars(spark, table).collect()}
+    assert len(rows) == 3 and rows[("A", d1)]["ticks"] == 3 and rows[("B", d2)]["close"] == 3.0
