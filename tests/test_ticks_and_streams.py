@@ -117,3 +117,24 @@ def test_bar_table_upsert_is_idempotent_and_replaces_keys(spark, tmp_path):
     upsert_bars_table(spark, change, table)
     rows = {(r["symbol"], r["trade_date"]): r for r in current_bars(spark, table).collect()}
     assert len(rows) == 3 and rows[("A", d1)]["ticks"] == 3 and rows[("B", d2)]["close"] == 3.0
+
+
+def test_pull_stream_out_of_order_and_split_pulls_match_replay(spark, sf_small, tmp_path):
+    from barline.plans import store as store_jobs
+    from barline.streaming import pull_refresh
+    src = str(tmp_path / "landed")
+    # Newest pulls land first, and 7 files cut through pulls, so one pull spans micro-batches.
+    split_table(os.path.join(sf_small, "kline_pulls.parquet"), src, "kline_pulls", 7, sort_by="pull_id",
+                reverse=True)
+    state = str(tmp_path / "state")
+    hist = store_jobs.history(spark, sf_small)
+    cat = store_jobs.catalog(spark, sf_small)
+    pull_refresh.run_pull_refresh(spark, src, state, hist, cat, max_files_per_trigger=2)
+    streamed = pull_refresh.current_store(spark, state, hist)
+    replayed = store_jobs.replay_bar_store(spark, sf_small, state_dir=str(tmp_path / "replay"))
+    cols = ["trade_date", "exchange", "name", "symbol", "open", "high", "low", "close", "volume", "pull_id"]
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.select(*cols).collect()),
+                      key=lambda row: tuple((v is not None, v if v is not None else 0) for v in row))
+    assert rows(streamed) == rows(replayed)
