@@ -172,3 +172,19 @@ def test_nan_close_counts_as_missing_in_averages(spark):
     data = [("X", dt.date(2024, 1, d), 1.0, 1.0, 1.0, c) for d, c in [(1, 1.0), (2, float("nan")), (3, 3.0)]]
     out = by_day(indicators(spark.createDataFrame(data, BAR_DDL), [2]))
     assert out[2]["ma2"] is None and out[3]["ma2"] is None
+
+
+def test_auto_entry_base_follows_the_first_bar(spark):
+    flat_first = ledger_of(spark, REVERSALS)
+    auto = equity_ledger(positions_next(crossover(indicators(bars(spark, REVERSALS), [3]), "ma3")), TERMS,
+                         entry_base="auto")
+    assert [r["equity_curve"] for r in auto.orderBy("trade_date").collect()] == \
+        [r["equity_curve"] for r in flat_first.orderBy("trade_date").collect()]
+    sides = [1, 1, -1, -1, 1]
+    data = [("X", dt.date(2024, 1, i + 1), 100.0 + i, 101.0 + i, 99.0 + i, 100.5 + i, s) for i, s in enumerate(sides)]
+    held = spark.createDataFrame(data, BAR_DDL + ", side int")
+    initial = equity_ledger(held, TERMS, entry_base="initial").orderBy("trade_date").collect()
+    auto_held = equity_ledger(held, TERMS, entry_base="auto").orderBy("trade_date").collect()
+    previous = equity_ledger(held, TERMS, entry_base="previous").orderBy("trade_date").collect()
+    assert [r["equity_curve"] for r in auto_held] == [r["equity_curve"] for r in initial]
+    assert initial[0]["equity_curve"] != 1.0 and previous[0]["equity_curve"] == 1.0
