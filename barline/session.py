@@ -18,6 +18,9 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Skips recording the Python call site of every DataFrame call (three JVM round trips each);
+    # errors then name the failing expression without its Python line.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
