@@ -23,7 +23,8 @@ from barline.plans.feed import catalog, pulls
 from barline.schema import BAR_COLUMNS, BAR_STORE_SCHEMA, DEFAULT_REFRESH_BARS
 from barline.session import checkpoint_root, new_work_dir
 from barline.sources.catalog import label_contracts
-from barline.sources.store_io import path_exists, snapshot_store, write_partitioned, write_table
+from barline.sources.store_io import (check_distinct_paths, path_exists, snapshot_store, write_partitioned,
+                                      write_table)
 from barline.sources.tables import nan_to_null, read_bar_store, read_ticks, table_path
 
 
@@ -107,12 +108,16 @@ def refresh_store(spark: SparkSession, store_path: str, snapshot_path: str, stag
                   batch: DataFrame) -> RefreshResult:
     """Apply one cleaned batch to the store at ``store_path``.
 
+    The three folders belong to the job, which replaces their content; they
+    must be separate, or the job refuses to start.
+
     1. Snapshot the current store to ``snapshot_path`` (raises if it fails).
     2. Write the batch to ``staged_path`` partitioned by symbol.
     3. Merge the staged batch with the snapshot's rows of the same instruments
        (a partition-pruned read) and replace only those instruments'
        partitions of the store; other instruments are left untouched.
     """
+    check_distinct_paths(store=store_path, snapshot=snapshot_path, staged=staged_path)
     snapshot_store(spark, store_path, snapshot_path)
     write_partitioned(batch.select(*BAR_COLUMNS), staged_path, dynamic=False)
     staged = spark.read.parquet(staged_path).select(*BAR_COLUMNS)

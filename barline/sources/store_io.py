@@ -46,6 +46,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**STORE_WRITE_OPTIONS).parquet(path)
 
 
+def check_distinct_paths(**paths: str) -> None:
+    """Refuse folders that coincide or nest: a write would replace data the job still reads."""
+    named = [(name, path.rstrip("/")) for name, path in paths.items()]
+    for i, (a, pa) in enumerate(named):
+        for b, pb in named[i + 1:]:
+            if pa == pb or pa.startswith(pb + "/") or pb.startswith(pa + "/"):
+                raise ValueError(f"{a} and {b} must be separate folders: {pa!r}, {pb!r}")
+
+
 def snapshot_store(spark: SparkSession, current_path: str, snapshot_path: str) -> DataFrame:
     """Copy the current store to ``snapshot_path``, replacing any earlier snapshot.
 
@@ -53,6 +62,7 @@ def snapshot_store(spark: SparkSession, current_path: str, snapshot_path: str) -
     A missing or unreadable current store raises, which stops a refresh
     before anything is overwritten.
     """
+    check_distinct_paths(current=current_path, snapshot=snapshot_path)
     if not path_exists(spark, current_path):
         raise FileNotFoundError(f"store to snapshot does not exist: {current_path}")
     current = spark.read.parquet(current_path)

@@ -195,3 +195,14 @@ def test_format_dates_renders_every_date_column(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 3, 4), 1)], "d date, t timestamp, n int")
     row = format_dates(df).first()
     assert (row["d"], row["t"], row["n"]) == ("2024-01-02", "2024-01-02", 1)
+
+
+def test_refresh_refuses_overlapping_folders(spark, tmp_path):
+    batch = spark.createDataFrame([bar(1)], BAR_DDL)
+    store_path = str(tmp_path / "latest")
+    store_jobs.import_store(spark, batch, store_path)
+    with pytest.raises(ValueError, match="separate"):
+        store_jobs.refresh_store(spark, store_path, store_path + "/snap", str(tmp_path / "t"), batch)
+    with pytest.raises(ValueError, match="separate"):
+        snapshot_store(spark, store_path, store_path)
+    assert store_jobs.read_store(spark, store_path).count() == 1
