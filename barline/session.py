@@ -18,6 +18,9 @@ BASE_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # A window buffers one series per key; histories of about 3,700 bars sit near the default
+    # 4,096-row buffer, so leave room before a series spills to disk.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "16384",
     # Skips recording the Python call site of every DataFrame call (three JVM round trips each);
     # errors then name the failing expression without its Python line.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
