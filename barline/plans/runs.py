@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barline.operators.bars import dedup_bars
 from barline.operators.indicators import in_date_range, indicators
 from barline.operators.ledger import equity_ledger
 from barline.operators.metrics import drawdown_series, performance_report
@@ -19,7 +20,7 @@ from barline.operators.positions import positions_next
 from barline.operators.runs import parse_run_dates as _parse_run_dates
 from barline.operators.runs import run_checks
 from barline.operators.signals import crossover
-from barline.plans.backtest import REPORT_COLUMNS, store_bars
+from barline.plans.backtest import REPORT_COLUMNS
 from barline.schema import MA_LENGTHS, BacktestTerms
 from barline.session import checkpoint_root, new_work_dir
 from barline.sources.store_io import write_table
@@ -74,7 +75,10 @@ def run_ledgers(spark: SparkSession, data_dir: str, runs_per_bucket: int = 8,
     runs = (valid.join(per_symbol, "symbol")
             .withColumn("_bucket", F.pmod(F.xxhash64("run_id"), F.col("_buckets")).cast("int"))
             .drop("_buckets"))
-    ind = (indicators(store_bars(spark, data_dir)).join(per_symbol, "symbol")
+    # Only instruments with runs are deduplicated and windowed: the raw bars meet the
+    # per-symbol run counts (one row per such symbol) before the symbol shuffle.
+    raw = read_bar_store(spark, table_path(data_dir, "bar_store")).join(per_symbol, "symbol")
+    ind = (indicators(dedup_bars(raw))
            .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
            .drop("_buckets")
            .repartition("symbol", "_bucket"))
