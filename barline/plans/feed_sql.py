@@ -33,6 +33,7 @@ object_docs AS (
 entries AS (
   SELECT doc_id, published_at, exchange, c.key AS name, c.value ->> '$' AS symbol
   FROM object_docs, json_each(contracts) c
+  WHERE c.value ->> '$' IS NOT NULL
 ),
 cat AS (
   SELECT symbol, exchange, name, doc_id FROM entries

@@ -20,9 +20,11 @@ def catalog_entries(docs: DataFrame) -> DataFrame:
     """
     exchanges = _parsed(docs).select(
         "doc_id", "published_at", F.explode("_body").alias("exchange", "_contracts"))
-    return exchanges.select(
+    entries = exchanges.select(
         "doc_id", "published_at", "exchange",
         F.explode("_contracts").alias("name", "symbol"))
+    # A JSON null in place of a code names no instrument.
+    return entries.filter(F.col("symbol").isNotNull())
 
 
 def malformed_catalog_docs(docs: DataFrame) -> DataFrame:

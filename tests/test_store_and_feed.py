@@ -87,7 +87,7 @@ def docs(spark, bodies):
 def test_catalog_latest_document_wins_and_malformed_are_skipped(spark):
     # Catalog documents and codes are made up for the test; the last three bodies are deliberately broken.
     old = json.dumps({"EX1": {"Old name": "K.a", "Gone": "K.g"}, "EX2": {}})
-    new = json.dumps({"EX1": {"New name": "K.a"}, "EX3": {"Other": "K.B "}}, indent=2)
+    new = json.dumps({"EX1": {"New name": "K.a", "No code": None}, "EX3": {"Other": "K.B "}}, indent=2)
     bad = ["not json", json.dumps({"EX": "flat"}), json.dumps([1, 2])]
     d = docs(spark, [old, new, *bad])
     cat = {r["symbol"]: r for r in flatten_catalog(d).collect()}
