@@ -34,11 +34,10 @@ def positions_instant(df: DataFrame, signal: str = "t_signal", keys: Sequence[st
 
 def positions(df: DataFrame, trade_mode: str, signal: str = "t_signal",
               keys: Sequence[str] = DEFAULT_KEYS, time_col: str = "trade_date") -> DataFrame:
-    """Dispatch on the trade mode (``NEXT`` or ``INSTANTLY``)."""
-    mode = trade_mode.strip().upper()
-    if mode == "NEXT":
+    """Dispatch on the trade mode, exactly ``NEXT`` or ``INSTANTLY`` (case and spaces count)."""
+    if trade_mode == "NEXT":
         return positions_next(df, signal, keys, time_col)
-    if mode == "INSTANTLY":
+    if trade_mode == "INSTANTLY":
         return positions_instant(df, signal, keys, time_col)
     raise ValueError(f"unknown trade mode {trade_mode!r}; expected NEXT or INSTANTLY")
 

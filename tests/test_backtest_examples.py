@@ -188,3 +188,12 @@ def test_auto_entry_base_follows_the_first_bar(spark):
     previous = equity_ledger(held, TERMS, entry_base="previous").orderBy("trade_date").collect()
     assert [r["equity_curve"] for r in auto_held] == [r["equity_curve"] for r in initial]
     assert initial[0]["equity_curve"] != 1.0 and previous[0]["equity_curve"] == 1.0
+
+
+def test_unknown_trade_mode_is_rejected(spark):
+    sig = crossover(indicators(bars(spark, REVERSALS), [3]), "ma3")
+    with pytest.raises(ValueError, match="unknown trade mode"):
+        positions(sig, "LATER")
+    with pytest.raises(ValueError, match="unknown trade mode"):
+        positions(sig, " next ")
+    assert positions(sig, "NEXT").columns == positions_next(sig).columns

@@ -138,3 +138,13 @@ def test_pull_stream_out_of_order_and_split_pulls_match_replay(spark, sf_small,
         return sorted((tuple(r) for r in df.select(*cols).collect()),
                       key=lambda row: tuple((v is not None, v if v is not None else 0) for v in row))
     assert rows(streamed) == rows(replayed)
+
+
+def test_five_minute_bars_match_brute_force(spark):
+    ticks = make_ticks(spark)
+    rows = [tuple(r) for r in ticks.collect()]
+
+    def five_minutes(ns):
+        return dt.datetime(1970, 1, 1) + dt.timedelta(minutes=5 * ((ns + 8 * 3600 * NS) // (300 * NS)))
+    got = {(r["symbol"], r["bar_start"]): tuple(r)[2:] for r in interval_bars_from_ticks(ticks, 300).collect()}
+    assert got == brute_force_bars(rows, five_minutes)
