@@ -1,10 +1,11 @@
 """Backtests of every valid parameter set in ``backtest_runs``.
 
 Runs join the indicator rows of their symbol. One instrument may carry a
-large share of all runs, so runs are spread over per-symbol buckets of at
-most ``runs_per_bucket`` runs, and each symbol's indicator rows are repeated
-once per bucket (a generator, not a join). The plan then hash-partitions by
-(symbol, bucket), so no task holds more than one bucket's runs of a symbol.
+large share of all runs, so runs are hashed into per-symbol buckets holding
+about ``runs_per_bucket`` runs each. Each symbol's indicator rows are
+repeated once per bucket (a generator, not a join). The plan then
+hash-partitions by (symbol, bucket), so a hot instrument's runs spread over
+many tasks.
 """
 
 from __future__ import annotations
