@@ -185,3 +185,17 @@ def test_tick_copies_collapse_before_the_symbol_day_shuffle(spark, sf_small):
     assert re.search(r"hashpartitioning\(symbol#\d+, trade_date#\d+, tick_id#\d+", plan)
     assert re.search(r"hashpartitioning\(symbol#\d+, trade_date#\d+, \d+\)", plan)
     assert "partial_min_by" in plan
+
+
+def test_report_forms_keep_rows_and_nulls(spark, sf_small):
+    report = {r["symbol"]: r for r in backtest.backtest_ma_cross(spark, sf_small).collect()}
+    long = backtest.metrics_long(spark, sf_small).collect()
+    per_symbol = {}
+    for r in long:
+        per_symbol.setdefault(r["symbol"], {})[r["metric"]] = r["value"]
+    assert set(per_symbol) == set(report) and all(len(v) == 6 for v in per_symbol.values())
+    text = {r["symbol"]: r for r in backtest.strategy_report_text(spark, sf_small).collect()}
+    for symbol, r in report.items():
+        assert (r["return_drawdown_ratio"] is None) == (text[symbol]["return_drawdown_ratio"] is None)
+        assert (r["return_drawdown_ratio"] is None) == (per_symbol[symbol]["return_drawdown_ratio"] is None)
+        assert text[symbol]["max_drawdown"].endswith("%")
