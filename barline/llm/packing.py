@@ -10,35 +10,74 @@ fill every gap exactly, so no sequence needs padding.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from barline.llm.pieces import PieceTable
 from barline.llm.text import saved, slices
 from barline.llm.totals import running_total
 
 CLASSES = 64
-SLICE = 8 << 20
+SLICE = 4 << 20
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+LATIN = regex.compile(r"[!-~\u00a1-\u024f]+")  # no white space, no mark that joins a letter
 _TABLES: dict[str, PieceTable] = {}
 
 
-def _word_table(tokenizer_json: str) -> PieceTable:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+def _byte_letters() -> dict[int, str]:
+    """The letters that stand for bytes in byte-level vocabularies: printable ones themselves, others from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) if b in printable else chr(0x100 + others.index(b)) for b in range(256)}
 
-    if tokenizer_json not in _TABLES:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
 
-        def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            found = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            return np.array([i for ids in found for i in ids], np.int32), np.array([len(ids) for ids in found], np.int64)
+class WordEncoder:
+    """Ids of single words by a ``tokenizers`` tokenizer.
+
+    Where the tokenizer lower-cases and cuts words as ``PIECE`` does, as its answers to a few probes show, words in
+    Latin letters go to its merge model piece by piece, which saves most of the time of a full call.
+    """
+
+    PROBES = ["Don't", "x2,000.", "\u00c9t\u00e9,", "\u00d1###", "a-b'll", "\u0130z\u00df", "&&&it's"]
+
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer, self.letters = Tokenizer.from_str(tokenizer_json), _byte_letters()
+        self.by_piece = all(self._pieces(w, {}) == self._whole(w) for w in self.PROBES)
 
+    def _whole(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _pieces(self, word: str, known: dict[str, list[int]]) -> list[int]:
+        ids: list[int] = []
+        for piece in PIECE.findall(word.lower()):
+            found = known.get(piece)
+            if found is None:
+                letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+                found = known[piece] = [t.id for t in self.tokenizer.model.tokenize(letters)]
+            ids += found
+        return ids
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, size, known = array("i"), array("q"), {}
+        for word in words:
+            found = self._pieces(word, known) if self.by_piece and LATIN.fullmatch(word) else self._whole(word)
+            ids.extend(found)
+            size.append(len(found))
+        return np.array(ids, np.int32), np.array(size, np.int64)
+
+
+def _word_table(tokenizer_json: str) -> PieceTable:
+    if tokenizer_json not in _TABLES:
         _TABLES.clear()
-        _TABLES[tokenizer_json] = PieceTable(encode)
+        _TABLES[tokenizer_json] = PieceTable(WordEncoder(tokenizer_json))
     return _TABLES[tokenizer_json]
 
 
