@@ -14,35 +14,52 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barline.llm.context_mixing import (
     LEVELS, PREDICTORS, SLOTS, Mixer, count_bits, count_outcomes, learn_weights, log2_chance, log_odds, refine)
 from barline.llm.text import find_words, saved, slices, sums
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 32 << 20
 END = b"\n"  # stands for a document's end; no word holds it
 HELD_WORDS = 8  # one distinct word in eight sets the weights, the others fill the tables
 WORDS_AT_ONCE = 20_000
+WORDS_PER_TASK = 500_000  # of distinct words, since each task reports whole tables of counts
 GROUPS = 6  # the five most frequent groups, and all others together
 COUNTS = [f"n{i}" for i in range(GROUPS)]
 CHUNK = pa.schema([("chunk", pa.int64()), ("word", pa.binary()), ("place", pa.int32()), *((n, pa.int64()) for n in COUNTS),
                    ("id", pa.int64()), ("held_out", pa.bool_()), ("size", pa.int64()), ("words", pa.binary())])
 
 
+def _pack(places: np.ndarray) -> bytes:
+    """All lowest bytes first, then the next ones, so that high zero bytes lie together and compress away."""
+    return places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def _chunk_rows(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
-    """One row per distinct word with its training count, then one per document with its words' places."""
+    """One row per document with its words' places in the chunk's list, then one per listed word with its training counts.
+
+    Frequent words come first, so most places fit in one byte.
+    """
     key = uuid.uuid4().int >> 65
     every = np.concatenate([p[0] for p in parts])
     known, first = np.unique(every, return_index=True)
+    places = [np.searchsorted(known, p[0]) for p in parts]
+    order = np.argsort(-sum(np.bincount(at, np.bincount(p[2]), len(known)) for at, p in zip(places, parts)), kind="stable")
+    first, rank = first[order], np.empty(len(known), np.int32)
+    rank[order] = np.arange(len(known))
     text = pa.concat_arrays([p[1] for p in parts]).take(pa.array(first))
     count = np.zeros((len(known), GROUPS), np.int64)
-    for hashes, _, inverse, group, bounds, ids, held, size in parts:
-        place = np.searchsorted(known, hashes)[inverse].astype(np.int32)
+    for at, (_, _, inverse, group, bounds, ids, held, size) in zip(places, parts):
+        place = rank[at][inverse]
         trained = group >= 0
         count += np.bincount(place[trained].astype(np.int64) * GROUPS + group[trained], minlength=count.size).reshape(count.shape)
-        words = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer((bounds * 4).astype(np.int32)), pa.py_buffer(place)])
+        words = pa.array([_pack(place[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())
         empty = {f.name: pa.nulls(len(ids), f.type) for f in CHUNK}
         yield pa.RecordBatch.from_pydict(empty | {"chunk": np.full(len(ids), key), "id": ids, "held_out": held, "size": size, "words": words}, CHUNK)
     empty = {f.name: pa.nulls(len(known), f.type) for f in CHUNK}
@@ -146,38 +163,46 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         group = F.when(F.col("name") == name, i).otherwise(group)
     schema = "chunk long, word binary, place int, " + ", ".join(f"{n} long" for n in COUNTS) + ", id long, held_out boolean, size long, words binary"
     chunks = saved(named.select("id", "held_out", "text", group.alias("group")).mapInArrow(_read, schema), "lm-chunks")
-    asked = chunks.filter("word is not null").select("chunk", "place", "word", *COUNTS)
-    counts = saved(asked.groupBy("word").agg(*(F.sum(n).alias(n) for n in COUNTS)).withColumn("n", F.expr(" + ".join(COUNTS))), "lm-words")
+    # One row per chunk and word, with the word's counts over all chunks; a word has at most as many rows as there are chunks.
+    everywhere = Window.partitionBy("word")
+    asked = saved(chunks.filter("word is not null").select(
+        "chunk", "place", "word", *(F.sum(n).over(everywhere).alias(n) for n in COUNTS),
+        (F.row_number().over(everywhere.orderBy("chunk")) == 1).alias("first")), "lm-words")
+    counts = asked.filter("first").withColumn("n", F.expr(" + ".join(COUNTS)))
     found = counts.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2),
                        *(F.sum(n) for n in COUNTS), *(F.count_if(F.col(n) > 0) for n in COUNTS),
                        *(F.count_if(F.col(n) == 1) for n in COUNTS), *(F.count_if(F.col(n) == 2) for n in COUNTS),
                        *(F.sum(F.when(F.col("word") == END, F.col(n))) for n in COUNTS)).first()
     total, distinct, once, twice = (int(x or 0) for x in found[:4])
     group_total, group_distinct, group_once, group_twice, group_docs = np.array([int(x or 0) for x in found[4:]]).reshape(5, GROUPS)
-    spelling = docs.sparkSession.sparkContext.broadcast(learn_spelling(counts.filter("n > 0")))
+    spelling = docs.sparkSession.sparkContext.broadcast(learn_spelling(counts.filter("n > 0").coalesce(1 + distinct // WORDS_PER_TASK)))
     discount = _discount(once, twice)
     group_discount = [_discount(a, b) for a, b in zip(group_once, group_twice)]
     freed = discount * distinct / total if total else 1.0
 
     def chances(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, group in _groups(batches):
-            n = part.column("n").to_numpy()
-            share = np.maximum(n - discount, 0) / max(1, total)
-            chance = np.logaddexp(np.log(np.maximum(share, 1e-300)), np.log(freed) + log2_chance(spelling.value, group) * np.log(2))
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("word", "n", *COUNTS)), pa.array(chance)], ["word", "n", *COUNTS, "chance"])
-
-    answers = asked.select(F.col("chunk").alias("of_chunk"), "place", "word").join(
-        counts.mapInArrow(chances, "word binary, n long, " + ", ".join(f"{n} long" for n in COUNTS) + ", chance double"), "word").drop("word")
+        for part in batches:
+            words = part.column("word").dictionary_encode()  # a word's rows lie side by side
+            n = np.zeros(len(words.dictionary), np.int64)
+            n[words.indices.to_numpy()] = sum(part.column(c).to_numpy() for c in COUNTS)
+            spelt = log2_chance(spelling.value, words.dictionary.to_pylist()) * np.log(2)
+            chance = np.logaddexp(np.log(np.maximum(np.maximum(n - discount, 0) / max(1, total), 1e-300)), np.log(freed) + spelt)
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("chunk", "place", *COUNTS)), pa.array(chance.astype(np.float32)).take(words.indices)],
+                                             ["of_chunk", "place", *COUNTS, "chance"])
+
+    answers = asked.select("chunk", "place", "word", *COUNTS).mapInArrow(
+        chances, "of_chunk long, place int, " + ", ".join(f"{n} long" for n in COUNTS) + ", chance float")
 
     def add_up(documents: pa.Table, words: pa.Table) -> pa.Table:
         order = np.argsort(words["place"].to_numpy())
-        n, chance, *by_group = (words[c].to_numpy()[order] for c in ("n", "chance", *COUNTS))
+        chance, *by_group = (words[c].to_numpy()[order] for c in ("chance", *COUNTS))
+        n, chance = sum(by_group), chance.astype(float)
         base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
         models = [(np.log(docs_in / group_docs.sum()), np.log(np.maximum(c - less, 0) / size + less * types / size * np.exp(chance)))
                   for c, size, types, less, docs_in in zip(by_group, group_total, group_distinct, group_discount, group_docs) if docs_in] or [(0.0, chance)]
         found = []
         for part in documents.to_batches():
-            place = [np.frombuffer(w, np.int32) for w in part.column("words").to_pylist()]
+            place = [_unpack(w) for w in part.column("words").to_pylist()]
             bounds = np.append(0, np.cumsum([len(p) for p in place]))
             place = np.concatenate(place)
             score = _log_sum(np.stack([prior + sums(model[place], bounds) for prior, model in models], 1)) / np.log(10)

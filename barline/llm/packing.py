@@ -10,6 +10,7 @@ fill every gap exactly, so no sequence needs padding.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -28,6 +29,7 @@ CLASSES = 64
 SLICE = 4 << 20
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 LATIN = regex.compile(r"[!-~\u00a1-\u024f]+")  # no white space, no mark that joins a letter
+BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
 _TABLES: dict[str, PieceTable] = {}
 
 
@@ -82,8 +84,8 @@ def _word_table(tokenizer_json: str) -> PieceTable:
 
 
 def _split(text: str) -> list[str]:
-    """Cut at spaces and line ends. ASCII text is lower-cased, as the tokenizer would do, to share more words."""
-    return (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
+    """Cut at spaces and line ends. Latin text is lower-cased, as the tokenizer would do, to share more words."""
+    return (text if BEYOND_LATIN.search(text) else text.lower()).replace("\n", " ").split(" ")
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:

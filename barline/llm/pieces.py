@@ -8,7 +8,7 @@ from itertools import count
 
 import numpy as np
 
-MAX_PIECES = 250_000
+MAX_PIECES = 500_000
 
 
 def runs(flat: np.ndarray, bounds: np.ndarray, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
