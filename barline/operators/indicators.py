@@ -11,26 +11,24 @@ from barline.operators.windows import DEFAULT_KEYS, running, series
 from barline.schema import MA_LENGTHS
 
 
-# Prices are multiples of a tick of at least 1e-9, so this decimal holds them exactly.
-EXACT_PRICE = "decimal(38,9)"
+# Prices are multiples of a tick of at least 1e-9, so this decimal holds them exactly. Sums of it and their
+# differences still fit in 38 digits with all nine decimals.
+EXACT_PRICE = "decimal(27,9)"
 
 
-def moving_average(close: str, n: int, keys: Sequence[str] = DEFAULT_KEYS,
-                   time_col: str = "trade_date") -> Column:
-    """Mean of this close and the n-1 before it; null unless all n are present.
-
-    Computed from running totals, O(1) per row whatever ``n``: the window sum
-    is the running sum here minus the running sum n rows back. The sums are
-    exact decimals, so the mean is the exact sum divided once by n in double
-    precision, and a close that touches its average compares equal to it.
-    """
-    w, cum = series(keys, time_col), running(keys, time_col)
-    total = F.coalesce(F.sum(F.col(close).try_cast(EXACT_PRICE)).over(cum), F.lit(0).cast(EXACT_PRICE))
-    count = F.count(F.col(close).try_cast(EXACT_PRICE)).over(cum)
-    return _window_mean(total, count, n, w)
+def _exact(close: str) -> Column:
+    """The close as an exact decimal, NaN as missing; a close of 1e18 or more is an error, not missing."""
+    price = F.nanvl(F.col(close).cast("double"), F.lit(None).cast("double"))
+    too_large = F.raise_error(F.lit("a close is too large for exact averages")).cast(EXACT_PRICE)
+    return F.when(price.isNull() | (F.abs(price) < 1e18), price.try_cast(EXACT_PRICE)).otherwise(too_large)
 
 
 def _window_mean(total: Column, count: Column, n: int, w) -> Column:
+    """Mean of this close and the n-1 before it; null unless all n are present.
+
+    The window sum is the running sum here minus the running sum n rows back, so a row costs the same whatever
+    ``n``. The sums are exact, so a close that touches its average compares equal to it.
+    """
     in_frame = count - F.coalesce(F.lag(count, n).over(w), F.lit(0))
     frame_sum = total - F.coalesce(F.lag(total, n).over(w), F.lit(0).cast(EXACT_PRICE))
     return F.when(in_frame == n, frame_sum.cast("double") / F.lit(float(n)))
@@ -54,8 +52,8 @@ def indicators(bars: DataFrame, ma_lengths: Sequence[int] = MA_LENGTHS,
     w, cum = series(keys, time_col), running(keys, time_col)
     totals = bars.withColumns({
         "_close_filled": F.last(close, ignorenulls=True).over(cum),
-        "_total": F.coalesce(F.sum(F.col(close).try_cast(EXACT_PRICE)).over(cum), F.lit(0).cast(EXACT_PRICE)),
-        "_count": F.count(F.col(close).try_cast(EXACT_PRICE)).over(cum),
+        "_total": F.coalesce(F.sum(_exact(close)).over(cum), F.lit(0).cast(EXACT_PRICE)),
+        "_count": F.count(_exact(close)).over(cum),
     })
     filled = totals.withColumns(
         {f"ma{n}": _window_mean(F.col("_total"), F.col("_count"), n, w) for n in ma_lengths})

@@ -128,8 +128,10 @@ def drawdown_quantiles_approx(drawdowns: DataFrame, keys: Sequence[str] = DEFAUL
 
 
 def _decimal_text(value, scale: int):
-    # Round half away from zero, then print exactly ``scale`` decimals.
-    return F.round(value, scale).try_cast(f"decimal(38,{scale})").cast("string")
+    # Round half away from zero, then print exactly ``scale`` decimals, also beyond the range of decimals.
+    exact = F.round(value, scale).try_cast(f"decimal(38,{scale})").cast("string")
+    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < float("inf"))
+    return F.coalesce(exact, F.when(finite, F.format_string(f"%.{scale}f", value)))
 
 
 def report_text(report: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:

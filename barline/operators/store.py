@@ -1,8 +1,8 @@
 """Vendor pulls to canonical bars, and merging batches into the bar store.
 
 Merges are aggregations keyed by (symbol, trade_date) that keep the row with
-the highest priority (``max_by``), not sorts: each task pre-aggregates its
-rows before the shuffle, and ties resolve the same way on every run.
+the highest priority: each task pre-aggregates its rows before the shuffle, and ties
+resolve the same way on every run. Spark plans them as sort aggregates, since the rows are structs.
 """
 
 from __future__ import annotations
@@ -75,8 +75,8 @@ def merge_latest(rows: DataFrame, priority: Column, columns: list[str], by_symbo
     value_cols = [c for c in columns if c not in ("symbol", "trade_date")]
     row = F.struct(*value_cols)
     best = rows.groupBy("symbol", "trade_date").agg(
-        F.max_by(row, F.struct(priority.alias("priority"), row.alias("row"))).alias("_row"))
-    return best.select(*[F.col(f"_row.{c}").alias(c) if c in value_cols else F.col(c) for c in columns])
+        F.max(F.struct(priority.alias("priority"), row.alias("row"))).alias("_best"))
+    return best.select(*[F.col(f"_best.row.{c}").alias(c) if c in value_cols else F.col(c) for c in columns])
 
 
 def upsert_bars(history: DataFrame, batch: DataFrame, by_symbol: bool = False) -> DataFrame:

@@ -19,7 +19,8 @@ def _bars(ticks: DataFrame, bucket: Column, bucket_col: str) -> DataFrame:
     once = priced.groupBy("symbol", bucket_col, "tick_id").agg(
         F.any_value("datetime").alias("datetime"), F.any_value("last_price").alias("price"),
         F.any_value("qty").alias("qty"))
-    order = F.struct("datetime", "tick_id")
+    # One number that orders by datetime, then tick_id; unlike a struct it allows a hash aggregate.
+    order = F.col("datetime").cast("decimal(19,0)") * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("tick_id")
     return once.groupBy("symbol", bucket_col).agg(
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
@@ -49,9 +50,8 @@ def dedup_ticks(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Re-delivered copies are identical, so any copy serves.
     """
-    once = ticks.dropDuplicates(["tick_id"])
     priced = F.col("last_price").isNotNull()
-    return once.filter(priced), once.filter(~priced)
+    return ticks.filter(priced).dropDuplicates(["tick_id"]), ticks.filter(~priced).dropDuplicates(["tick_id"])
 
 
 def tick_quality(ticks: DataFrame, late_after_seconds: int = 60) -> DataFrame:

@@ -134,13 +134,15 @@ def ma_cross_strategy(df: DataFrame, n: int = DEFAULT_MA_N) -> DataFrame:
                       F.col("t_signal").alias("signal"))
 
 
-def apply_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a pluggable strategy (here the 60-bar crossover) with its output checked,
+def apply_strategy(spark: SparkSession, data_dir: str, strategy=ma_cross_strategy, **params) -> DataFrame:
+    """Run a strategy, by default the 60-bar crossover, with its output checked,
     and turn its signal into next-bar positions."""
     ind = in_date_range(indicator_rows(spark, data_dir), DEFAULT_DATE_START, DEFAULT_DATE_END)
-    out = _apply_strategy(ind, ma_cross_strategy, n=DEFAULT_MA_N)
-    pos = _positions_next(out, signal="signal")
-    return pos.select("symbol", "trade_date", "open", "high", "low", "close", "t_signal", "signal", "side")
+    out = _apply_strategy(ind, strategy, **params)
+    # A strategy need not name its signal as an event of its own.
+    events = out if "t_signal" in out.columns else out.withColumn("t_signal", F.col("signal"))
+    return _positions_next(events, signal="signal").select(
+        "symbol", "trade_date", "open", "high", "low", "close", "t_signal", "signal", "side")
 
 
 def backtest_ma_cross(spark: SparkSession, data_dir: str, terms: BacktestTerms = DEFAULT_TERMS) -> DataFrame:
@@ -244,20 +246,23 @@ def liquidation_by_invest_ratio(spark: SparkSession, data_dir: str,
                                                   "final_equity")
 
 
-def ma_length_sweep(spark: SparkSession, data_dir: str, lengths: Sequence[int] = MA_LENGTHS) -> DataFrame:
-    """The default backtest with each average length as the crossover average.
+def length_ledger(spark: SparkSession, data_dir: str, lengths: Sequence[int] = MA_LENGTHS) -> DataFrame:
+    """The default backtest's ledger per (symbol, ma_n), with each average length as the crossover average.
 
-    The seven averages come from one indicator pass; each bar is repeated once
-    per length with ``explode`` and the series key becomes (symbol, ma_n).
+    The averages come from one indicator pass; each bar is repeated once per length with ``explode``.
     """
     ind = in_date_range(indicator_rows(spark, data_dir), DEFAULT_DATE_START, DEFAULT_DATE_END)
     per_n = ind.withColumn("_m", F.explode(F.array(*[
         F.struct(F.lit(n).alias("ma_n"), F.col(f"ma{n}").alias("ma")) for n in lengths])))
     per_n = per_n.withColumns({"ma_n": F.col("_m.ma_n"), "ma": F.col("_m.ma")}).drop("_m")
     keys = ("symbol", "ma_n")
-    pos = _positions_next(crossover(per_n, "ma", keys), keys=keys)
-    ledger = equity_ledger(pos, DEFAULT_TERMS, keys=keys)
-    report = performance_report(_drawdown_series(ledger, keys), keys,
+    return equity_ledger(_positions_next(crossover(per_n, "ma", keys), keys=keys), DEFAULT_TERMS, keys=keys)
+
+
+def ma_length_sweep(spark: SparkSession, data_dir: str, lengths: Sequence[int] = MA_LENGTHS) -> DataFrame:
+    """The default backtest's results with each average length as the crossover average."""
+    keys = ("symbol", "ma_n")
+    report = performance_report(_drawdown_series(length_ledger(spark, data_dir, lengths), keys), keys,
                                 extra_aggs=[F.count_if("is_entry").alias("trades")])
     return report.select("symbol", "ma_n", "final_equity", "annual_return", "max_drawdown",
                          "return_drawdown_ratio", "trades")

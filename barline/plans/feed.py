@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barline.functions.time import epoch_ns_to_local, epoch_ns_to_time_of_day, epoch_ns_to_trade_date
 from barline.operators.bars import drop_zero_volume as _drop_zero_volume
@@ -12,7 +13,7 @@ from barline.operators.store import pull_revisions
 from barline.session import checkpoint_root, new_work_dir
 from barline.sources.catalog import catalog_renames as _catalog_renames
 from barline.sources.catalog import flatten_catalog, malformed_catalog_docs
-from barline.sources.store_io import write_partitioned, write_table
+from barline.sources.store_io import read_bars, write_partitioned, write_table
 from barline.sources.tables import read_catalog_docs, read_pulls, table_path
 
 
@@ -48,7 +49,7 @@ def clean_kline_batches(spark: SparkSession, data_dir: str, staged_path: str | N
     """Every pull as canonical daily bars, staged partitioned by symbol and read back."""
     path = staged_path or f"{new_work_dir(spark, 'staged')}/bars"
     write_partitioned(cleaned_batches(spark, data_dir), path, dynamic=False)
-    staged = spark.read.parquet(path)
+    staged = read_bars(spark, path, {"pull_id": T.LongType()})
     return staged.select("pull_id", "trade_date", "exchange", "name", "symbol", "open", "high", "low",
                          "close", "volume")
 

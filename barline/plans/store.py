@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barline.operators import bars as B
 from barline.operators.quality import store_quality
@@ -23,9 +24,9 @@ from barline.plans.feed import catalog, pulls
 from barline.schema import BAR_COLUMNS, BAR_STORE_SCHEMA, DEFAULT_REFRESH_BARS
 from barline.session import checkpoint_root, new_work_dir
 from barline.sources.catalog import label_contracts
-from barline.sources.store_io import (check_distinct_paths, path_exists, snapshot_store, write_partitioned,
-                                      write_table)
-from barline.sources.tables import nan_to_null, read_bar_store, read_ticks, table_path
+from barline.sources.store_io import (check_distinct_paths, path_exists, read_bars, snapshot_store,
+                                      write_partitioned, write_table)
+from barline.sources.tables import nan_to_null, read_bar_store, read_pulls, read_ticks, table_path
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,8 @@ def import_store(spark: SparkSession, source: DataFrame, store_path: str) -> Non
 
 
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    return nan_to_null(spark.read.parquet(store_path).select(*BAR_COLUMNS))
+    """The store's bars with NaN as null."""
+    return nan_to_null(read_bars(spark, store_path).select(*BAR_COLUMNS))
 
 
 def refresh_store(spark: SparkSession, store_path: str, snapshot_path: str, staged_path: str,
@@ -120,7 +122,7 @@ def refresh_store(spark: SparkSession, store_path: str, snapshot_path: str, stag
     check_distinct_paths(store=store_path, snapshot=snapshot_path, staged=staged_path)
     snapshot_store(spark, store_path, snapshot_path)
     write_partitioned(batch.select(*BAR_COLUMNS), staged_path, dynamic=False)
-    staged = spark.read.parquet(staged_path).select(*BAR_COLUMNS)
+    staged = read_bars(spark, staged_path).select(*BAR_COLUMNS)
     touched = staged.select("symbol").distinct()
     previous = read_store(spark, snapshot_path).join(touched, "symbol", "left_semi")
     write_partitioned(upsert_bars(previous, staged, by_symbol=True), store_path, dynamic=True, cluster=False)
@@ -227,53 +229,49 @@ def store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- replay of every landed pull ---------------------------------------------------
 
 REPLAY_COLUMNS = [*BAR_COLUMNS, "pull_id"]
+REPLAY_EXTRA = {"pull_id": T.LongType(), "fetched_at": T.TimestampType()}
+
+
+def replay_version(spark: SparkSession, state_dir: str) -> int:
+    """The newest store version whose list of applied pulls was written to the end; 0 before the first."""
+    version = 0
+    while path_exists(spark, f"{state_dir}/applied_v{version + 1}/_SUCCESS"):
+        version += 1
+    return version
 
 
 def replay_store(spark: SparkSession, history_bars: DataFrame, pulls_df: DataFrame, catalog_df: DataFrame,
                  state_dir: str, max_pulls: int | None = None) -> DataFrame:
-    """Apply landed pulls in (fetched_at, pull_id) order, resumably.
-
-    ``state_dir`` holds store versions and a progress record naming the last
-    applied pull and the current version. Each step merges the pending pulls
-    (at most ``max_pulls``) into the current version, writes the next
-    version, then commits the progress record; a stop before the commit
-    repeats the same step with the same result, so no pull is skipped or
-    applied twice. The pull list is one row per refresh run, small by nature.
+    """Apply the landed pulls that no earlier call applied, oldest first, resumably.
+
+    ``state_dir`` holds store versions, each with the table of pull ids applied up to it. A step merges the
+    pending pulls (at most ``max_pulls``) into the current version, writes the next version, then its
+    table of applied pulls, which makes it current. A stop before that repeats the step. A pull that lands late is
+    pending however old it is, and since every row remembers its pull, it never replaces a newer one's.
     """
-    progress_path = f"{state_dir}/progress"
-    if path_exists(spark, progress_path):
-        progress = spark.read.parquet(progress_path).first()
-        version, last = progress["version"], (progress["fetched_at"], progress["pull_id"])
+    version = replay_version(spark, state_dir)
+    if version:
+        current = read_bars(spark, f"{state_dir}/store_v{version}", REPLAY_EXTRA)
+        applied = spark.read.schema("pull_id long").parquet(f"{state_dir}/applied_v{version}")
     else:
-        version, last = 0, None
-    order = pulls_df.groupBy("pull_id").agg(F.max("fetched_at").alias("fetched_at"))
-    pending = order
-    if last is not None:
-        at, pid = F.lit(last[0]).cast("timestamp"), F.lit(last[1]).cast("long")
-        pending = order.filter((F.col("fetched_at") > at) | ((F.col("fetched_at") == at) & (F.col("pull_id") > pid)))
-    pending_ids = [(r["fetched_at"], r["pull_id"]) for r in pending.orderBy("fetched_at", "pull_id").collect()]
-    if max_pulls is not None:
-        pending_ids = pending_ids[:max_pulls]
-    if version == 0:
         current = history_bars.select(*BAR_COLUMNS).withColumns(
-            {"pull_id": F.lit(None).cast("long"), "fetched_at": F.lit(None).cast("timestamp")})
-    else:
-        current = spark.read.parquet(f"{state_dir}/store_v{version}")
-    if not pending_ids:
+            {name: F.lit(None).cast(kind) for name, kind in REPLAY_EXTRA.items()})
+        applied = spark.createDataFrame([], "pull_id long")
+    pending = pulls_df.groupBy("pull_id").agg(F.max("fetched_at").alias("fetched_at")).join(applied, "pull_id", "left_anti")
+    if max_pulls is not None:
+        pending = pending.orderBy("fetched_at", "pull_id").limit(max_pulls)
+    checkpoint_root(spark)
+    pending = pending.select("pull_id").checkpoint()
+    if pending.isEmpty():
         return current.select(*REPLAY_COLUMNS)
-    ids = [p for _, p in pending_ids]
-    step_pulls = pulls_df.filter(F.col("pull_id").isin(ids))
-    batches = with_pull_order(clean_pull_batches(step_pulls, catalog_df), pulls_df)
+    batches = with_pull_order(clean_pull_batches(pulls_df.join(pending, "pull_id", "left_semi"), catalog_df), pulls_df)
     kept = current.filter(F.col("pull_id").isNull()).select(*BAR_COLUMNS)
-    applied = current.filter(F.col("pull_id").isNotNull())
-    merged = _merge_replay(kept, applied.unionByName(batches.select(*applied.columns)))
+    earlier = current.filter(F.col("pull_id").isNotNull())
+    merged = _merge_replay(kept, earlier.unionByName(batches.select(*earlier.columns)))
     next_path = f"{state_dir}/store_v{version + 1}"
     write_partitioned(merged, next_path, dynamic=False, cluster=False)
-    last_fetched, last_id = pending_ids[-1]
-    record = spark.createDataFrame([(version + 1, last_fetched, last_id)],
-                                   "version int, fetched_at timestamp, pull_id long")
-    write_table(record.coalesce(1), progress_path)
-    return spark.read.parquet(next_path).select(*REPLAY_COLUMNS)
+    write_table(applied.unionByName(pending), f"{state_dir}/applied_v{version + 1}")
+    return read_bars(spark, next_path, REPLAY_EXTRA).select(*REPLAY_COLUMNS)
 
 
 def _merge_replay(history_rows: DataFrame, batch_rows: DataFrame) -> DataFrame:
@@ -290,10 +288,24 @@ def replay_bar_store(spark: SparkSession, data_dir: str, state_dir: str | None =
     state = state_dir or new_work_dir(spark, "replay")
     hist = history(spark, data_dir)
     p, cat = pulls(spark, data_dir), catalog(spark, data_dir)
-    progress = f"{state}/progress"
     while True:
-        before = spark.read.parquet(progress).first() if path_exists(spark, progress) else None
+        before = replay_version(spark, state)
         out = replay_store(spark, hist, p, cat, state, pulls_per_step)
-        after = spark.read.parquet(progress).first() if path_exists(spark, progress) else None
-        if pulls_per_step is None or before == after:
+        if pulls_per_step is None or before == replay_version(spark, state):
             return out
+
+
+def late_pull_corrections(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Replay the landed pulls, then apply the pulls of ``late_pulls``, and list the bars that these add or revise.
+
+    The corrected store and the applied pulls are written under ``state_dir``, which a later call resumes.
+    """
+    state = state_dir or new_work_dir(spark, "late-pulls")
+    hist, cat, first = history(spark, data_dir), catalog(spark, data_dir), pulls(spark, data_dir)
+    late = read_pulls(spark, table_path(data_dir, "late_pulls"))
+    before = replay_store(spark, hist, first, cat, state)
+    after = replay_store(spark, hist, first.unionByName(late), cat, state)
+    changed = after.join(late.select("pull_id").distinct(), "pull_id", "left_semi")
+    found = _store_changes(before.filter(F.col("trade_date").isNotNull()).select(*BAR_COLUMNS), changed.select(*BAR_COLUMNS))
+    return found.join(changed.select("symbol", "trade_date", "pull_id"), ["symbol", "trade_date"]).select(
+        "symbol", "trade_date", "change", "pull_id", "old_close", "new_close", "old_volume", "new_volume")

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barline.schema import CATALOG_BODY_TYPE
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_body", F.from_json("body", CATALOG_BODY_TYPE, {"mode": "PERMISSIVE"}))
+    # Read as the only element of an array, a body followed by other text or values is malformed.
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(CATALOG_BODY_TYPE),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    body = docs.withColumn("_list", parsed).withColumn("_body", F.when(F.size("_list") == 1, F.col("_list")[0]))
+    # An object or array in place of a code parses to its JSON text.
+    nested = F.exists(F.map_values("_body"), lambda contracts: F.exists(
+        F.map_values(contracts), lambda code: F.coalesce(code.rlike(r"^[\[{]"), F.lit(False))))
+    return body.withColumn("_body", F.when(~F.coalesce(nested, F.lit(False)), F.col("_body"))).drop("_list")
 
 
 def catalog_entries(docs: DataFrame) -> DataFrame:

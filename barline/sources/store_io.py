@@ -9,6 +9,9 @@ instruments it touched (dynamic partition overwrite), and a read filtered on
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from barline.schema import BAR_STORE_SCHEMA
 
 STORE_WRITE_OPTIONS = {
     "compression": "zstd",
@@ -26,6 +29,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def read_bars(spark: SparkSession, path: str, more: dict[str, T.DataType] | None = None) -> DataFrame:
+    """Read a folder of stored bars, with ``more`` columns if given.
+
+    The declared schema keeps codes such as ``000001`` as text in the partition folders' names, and lets an
+    empty folder read as an empty table.
+    """
+    extra = [T.StructField(name, kind) for name, kind in (more or {}).items()]
+    return spark.read.schema(T.StructType([*BAR_STORE_SCHEMA.fields, *extra])).parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: tuple[str, ...] = ("symbol",),
                       mode: str = "overwrite", dynamic: bool = True, cluster: bool = True) -> None:
     """Write ``df`` as the store's Parquet layout.
@@ -65,6 +78,5 @@ def snapshot_store(spark: SparkSession, current_path: str, snapshot_path: str) -
     check_distinct_paths(current=current_path, snapshot=snapshot_path)
     if not path_exists(spark, current_path):
         raise FileNotFoundError(f"store to snapshot does not exist: {current_path}")
-    current = spark.read.parquet(current_path)
-    write_partitioned(current, snapshot_path, dynamic=False)
-    return spark.read.parquet(snapshot_path)
+    write_partitioned(read_bars(spark, current_path), snapshot_path, dynamic=False)
+    return read_bars(spark, snapshot_path)

@@ -74,9 +74,9 @@ def read_backtest_runs(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, S.BACKTEST_RUNS_SCHEMA)
 
 
-def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename between the feed, stored and ledger namings (only present columns)."""
-    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+def read_any_store(spark: SparkSession, path: str) -> DataFrame:
+    """A store under either naming, the Chinese one of older stores or ours, told by its files' columns."""
+    return read_bar_store(spark, path, chinese_names="trade_date" not in spark.read.parquet(path).columns)
 
 
 def with_chinese_names(bars: DataFrame) -> DataFrame:

@@ -1,82 +1,72 @@
 """Daily bars maintained continuously from the tick feed.
 
-Copies of a tick are dropped by ``dropDuplicatesWithinWatermark`` on
-``tick_id``, whose state is kept while the tick's event time is within the
-allowed lateness of the newest event seen (three days by default, above the
-feed's two-day worst case), so late ticks still count and re-deliveries in
-later micro-batches count once. A streaming aggregation per (symbol, trading
-day) then emits the changed bars of each micro-batch (update mode); the sink
-upserts them into a bar table partitioned by trading date.
+Each micro-batch lands its ticks by trading date and rebuilds, with the batch operator, the bars of the
+dates that it touched. Nothing is kept in stream state, so a tick counts however late it lands, and a tick landed
+again, by the feed or by a repeated micro-batch, counts once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barline.functions.time import epoch_ns_to_trade_date
-from barline.session import checkpoint_root
-from barline.sources.store_io import path_exists
+from barline.operators.ticks import daily_bars_from_ticks
 from barline.schema import TICKS_SCHEMA
+from barline.session import new_work_dir
+from barline.sources.tables import read_ticks, table_path
 from barline.streaming.sources import read_table_stream, run_until_caught_up
 
 BAR_FIELDS = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "ticks"]
+BAR_SCHEMA = ("symbol string, trade_date date, open double, high double, low double, close double, "
+              "volume double, ticks long")
+LANDED_SCHEMA = T.StructType([*TICKS_SCHEMA.fields, T.StructField("trade_date", T.DateType())])
 
 
-def tick_bar_updates(tick_stream: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Streaming daily bars: one updated row per changed (symbol, trade_date)."""
-    timed = tick_stream.withColumn("event_time", F.timestamp_micros(F.expr("datetime div 1000")))
-    once = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["tick_id"])
-    priced = once.filter(F.col("last_price").isNotNull()).withColumn(
-        "trade_date", epoch_ns_to_trade_date("datetime"))
-    order = F.struct("datetime", "tick_id")
-    return priced.groupBy("symbol", "trade_date").agg(
-        F.min_by("last_price", order).alias("open"), F.max("last_price").alias("high"),
-        F.min("last_price").alias("low"), F.max_by("last_price", order).alias("close"),
-        F.sum("qty").cast("double").alias("volume"), F.count(F.lit(1)).alias("ticks"))
+def add_ticks(spark: SparkSession, ticks: DataFrame, state_dir: str) -> None:
+    """Land a micro-batch's ticks and rebuild the bars of their trading dates.
 
+    Only those dates' folders are read and replaced. Running it again with the same ticks changes nothing.
+    """
+    landed = f"{state_dir}/ticks"
+    dated = ticks.withColumn("trade_date", epoch_ns_to_trade_date("datetime"))
+    dated.repartition("trade_date", F.pmod(F.xxhash64("tick_id"), F.lit(8))).write.mode("append").partitionBy(
+        "trade_date").parquet(landed)
+    touched = dated.select("trade_date").distinct()
+    rebuilt = spark.read.schema(LANDED_SCHEMA).parquet(landed).join(touched, "trade_date", "left_semi")
+    (daily_bars_from_ticks(rebuilt.drop("trade_date")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("trade_date").parquet(f"{state_dir}/bars"))
 
-def upsert_bars_table(spark: SparkSession, updates: DataFrame, table_path: str) -> None:
-    """Upsert one micro-batch's changed bars into a bar table partitioned by trading date.
 
-    Only the dates the micro-batch touches are read and rewritten (dynamic
-    partition overwrite). The merged rows are checkpointed first, which cuts
-    the read of the table before its partitions are replaced. Updates carry
-    whole bar values, so re-running a micro-batch after a failure gives the
-    same table.
-    """
-    updates = updates.select(*BAR_FIELDS)
-    if path_exists(spark, table_path):
-        dates = updates.select("trade_date").distinct()
-        current = spark.read.parquet(table_path).join(dates, "trade_date", "left_semi").select(*BAR_FIELDS)
-        merged = current.join(updates.select("symbol", "trade_date"), ["symbol", "trade_date"], "left_anti") \
-            .unionByName(updates)
-    else:
-        merged = updates
-    checkpoint_root(spark)
-    (merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("trade_date").parquet(table_path))
-
-
-def current_bars(spark: SparkSession, table_path: str) -> DataFrame:
+def current_bars(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained bar table."""
-    return spark.read.parquet(table_path).select(*BAR_FIELDS)
+    return spark.read.schema(BAR_SCHEMA).parquet(f"{state_dir}/bars").select(*BAR_FIELDS)
 
 
 def run_tick_bars(spark: SparkSession, source_folder: str, state_dir: str, file_glob: str = "ticks*.parquet",
-                  max_files_per_trigger: int | None = None, lateness: str = "3 days",
-                  available_now: bool = True):
-    """Start (or resume) the tick-to-bar stream; state and output live under ``state_dir``."""
+                  max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start (or resume) the tick-to-bar stream; progress and output live under ``state_dir``."""
     stream = read_table_stream(spark, source_folder, file_glob, TICKS_SCHEMA, max_files_per_trigger)
-    out = f"{state_dir}/bars"
-    writer = (tick_bar_updates(stream, lateness).writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: upsert_bars_table(spark, df, out)))
+    writer = stream.writeStream.foreachBatch(lambda ticks, _: add_ticks(spark, ticks, state_dir))
     return run_until_caught_up(writer, f"{state_dir}/checkpoint", available_now)
 
 
 def stream_ticks_to_daily_bars(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Run the tick stream over the landed tick table and return the maintained bars."""
-    from barline.session import new_work_dir
     state = state_dir or new_work_dir(spark, "tick-stream")
     run_tick_bars(spark, data_dir, state, file_glob="ticks.parquet")
-    return current_bars(spark, f"{state}/bars")
+    return current_bars(spark, state)
+
+
+def stream_late_ticks(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the feed and ``late_ticks`` into one bar table, and report the bars that the late ticks add or revise."""
+    state = state_dir or new_work_dir(spark, "late-ticks")
+    run_tick_bars(spark, data_dir, state, file_glob="*ticks.parquet", max_files_per_trigger=1)
+    values = ["open", "high", "low", "close", "volume", "ticks"]
+    before = daily_bars_from_ticks(read_ticks(spark, table_path(data_dir, "ticks"))).select(
+        "symbol", "trade_date", F.struct(*values).alias("old"))
+    both = current_bars(spark, state).join(before, ["symbol", "trade_date"], "left")
+    return both.filter(~F.struct(*values).eqNullSafe(F.col("old"))).select(
+        "symbol", "trade_date", F.when(F.col("old").isNull(), "added").otherwise("revised").alias("change"), *values,
+        F.col("old.close").alias("old_close"), F.col("old.volume").alias("old_volume"))

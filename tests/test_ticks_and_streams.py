@@ -78,15 +78,15 @@ def split_table(src, folder, name, parts, sort_by=None, reverse=False):
         pq.write_table(table.slice(i * size, size), os.path.join(folder, f"{name}-{i:03d}.parquet"))
 
 
-def test_tick_stream_restart_matches_batch(spark, sf_small, tmp_path):
+def test_tick_stream_newest_first_with_restart_matches_batch(spark, sf_small, tmp_path):
     src = str(tmp_path / "landed")
-    split_table(os.path.join(sf_small, "ticks.parquet"), src, "ticks", 4)
+    split_table(os.path.join(sf_small, "ticks.parquet"), src, "ticks", 4, sort_by="datetime", reverse=True)
     state = str(tmp_path / "state")
     q = tick_bars.run_tick_bars(spark, src, state, max_files_per_trigger=1, available_now=False)
     q.processAllAvailable()
     q.stop()
     tick_bars.run_tick_bars(spark, src, state, max_files_per_trigger=1)
-    streamed = sorted(tuple(r) for r in tick_bars.current_bars(spark, f"{state}/bars").collect())
+    streamed = sorted(tuple(r) for r in tick_bars.current_bars(spark, state).collect())
     batch = sorted(tuple(r) for r in daily_bars_from_ticks(spark.read.schema(TICKS_SCHEMA).parquet(
         os.path.join(sf_small, "ticks.parquet"))).collect())
     assert streamed == batch
@@ -103,20 +103,14 @@ def test_alert_stream_out_of_order_matches_batch(spark, sf_small, tmp_path):
     assert got == want
 
 
-def test_bar_table_upsert_is_idempotent_and_replaces_keys(spark, tmp_path):
-    from barline.streaming.tick_bars import current_bars, upsert_bars_table
-    ddl = ("symbol string, trade_date date, open double, high double, low double, close double, "
-           "volume double, ticks long")
-    d1, d2 = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
-    first = spark.createDataFrame([("A", d1, 1.0, 2.0, 1.0, 2.0, 5.0, 2), ("B", d2, 3.0, 3.0, 3.0, 3.0, 1.0, 1)], ddl)
-    table = str(tmp_path / "bars")
-    upsert_bars_table(spark, first, table)
-    upsert_bars_table(spark, first, table)
-    assert sorted(tuple(r) for r in current_bars(spark, table).collect()) == sorted(tuple(r) for r in first.collect())
-    change = spark.createDataFrame([("A", d1, 1.0, 4.0, 1.0, 4.0, 9.0, 3), ("C", d1, 7.0, 7.0, 7.0, 7.0, 1.0, 1)], ddl)
-    upsert_bars_table(spark, change, table)
-    rows = {(r["symbol"], r["trade_date"]): r for r in current_bars(spark, table).collect()}
-    assert len(rows) == 3 and rows[("A", d1)]["ticks"] == 3 and rows[("B", d2)]["close"] == 3.0
+def test_a_repeated_micro_batch_changes_no_bar(spark, tmp_path):
+    from barline.streaming.tick_bars import add_ticks, current_bars
+    ticks, state = make_ticks(spark), str(tmp_path / "state")
+    add_ticks(spark, ticks.filter("tick_id > 3"), state)
+    add_ticks(spark, ticks.filter("tick_id <= 3"), state)
+    add_ticks(spark, ticks.filter("tick_id <= 3"), state)
+    expected = daily_bars_from_ticks(ticks).collect()
+    assert sorted(map(tuple, current_bars(spark, state).collect())) == sorted(map(tuple, expected))
 
 
 def test_pull_stream_out_of_order_and_split_pulls_match_replay(spark, sf_small, tmp_path):
