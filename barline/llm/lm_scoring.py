@@ -167,7 +167,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     everywhere = Window.partitionBy("word")
     asked = saved(chunks.filter("word is not null").select(
         "chunk", "place", "word", *(F.sum(n).over(everywhere).alias(n) for n in COUNTS),
-        (F.row_number().over(everywhere.orderBy("chunk")) == 1).alias("first")), "lm-words")
+        (F.min("chunk").over(everywhere) == F.col("chunk")).alias("first")), "lm-words")
     counts = asked.filter("first").withColumn("n", F.expr(" + ".join(COUNTS)))
     found = counts.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2),
                        *(F.sum(n) for n in COUNTS), *(F.count_if(F.col(n) > 0) for n in COUNTS),
