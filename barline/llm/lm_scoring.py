@@ -80,8 +80,8 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = words.data.tobytes()
         text = [data[a:b] or END for a, b in zip(start[first].tolist(), end[first].tolist())]
         held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-        group = np.where(held, -1, batch.column("group").to_numpy())
-        parts.append((known, pa.array(text, pa.binary()), inverse, np.repeat(group, np.diff(bounds)), bounds,
+        group = np.where(held, -1, batch.column("group").to_numpy()).astype(np.int8)
+        parts.append((known, pa.array(text, pa.binary()), inverse.astype(np.int32), np.repeat(group, np.diff(bounds)), bounds,
                       batch.column("id"), batch.column("held_out"), np.diff(words.doc_bounds)))
         held_bytes += len(data)
         if held_bytes >= CHUNK_BYTES:
