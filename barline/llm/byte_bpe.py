@@ -24,6 +24,7 @@ from barline.llm.text import slices
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE = 16 << 20
+MAX_PIECES = 250_000  # kept small, since a slice's merge arrays need room too
 
 
 class Merges:
@@ -105,7 +106,7 @@ def read_tokens(path: str) -> list[bytes]:
 @cache
 def _merges(tokens: tuple[bytes, ...]) -> tuple[Merges, PieceTable]:
     merges = Merges(list(tokens))
-    return merges, PieceTable(merges.encode)
+    return merges, PieceTable(merges.encode, MAX_PIECES)
 
 
 def encode(docs: DataFrame, tokens: list[bytes], text_col: str = "text", pattern: str = SPLIT) -> DataFrame:

@@ -20,13 +20,13 @@ def runs(flat: np.ndarray, bounds: np.ndarray, picked: np.ndarray) -> tuple[np.n
 
 
 class PieceTable:
-    """Remembers the ids of up to ``MAX_PIECES`` pieces between calls, then starts afresh.
+    """Remembers the ids of up to ``most`` pieces between calls, then starts afresh.
 
     ``encode`` turns a list of distinct pieces into one list of ids each, all in one call.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = MAX_PIECES):
+        self.encode, self.most = encode, most
         self.clear()
 
     def clear(self) -> None:
@@ -35,7 +35,7 @@ class PieceTable:
 
     def encode_texts(self, texts: Iterable[Iterable[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of texts given as their pieces, concatenated, and where each text begins."""
-        if len(self.number) > MAX_PIECES:
+        if len(self.number) > self.most:
             self.clear()
         known, number = len(self.number), self.number.__getitem__
         picked = [np.fromiter(map(number, pieces), np.int64) for pieces in texts]
