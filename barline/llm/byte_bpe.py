@@ -11,7 +11,6 @@ import base64
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,8 @@ from barline.llm.pieces import PieceTable, runs
 from barline.llm.text import slices
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE = 16 << 20
-MAX_PIECES = 250_000  # kept small, since a slice's merge arrays need room too
+SLICE = 4 << 20
+BAND = 128  # ranks whose places are looked up together
 
 
 class Merges:
@@ -41,57 +40,55 @@ class Merges:
 
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges to, or -1."""
-        key = left << 32 | right
+        key = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pair, key), len(self.pair) - 1)
         return np.where(self.pair[at] == key, self.merged[at], -1)
 
     def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces, concatenated, and their number per piece.
 
-        Each step takes the lowest rank that can merge anywhere and merges its leftmost place in every
-        piece. Within a piece this is the order of encoding it alone.
+        The index holds the places of possible merges by rank, in bands of ``BAND`` ranks that are applied in order. A
+        step applies the lowest rank of every piece, and of overlapping pairs every other one from the left, so
+        within a piece the order is that of encoding it alone.
         """
         raw = [p.encode() for p in pieces]
         size = np.array([len(p) for p in raw], np.int64)
-        token = self.byte[np.frombuffer(b"".join(raw), np.uint8)]
-        n = len(token)
-        piece = np.append(np.repeat(np.arange(len(raw)), size), -1)
-        after, before = np.arange(1, n + 2), np.arange(-1, n)  # a place beyond the end belongs to no piece
-        token = np.append(token, 0)
-        merge = np.full(n + 1, -1)
+        token = np.append(self.byte[np.frombuffer(b"".join(raw), np.uint8)], 0).astype(np.int32)
+        n = len(token) - 1
+        piece = np.append(np.repeat(np.arange(len(raw), dtype=np.int32), size), np.int32(-1))  # a place beyond the end belongs to no piece
+        after, before = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
+        merge = np.full(n + 1, -1, np.int32)
         inner = np.flatnonzero(piece[:-1] == piece[1:])
         merge[inner] = self.join(token[inner], token[inner + 1])
-        index: defaultdict[int, list[int]] = defaultdict(list)
-        places = np.flatnonzero(merge >= 0)
-        places = places[np.argsort(merge[places], kind="stable")]
-        ranks, first = np.unique(merge[places], return_index=True)
-        for r, group in zip(ranks.tolist(), np.split(places, first[1:])):
-            index[r] = group.tolist()
-        heap = ranks.tolist()
-        while heap:
-            r = heappop(heap)
-            at = np.unique(np.array(index.pop(r), np.int64))
-            at = at[merge[at] == r]
-            if not len(at):
-                continue
-            leftmost = np.diff(piece[at], prepend=-1) != 0
-            if not leftmost.all():
-                index[r] = at[~leftmost].tolist()
-                heappush(heap, r)
-                at = at[leftmost]
-            gone = after[at]
-            beyond = after[gone]
-            token[at], token[gone], merge[gone] = r, -1, -1
-            after[at], before[beyond] = beyond, at
-            for left, right in ((at, beyond), (before[at], at)):
+        index: defaultdict[int, list[np.ndarray]] = defaultdict(list)
+
+        def remember(places: np.ndarray) -> None:
+            band = merge[places] // BAND
+            order = np.argsort(band, kind="stable")
+            bands, first = np.unique(band[order], return_index=True)
+            for b, group in zip(bands.tolist(), np.split(places[order], first[1:])):
+                index[b].append(group)
+
+        remember(np.flatnonzero(merge >= 0).astype(np.int32))
+        for band in range(len(self.bounds) // BAND + 1):
+            at, limit = np.concatenate([np.zeros(0, np.int32), *index.pop(band, [])]), (band + 1) * BAND
+            while len(at := np.sort(at[(merge[at] >= 0) & (merge[at] < limit)])):
+                at = at[np.diff(at, prepend=-1) > 0]
+                rank, first = merge[at], np.flatnonzero(np.diff(piece[at], prepend=-1))
+                least = np.repeat(np.minimum.reduceat(rank, first), np.diff(first, append=len(at)))
+                now = at[rank == least]
+                begin = np.flatnonzero(np.append(True, after[now[:-1]] != now[1:]))
+                now = now[(np.arange(len(now)) - np.repeat(begin, np.diff(begin, append=len(now)))) % 2 == 0]
+                gone = after[now]
+                beyond = after[gone]
+                token[now], token[gone], merge[gone] = merge[now], -1, -1
+                after[now], before[beyond] = beyond, now
+                left, right = np.concatenate([now, before[now]]), np.concatenate([beyond, now])
                 merge[left] = new = np.where(piece[left] == piece[right], self.join(token[left], token[right]), -1)
-                for rank, place in zip(new.tolist(), left.tolist()):
-                    if rank >= 0:
-                        if rank not in index:
-                            heappush(heap, rank)
-                        index[rank].append(place)
+                remember(left[new >= limit])
+                at = np.concatenate([at, left[(new >= 0) & (new < limit)]])
         alive = token[:-1] >= 0
-        return token[:-1][alive].astype(np.int32), np.bincount(piece[:-1][alive], minlength=len(raw))
+        return token[:-1][alive], np.bincount(piece[:-1][alive], minlength=len(raw))
 
 
 def read_tokens(path: str) -> list[bytes]:
@@ -106,7 +103,7 @@ def read_tokens(path: str) -> list[bytes]:
 @cache
 def _merges(tokens: tuple[bytes, ...]) -> tuple[Merges, PieceTable]:
     merges = Merges(list(tokens))
-    return merges, PieceTable(merges.encode, MAX_PIECES)
+    return merges, PieceTable(merges.encode)
 
 
 def encode(docs: DataFrame, tokens: list[bytes], text_col: str = "text", pattern: str = SPLIT) -> DataFrame:
