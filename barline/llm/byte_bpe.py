@@ -106,6 +106,30 @@ def _merges(tokens: tuple[bytes, ...]) -> tuple[Merges, PieceTable]:
     return merges, PieceTable(merges.encode)
 
 
+def encode_batches(batches: Iterable[pa.RecordBatch], tokens: tuple[bytes, ...], text_col: str = "text",
+                   pattern: str = SPLIT) -> Iterator[pa.RecordBatch]:
+    """Replace the texts of Arrow batches by their ``token_ids``, a few megabytes at a time."""
+    table, find = _merges(tokens)[1], regex.compile(pattern).findall
+    for batch in slices(batches, text_col, SLICE):
+        ids, at = table.encode_texts(find(t.as_py() or "") for t in batch.column(text_col))
+        lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))
+        kept = [c for c in batch.schema.names if c not in (text_col, "token_ids")]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists], [*kept, "token_ids"])
+
+
+def decode_batches(batches: Iterable[pa.RecordBatch], tokens: tuple[bytes, ...]) -> Iterator[pa.RecordBatch]:
+    """Add to Arrow batches the bytes that their ``token_ids`` stand for, as ``decoded``."""
+    merges = _merges(tokens)[0]
+    for batch in batches:
+        ids = batch.column("token_ids")
+        bounds = np.append(0, np.cumsum([len(x or ()) for x in ids])) if ids.null_count else ids.offsets.to_numpy()
+        data, at = runs(merges.bytes, merges.bounds, ids.flatten().to_numpy().astype(np.int64))
+        data, at = data.tobytes(), at[bounds - bounds[0]].tolist()
+        kept = [c for c in batch.schema.names if c != "decoded"]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in kept), pa.array([data[a:b] for a, b in zip(at, at[1:])], pa.binary())], [*kept, "decoded"])
+
+
 def encode(docs: DataFrame, tokens: list[bytes], text_col: str = "text", pattern: str = SPLIT) -> DataFrame:
     """Replace ``text_col`` by ``token_ids`` (array of int), encoding each match of ``pattern`` by itself.
 
@@ -113,32 +137,13 @@ def encode(docs: DataFrame, tokens: list[bytes], text_col: str = "text", pattern
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(tokens))
     kept = [c for c in docs.columns if c not in (text_col, "token_ids")]
-    schema = docs.select(*kept, F.array(F.lit(0)).alias("token_ids")).schema
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, find = _merges(shared.value)[1], regex.compile(pattern).findall
-        for batch in slices(batches, text_col, SLICE):
-            ids, at = table.encode_texts(find(t.as_py() or "") for t in batch.column(text_col))
-            lists = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), lists], [*kept, "token_ids"])
-
-    return docs.select(*kept, text_col).mapInArrow(run, schema)
+    return docs.select(*kept, text_col).mapInArrow(
+        lambda batches: encode_batches(batches, shared.value, text_col, pattern), docs.select(*kept, F.array(F.lit(0)).alias("token_ids")).schema)
 
 
 def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
     """Add ``decoded`` (binary), the bytes that each row's ``token_ids`` stand for; empty for null."""
     shared = encoded.sparkSession.sparkContext.broadcast(tuple(tokens))
     kept = [c for c in encoded.columns if c != "decoded"]
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merges = _merges(shared.value)[0]
-        for batch in batches:
-            ids = batch.column("token_ids")
-            bounds = np.append(0, np.cumsum([len(x or ()) for x in ids])) if ids.null_count else ids.offsets.to_numpy()
-            data, at = runs(merges.bytes, merges.bounds, ids.flatten().to_numpy().astype(np.int64))
-            data, at = data.tobytes(), at[bounds - bounds[0]].tolist()
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array([data[a:b] for a, b in zip(at, at[1:])], pa.binary())],
-                [*kept, "decoded"])
-
-    return encoded.select(*kept).mapInArrow(run, encoded.select(*kept, F.lit(b"").alias("decoded")).schema)
+    return encoded.select(*kept).mapInArrow(
+        lambda batches: decode_batches(batches, shared.value), encoded.select(*kept, F.lit(b"").alias("decoded")).schema)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,27 +32,30 @@ def _tokenizer(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def _digests(df: DataFrame, ids_col: str, name: str, kind: str, digest: Callable[[bytes], object]) -> DataFrame:
-    """Replace an array of token ids by a digest of the ids as little-endian unsigned 32-bit numbers."""
-    kept = [c for c in df.columns if c != ids_col]
-    schema = df.select(*kept, F.lit(None).cast(kind).alias(name)).schema
+def _id_bytes(ids: pa.ListArray) -> Iterator[memoryview]:
+    """Each row's token ids as little-endian unsigned 32-bit numbers."""
+    at = ids.offsets.to_numpy().astype(np.int64) * 4
+    data, at = memoryview(ids.flatten().to_numpy().astype("<u4").tobytes()), (at - at[0]).tolist()
+    return (data[a:b] for a, b in zip(at, at[1:]))
+
+
+def _checksums(pieces: DataFrame) -> DataFrame:
+    """Replace ``ids`` by the crc32 of its bytes."""
+    kept = [c for c in pieces.columns if c != "ids"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(ids_col)
-            at = ids.offsets.to_numpy().astype(np.int64) * 4
-            data, at = memoryview(ids.flatten().to_numpy().astype("<u4").tobytes()), (at - at[0]).tolist()
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array([digest(data[a:b]) for a, b in zip(at, at[1:])])], [*kept, name])
+            sums = pa.array([zlib.crc32(x) for x in _id_bytes(batch.column("ids"))], pa.int64())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), sums], [*kept, "ids_crc32"])
 
-    return df.mapInArrow(run, schema)
+    return pieces.mapInArrow(run, pieces.select(*kept, F.lit(0).cast("long").alias("ids_crc32")).schema)
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens; a row per piece, with a checksum of its ids."""
     with open(_tokenizer(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as file:
         tokens = saved(packing.tokenize(_table(spark, data_dir, "documents"), file.read(), END_OF_DOCUMENT), "tokens")
-    pieces = _digests(packing.pack(tokens), "ids", "ids_crc32", "long", zlib.crc32)
+    pieces = _checksums(packing.pack(tokens))
     return pieces.select(F.col("id").alias("doc_id"), "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
@@ -87,13 +90,25 @@ def repair_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode every document by byte-level BPE and decode it again; digests of the ids and of the decoded bytes."""
-    tokens = byte_bpe.read_tokens(_tokenizer(tokenizer_dir, "byte_bpe_50k.tiktoken"))
+    """Encode every document by byte-level BPE and decode it again; digests of the ids and of the decoded bytes.
+
+    Both steps run on the same Arrow batches, so token ids never leave the task.
+    """
+    tokens = tuple(byte_bpe.read_tokens(_tokenizer(tokenizer_dir, "byte_bpe_50k.tiktoken")))
+    shared = spark.sparkContext.broadcast(tokens)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_bpe.decode_batches(byte_bpe.encode_batches(batches, shared.value), shared.value):
+            ids = batch.column("token_ids")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(np.diff(ids.offsets.to_numpy()), pa.int64()),
+                 pa.array([hashlib.sha256(x).hexdigest() for x in _id_bytes(ids)], pa.string()),
+                 pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in batch.column("decoded")], pa.string())],
+                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, tokens), tokens).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
-    return _digests(decoded, "token_ids", "ids_sha256", "string", lambda ids: hashlib.sha256(ids).hexdigest()).select(
-        "doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
