@@ -94,12 +94,15 @@ def run_ledgers(spark: SparkSession, data_dir: str, runs_per_bucket: int = 8,
     return equity_ledger(pos, terms, keys=RUN_KEYS)
 
 
-def backtest_runs_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six metrics for every valid parameter set; rejected runs are quarantined."""
+def backtest_runs_sweep(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """The six metrics for every valid parameter set, written as a report table; rejected runs are quarantined."""
     checked = materialized_checks(spark, data_dir)
     quarantine_runs(spark, checked)
-    report = performance_report(drawdown_series(run_ledgers(spark, data_dir, checked=checked), RUN_KEYS), RUN_KEYS)
-    return report.select("run_id", "symbol", *REPORT_COLUMNS)
+    report = performance_report(drawdown_series(run_ledgers(spark, data_dir, checked=checked), RUN_KEYS), RUN_KEYS).select(
+        "run_id", "symbol", *REPORT_COLUMNS)
+    path = report_path or f"{new_work_dir(spark, 'run-report')}/report"
+    write_table(report, path)
+    return spark.read.schema(report.schema).parquet(path)
 
 
 def run_equity_curves(spark: SparkSession, data_dir: str) -> DataFrame:
