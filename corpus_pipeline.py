@@ -16,25 +16,31 @@ from barline.llm.text import saved
 from barline.sources.tables import table_path
 
 
-def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Documents whose id is among ``decisions``, with the columns they had."""
-    return docs.join(decisions.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``row_key``, written so that it stays the same; ids may be null or repeated."""
+    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return _kept(docs, quality_rules.quality_rules(docs).filter("kept"))
+    keyed = _keyed(docs)
+    good = quality_rules.quality_rules(keyed, "row_key").filter("kept")
+    return keyed.join(good.select("row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told; the others take the language found as ``lang``."""
-    found = language_id.identify(docs, language_id.learn_dictionaries(docs)).filter("accepted").select("doc_id", "lang_pred")
-    return docs.join(found, "doc_id").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    keyed = _keyed(docs)
+    found = language_id.identify(keyed, language_id.learn_dictionaries(keyed, "row_key"), "row_key").filter("accepted")
+    return keyed.join(found.select("row_key", "lang_pred"), "row_key").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, that with the smallest id."""
-    return _kept(docs, simhash.near_duplicates(docs).filter("doc_id = component_id"))
+    """Keep one document of each group of near copies: that with the smallest id, null ids last."""
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(keyed, "row_key").join(keyed.select("row_key", "doc_id"), "row_key")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

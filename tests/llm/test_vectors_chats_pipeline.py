@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from barline.llm import chat_format, top_k
@@ -83,6 +85,19 @@ def test_pipeline_keeps_one_of_each_group_of_clean_documents(spark, sf_small, tm
     assert {r.doc_id for r in pieces.select("doc_id").distinct().collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
 
 
+def test_stages_keep_rows_apart_whose_ids_are_null_or_repeated(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    same_id = docs.withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, 7))  # one repeated id and nulls, made up for the test
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        expected = Counter(r.text for r in stage(spark, docs, sf_small).collect())
+        found = Counter(r.text for r in stage(spark, same_id, sf_small).collect())
+        assert found.total() == expected.total(), name
+        if name != "near duplicates":
+            assert found == expected, name
+    copies = docs.filter("doc_id = 1").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(3)))).drop("copy")
+    assert corpus_pipeline.drop_near_copies(spark, copies, sf_small).count() == 1
+
+
 @pytest.mark.parametrize("stage", [s for _, s in corpus_pipeline.STAGES])
 def test_stages_take_an_empty_table(spark, sf_small, stage):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").filter("false")
