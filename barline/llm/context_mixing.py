@@ -1,8 +1,9 @@
-"""Logistic mixing of bit predictors with hashed contexts, over the bytes of single words.
+"""Logistic mixing of bit predictors with hashed contexts, over the bytes of whole texts.
 
-A word is spelled bit by bit, highest bit first, with a zero byte at its end. Each predictor looks at some of the
-bytes before (none, one, two, three, four, or the whole beginning of the word) and keeps counts of zeros and
-ones in a table of fixed size. Their log-odds are combined by weights chosen by the bit's place, and a last
+A text is its words, each closed by a space, and a newline. It is predicted bit by bit, highest bit first. Each
+predictor looks at some of what stands before: the last one, two, three or four bytes, the beginning of the word, or that
+together with the word before. It keeps counts of zeros and ones in a table of fixed size. Their log-odds are
+combined by weights chosen by the bit's place and by how many of the longest contexts were seen in training. A last
 table corrects the mixed probability by how often such estimates came true.
 """
 
@@ -13,112 +14,148 @@ from typing import NamedTuple
 
 import numpy as np
 
+from barline.llm.text import WHITE, Words, mixed, prefix_hashes
+
 PREDICTORS = 6
-SLOTS = 1 << 19
+LONGEST = 3  # of the predictors, the last ones, whose contexts choose the weights
+SLOTS = 1 << 20  # in lines of 16, one line for each context and half byte
+LINE_SHIFT = np.uint32(32 - 16)
+GATES = 8 * (LONGEST + 1)
 LEVELS = 33  # steps of mixed log-odds in the correcting table
 RATE = 0.02
+STEP = 1 << 14  # bytes predicted at a time, so that their arrays stay in the cache
+FIRST = (np.arange(PREDICTORS) * SLOTS)[:, None]
 
 
 class Mixer(NamedTuple):
-    """Log-odds by slot, one table per predictor; weights by gate; corrected log-odds by bit history and step."""
+    """Log-odds by slot, one table after the other; weights by gate; corrected log-odds by bit history and step."""
 
     odds: np.ndarray
     weights: np.ndarray
     refined: np.ndarray
 
 
-def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of the words, each closed by a zero, and where each begins."""
-    bounds = np.zeros(len(words) + 1, np.int64)
-    np.cumsum([len(w) + 1 for w in words], out=bounds[1:])
-    return np.frombuffer(b"\0".join([*words, b""]), np.uint8), bounds
+def untrained() -> Mixer:
+    own = np.tile(np.linspace(-12, 12, LEVELS, dtype=np.float32), 256)
+    return Mixer(np.zeros(PREDICTORS * SLOTS, np.float32), np.full((PREDICTORS, GATES), 0.3, np.float32), own)
+
+
+def spelled(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes with a space after each word and a newline at each end, and where each text begins."""
+    data, kept = words.data.copy(), ~WHITE[words.data]
+    data[words.end], kept[words.end] = 0x20, True
+    bounds = np.append(0, np.cumsum(kept))[words.doc_bounds]
+    return np.insert(data[kept], bounds[1:], 0x0A), bounds + np.arange(len(bounds))
+
+
+def _ends(data: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((data == 0x20) | (data == 0x0A))
 
 
-def contexts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per predictor and byte, and the byte's place in its word up to 3."""
+def contexts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A 32-bit hash per predictor and byte, of what stands before the byte in its text."""
     place = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
+    found = np.empty((PREDICTORS, len(data)), np.uint32)
     code = np.zeros(len(data), np.uint64)
-    hashes = [code.copy()]
     for back in range(1, 5):
-        code[back:] |= data[:-back].astype(np.uint64) * (place[back:] >= back).astype(np.uint64) << np.uint64(8 * back - 8)
-        hashes.append(code.copy())
-    power = np.uint64(0x9E3779B97F4A7C15)
-    before = np.zeros(len(data), np.uint64)  # of the whole beginning, one more byte at a time
-    for i in range(1, int(place.max(initial=0)) + 1):
-        at = np.flatnonzero(place == i) if i < 3 else at[np.flatnonzero(place[np.minimum(at + 1, len(place) - 1)] == i)] + 1
-        before[at] = (before[at - 1] + data[at - 1] + np.uint64(1)) * power
-    hashes.append(before)
-    salted = [(h + np.uint64(i + 1)) * power for i, h in enumerate(hashes)]
-    return np.stack([(h ^ h >> np.uint64(29)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(20) for h in salted]).astype(np.int64), np.minimum(place, 3)
-
-
-def bits(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each of a byte's eight bits: the bits themselves, slots by predictor, gates, and the byte's bits so far."""
-    hashed, place = contexts(data, bounds)
+        code[back:] |= np.where(place[back:] >= back, data[:-back], 0).astype(np.uint64) << np.uint64(8 * back - 8)
+        found[back - 1] = mixed(code + np.uint64(back << 40)) >> np.uint64(32)
+    ends = _ends(data)
+    start = np.append(0, ends + 1)[:-1]
+    begun = prefix_hashes(data, start, ends + 1 - start)
+    before = np.where(place[start] > 0, begun[np.append(0, ends)[:-1]], np.uint64(1))
+    found[4] = mixed(begun + np.uint64(5)) >> np.uint64(32)
+    found[5] = mixed(begun + np.repeat(mixed(before + np.uint64(6)), ends + 1 - start)) >> np.uint64(32)
+    return found
+
+
+def bits(data: np.ndarray, hashed: np.ndarray, first: np.ndarray = FIRST) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray]]:
+    """For each of a byte's eight bits: the bits themselves, slots by predictor, the bit's place, and the byte's bits so far."""
     node = np.ones(len(data), np.int64)
     for shift in range(7, -1, -1):
+        if shift % 4 == 3:
+            line = ((hashed + node.astype(np.uint32) * np.uint32(0x2545F491)) * np.uint32(0x9E3779B1) >> LINE_SHIFT).astype(np.int64) * 16 + first
+            near = np.ones(len(data), np.int64)
         bit = (data >> shift & 1).astype(np.int64)
-        yield bit, (hashed + node * 0x2545F491) & (SLOTS - 1), place * 8 + shift, node
-        node = node * 2 + bit
+        yield bit, line + near, shift, node
+        node, near = node * 2 + bit, near * 2 + bit
 
 
-def count_bits(words: list[bytes]) -> np.ndarray:
-    """Counts of zeros and ones in every slot of every predictor, as one array."""
-    total = np.zeros((PREDICTORS, SLOTS * 2), np.int64)
+def _parts(data: np.ndarray, bounds: np.ndarray, step: int = STEP) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    hashed = contexts(data, bounds)
+    for at in range(0, len(data), step):
+        yield at, data[at: at + step], hashed[:, at: at + step]
+
+
+def count_bits(total: np.ndarray, words: Words) -> None:
+    """Add the zeros and ones of the texts to ``total``, a pair of counts for every slot."""
     data, bounds = spelled(words)
-    found = [(slots * 2 + bit).astype(np.int32) for bit, slots, _, _ in bits(data, bounds)]
-    for i in range(PREDICTORS):
-        total[i] = np.bincount(np.concatenate([f[i] for f in found]), minlength=SLOTS * 2)
-    return total.reshape(-1, 2)
+    for first, hashed in zip(FIRST, contexts(data, bounds)):
+        pair, n = np.unique(hashed.astype(np.uint64) << np.uint64(8) | data, return_counts=True)
+        n = n.astype(np.int32)
+        for bit, slots, _, _ in bits(pair.astype(np.uint8), (pair >> np.uint64(8)).astype(np.uint32), first):
+            np.add.at(total, slots * 2 + bit, n)
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
-    return np.log((counts[..., 1] + 0.4) / (counts[..., 0] + 0.4)).astype(np.float32)
+    odds = counts[1::2].astype(np.float32) + np.float32(0.4)
+    odds /= counts[::2].astype(np.float32) + np.float32(0.4)
+    return np.log(odds, out=odds)
 
 
-def _mixed(mixer: Mixer, slots: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    inputs = np.stack([table[s] for table, s in zip(mixer.odds, slots)])
-    return inputs, np.clip((mixer.weights[:, gate] * inputs).sum(0), -12, 12)
+def _mixed(mixer: Mixer, slots: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    inputs = mixer.odds.take(slots)
+    gate = np.count_nonzero(inputs[-LONGEST:], axis=0) * 8 + shift
+    return inputs, gate, np.clip(np.einsum("ij,ij->j", mixer.weights.take(gate, axis=1), inputs), -12, 12)
 
 
-def _step(mixed: np.ndarray, node: np.ndarray) -> np.ndarray:
-    return node * LEVELS + np.rint((mixed + 12) * ((LEVELS - 1) / 24)).astype(np.int64)
+def _step(mix: np.ndarray, node: np.ndarray) -> np.ndarray:
+    return node * LEVELS + np.rint((mix + 12) * ((LEVELS - 1) / 24)).astype(np.int64)
 
 
-def learn_weights(mixer: Mixer, words: list[bytes], group: int = 256) -> np.ndarray:
-    """Weights after one online pass over the words, a small group at a time."""
+def learn_weights(mixer: Mixer, words: Words) -> np.ndarray:
+    """Weights after one online pass over the texts, a small group of bytes at a time."""
     weights = mixer.weights.copy()
-    for at in range(0, len(words), group):
-        for bit, slots, gate, _ in bits(*spelled(words[at: at + group])):
-            inputs, mixed = _mixed(mixer._replace(weights=weights), slots, gate)
-            error = bit - 1 / (1 + np.exp(-mixed))
-            seen = np.maximum(np.bincount(gate, minlength=32), 1)
+    for _, data, hashed in _parts(*spelled(words), step=2048):
+        for bit, slots, shift, _ in bits(data, hashed):
+            inputs, gate, mix = _mixed(mixer._replace(weights=weights), slots, shift)
+            error = bit - 1 / (1 + np.exp(-mix))
+            seen = np.sqrt(np.maximum(np.bincount(gate, minlength=GATES), 1))
             for i in range(PREDICTORS):
-                weights[i] += RATE * np.bincount(gate, error * inputs[i], 32) / np.sqrt(seen)
+                weights[i] += RATE * np.bincount(gate, error * inputs[i], GATES) / seen
     return weights
 
 
-def count_outcomes(mixer: Mixer, words: list[bytes]) -> np.ndarray:
+def count_outcomes(mixer: Mixer, words: Words) -> np.ndarray:
     """How often each bit came out, by the byte's bits so far and the step of its mixed log-odds."""
-    total = np.zeros((256 * LEVELS * 2), np.int64)
-    for bit, slots, gate, node in bits(*spelled(words)):
-        total += np.bincount(_step(_mixed(mixer, slots, gate)[1], node) * 2 + bit, minlength=len(total))
-    return total.reshape(-1, 2)
+    total = np.zeros(256 * LEVELS * 2, np.int64)
+    for _, data, hashed in _parts(*spelled(words)):
+        for bit, slots, shift, node in bits(data, hashed):
+            total += np.bincount(_step(_mixed(mixer, slots, shift)[2], node) * 2 + bit, minlength=len(total))
+    return total
 
 
 def refine(outcomes: np.ndarray) -> np.ndarray:
     """Log-odds of each step corrected by its outcomes; steps with few stay near their own value."""
-    own = np.tile(1 / (1 + np.exp(-np.linspace(-12, 12, LEVELS))), 256)
-    return np.log((outcomes[:, 1] + 20 * own) / (outcomes[:, 0] + 20 * (1 - own)))
+    pair, own = outcomes.reshape(-1, 2), np.tile(1 / (1 + np.exp(-np.linspace(-12, 12, LEVELS))), 256)
+    return np.log((pair[:, 1] + 20 * own) / (pair[:, 0] + 20 * (1 - own))).astype(np.float32)
+
+
+def byte_chances(mixer: Mixer, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each byte's probability after what stands before it in its text."""
+    found = np.zeros(len(data))
+    for at, part, hashed in _parts(data, bounds):
+        chance = np.ones(len(part))
+        for bit, slots, shift, node in bits(part, hashed):
+            mix = _mixed(mixer, slots, shift)[2]
+            final = (mix + mixer.refined.take(_step(mix, node))) / 2
+            chance /= 1 + np.exp(np.where(bit == 1, -final, final))
+        found[at: at + len(part)] = np.log(chance)
+    return found
 
 
-def log2_chance(mixer: Mixer, words: list[bytes]) -> np.ndarray:
-    """The base-2 logarithm of each word's probability; over all words these sum to one."""
+def log_chance(mixer: Mixer, words: Words) -> np.ndarray:
+    """The natural logarithm of the probability of each word, and of each text's end, after what stands before it."""
     data, bounds = spelled(words)
-    cost = np.zeros(len(data))
-    for bit, slots, gate, node in bits(data, bounds):
-        mixed = _mixed(mixer, slots, gate)[1]
-        final = (mixed + mixer.refined[_step(mixed, node)]) / 2
-        cost += np.logaddexp(0, np.where(bit == 1, -final, final))
-    total = np.append(0, np.cumsum(cost))
-    return (total[bounds[:-1]] - total[bounds[1:]]) / np.log(2)
+    total = np.append(0, np.cumsum(byte_chances(mixer, data, bounds)))
+    return np.diff(total[np.append(0, _ends(data) + 1)])

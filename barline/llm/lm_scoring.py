@@ -1,10 +1,10 @@
-"""Language-model scores of documents: word counts of the whole corpus, backed by a spelling model.
+"""Language-model scores of documents: context mixing over whole texts together with word counts of the whole corpus.
 
-The text is a sequence of words and one end. A word's probability is its discounted share of the training words
-plus, with the weight that the discounts free, the probability of spelling it by context mixing. Groups of
-training documents, such as languages, have word shares of their own that fall back on the common ones. A document
-is scored by each group's model, weighted by the group's share of documents. Word counts are never gathered in one
-place: each chunk of documents asks for the words it holds, and every distinct word is spelled once.
+The text is a sequence of words and one end. Context mixing gives each word a probability after the text before it.
+A word's share of the training words, discounted, gives another, and what the discounts free goes to the first. Groups of
+training documents, such as languages, have word shares of their own that fall back on the common ones. A document is
+scored by the average over the groups' models, weighted by the group's share of documents, and over a few weights of context
+mixing against shares. Word counts are never gathered in one place: each chunk of documents asks for the words it holds.
 """
 
 from __future__ import annotations
@@ -17,19 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barline.llm.context_mixing import (
-    LEVELS, PREDICTORS, SLOTS, Mixer, count_bits, count_outcomes, learn_weights, log2_chance, log_odds, refine)
-from barline.llm.text import find_words, saved, slices, sums
+from barline.llm.context_mixing import GATES, PREDICTORS, Mixer, count_bits, count_outcomes, learn_weights, log_chance, log_odds, refine, untrained
+from barline.llm.text import Words, find_words, saved, slices, sums
 
 CHUNK_BYTES = 32 << 20
 END = b"\n"  # stands for a document's end; no word holds it
-HELD_WORDS = 8  # one distinct word in eight sets the weights, the others fill the tables
-WORDS_AT_ONCE = 20_000
-WORDS_PER_TASK = 500_000  # of distinct words, since each task reports whole tables of counts
+FITTED = 8  # one training document in eight sets the mixer's weights before it is counted
+BLOCK = 1 << 16  # counts that tasks report in one row
+MIXED = (0.1, 0.5, 0.9)  # weights of context mixing against word shares
+DOCUMENTS_AT_ONCE = 1_000
 GROUPS = 6  # the five most frequent groups, and all others together
 COUNTS = [f"n{i}" for i in range(GROUPS)]
 CHUNK = pa.schema([("chunk", pa.int64()), ("word", pa.binary()), ("place", pa.int32()), *((n, pa.int64()) for n in COUNTS),
-                   ("id", pa.int64()), ("held_out", pa.bool_()), ("size", pa.int64()), ("words", pa.binary())])
+                   ("id", pa.int64()), ("held_out", pa.bool_()), ("size", pa.int64()), ("words", pa.binary()), ("spelt", pa.binary())])
 
 
 def _pack(places: np.ndarray) -> bytes:
@@ -55,20 +55,21 @@ def _chunk_rows(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
     rank[order] = np.arange(len(known))
     text = pa.concat_arrays([p[1] for p in parts]).take(pa.array(first))
     count = np.zeros((len(known), GROUPS), np.int64)
-    for at, (_, _, inverse, group, bounds, ids, held, size) in zip(places, parts):
+    for at, (_, _, inverse, group, bounds, ids, held, size, spelt) in zip(places, parts):
         place = rank[at][inverse]
         trained = group >= 0
         count += np.bincount(place[trained].astype(np.int64) * GROUPS + group[trained], minlength=count.size).reshape(count.shape)
         words = pa.array([_pack(place[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())
+        chances = pa.array([spelt[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
         empty = {f.name: pa.nulls(len(ids), f.type) for f in CHUNK}
-        yield pa.RecordBatch.from_pydict(empty | {"chunk": np.full(len(ids), key), "id": ids, "held_out": held, "size": size, "words": words}, CHUNK)
+        yield pa.RecordBatch.from_pydict(empty | {"chunk": np.full(len(ids), key), "id": ids, "held_out": held, "size": size, "words": words, "spelt": chances}, CHUNK)
     empty = {f.name: pa.nulls(len(known), f.type) for f in CHUNK}
     yield pa.RecordBatch.from_pydict(
         empty | {"chunk": np.full(len(known), key), "word": text, "place": np.arange(len(known), dtype=np.int32)}
         | {n: count[:, i] for i, n in enumerate(COUNTS)}, CHUNK)
 
 
-def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(batches: Iterable[pa.RecordBatch], mixer: Mixer) -> Iterator[pa.RecordBatch]:
     parts, held_bytes = [], 0
     for batch in slices(batches):
         words = find_words(batch.column("text"))
@@ -82,7 +83,7 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
         group = np.where(held, -1, batch.column("group").to_numpy()).astype(np.int8)
         parts.append((known, pa.array(text, pa.binary()), inverse.astype(np.int32), np.repeat(group, np.diff(bounds)), bounds,
-                      batch.column("id"), batch.column("held_out"), np.diff(words.doc_bounds)))
+                      batch.column("id"), batch.column("held_out"), np.diff(words.doc_bounds), log_chance(mixer, words).astype("<f4")))
         held_bytes += len(data)
         if held_bytes >= CHUNK_BYTES:
             yield from _chunk_rows(parts)
@@ -91,50 +92,63 @@ def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _chunk_rows(parts)
 
 
-def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, WORDS_AT_ONCE):
-            part = batch.slice(at, WORDS_AT_ONCE)
-            yield part, part.column("word").to_pylist()
+def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
+    return (find_words(batch.column("text")) for batch in slices(batches))
 
 
-def _summed(words: DataFrame, count, size: int) -> np.ndarray:
-    """Add up ``count(words)``, an array of ``size`` pairs, over all partitions."""
+def _add_blocks(key: tuple, table: pa.Table) -> pa.Table:
+    total = sum(_unpack(c.as_py()).astype(np.int64) for c in table["counts"])
+    return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "counts": [_pack(np.minimum(total, 2**31 - 1))]})
+
+
+def _summed(docs: DataFrame, count, size: int) -> np.ndarray:
+    """Add up over all partitions what ``count(total, words)`` adds to an array of ``size`` counts."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, 2), np.int64)
-        for _, group in _groups(batches):
-            total += count(group)
-        seen = np.flatnonzero(total.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), *(pa.array(total[seen, i]) for i in (0, 1))], ["slot", "zeros", "ones"])
-
-    found = words.select("word").mapInArrow(run, "slot int, zeros long, ones long").groupBy("slot").agg(
-        F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow()
-    total = np.zeros((size, 2), np.int64)
-    total[found["slot"].to_numpy()] = np.stack([found["zeros"].to_numpy(), found["ones"].to_numpy()], 1)
+        total = np.zeros(size, np.int32)
+        for words in _texts(batches):
+            count(total, words)
+        for at in range(0, size, BLOCK):
+            if total[at: at + BLOCK].any():
+                yield pa.RecordBatch.from_arrays([pa.array([at // BLOCK], pa.int32()), pa.array([_pack(total[at: at + BLOCK])])], ["block", "counts"])
+
+    total = np.zeros(size, np.int32)
+    found = docs.select("text").mapInArrow(run, "block int, counts binary").groupBy("block").applyInArrow(
+        _add_blocks, "block int, counts binary").toArrow()
+    for block, counts in zip(found["block"].to_pylist(), found["counts"]):
+        total[block * BLOCK: (block + 1) * BLOCK] = _unpack(counts.as_py())
     return total
 
 
-def learn_spelling(words: DataFrame) -> Mixer:
-    """Fit the spelling model to a table of distinct training words. Its size is fixed: about 13 MB."""
-    held = F.pmod(F.xxhash64("word"), F.lit(HELD_WORDS)) == 0
-    odds = log_odds(_summed(words.filter(~held), count_bits, PREDICTORS * SLOTS)).reshape(PREDICTORS, SLOTS)
-    mixer = Mixer(odds, np.full((PREDICTORS, 32), 0.3), np.zeros(0))
-    context = words.sparkSession.sparkContext
+def learn_mixer(docs: DataFrame) -> Mixer:
+    """Fit the context mixer to all texts of (id, text). Its size is fixed: about 25 MB.
+
+    The weights are set on texts that the tables don't hold yet; then these are counted too.
+    """
+    fitted = F.pmod(F.xxhash64("id", "text"), F.lit(FITTED)) == 0
+    mixer, context = untrained(), docs.sparkSession.sparkContext
+    counts = _summed(docs.filter(~fitted), count_bits, 2 * len(mixer.odds))
+    mixer = mixer._replace(odds=log_odds(counts))
     shared = context.broadcast(mixer)
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, n = shared.value.weights, 0
-        for part, group in _groups(batches):
-            weights, n = learn_weights(shared.value._replace(weights=weights), group), n + part.num_rows
+        mixer, n = shared.value, 0
+        for words in _texts(batches):
+            mixer, n = mixer._replace(weights=learn_weights(mixer, words)), n + len(words.data)
         if n:
-            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([weights.tobytes()])], ["n", "weights"])
+            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([mixer.weights.astype(float).tobytes()])], ["n", "weights"])
 
-    fitted = words.filter(held).select("word").mapInArrow(fit, "n long, weights binary").toArrow().to_pylist()
-    if fitted:
-        weights = np.average([np.frombuffer(r["weights"]).reshape(PREDICTORS, 32) for r in fitted], axis=0, weights=[r["n"] for r in fitted])
-        mixer = mixer._replace(weights=weights)
-    tuned = context.broadcast(mixer)
-    return mixer._replace(refined=refine(_summed(words.filter(held), lambda group: count_outcomes(tuned.value, group), 256 * LEVELS)))
+    found = docs.filter(fitted).select("text").mapInArrow(fit, "n long, weights binary").toArrow().to_pylist()
+    if found:
+        weights = np.average([np.frombuffer(r["weights"]).reshape(PREDICTORS, GATES) for r in found], axis=0, weights=[r["n"] for r in found])
+        weights = weights.astype(np.float32)
+
+        def outcomes(total: np.ndarray, words: Words) -> None:
+            total += count_outcomes(shared.value._replace(weights=weights), words).astype(np.int32)
+
+        mixer = mixer._replace(weights=weights, refined=refine(_summed(docs.filter(fitted), outcomes, 2 * len(mixer.refined))))
+        counts += _summed(docs.filter(fitted), count_bits, len(counts))
+    shared.destroy()
+    return mixer._replace(odds=log_odds(counts))
 
 
 def _discount(once: int, twice: int) -> float:
@@ -152,8 +166,8 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
 
     Returns (id, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte), a row per input row. ``score``
     is the log10 probability of the document's words and end, ASCII letters lower-cased. ``base_score`` is that of
-    plain smoothed word shares. Null and empty texts have an end only. With no training document every word is
-    spelled. ``group_col`` is read for training documents only; null is a group like any other.
+    plain smoothed word shares. Null and empty texts have an end only. With no training document all bits
+    are equally likely. ``group_col`` is read for training documents only; null is a group like any other.
     """
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
                         F.col(text_col).alias("text"), F.coalesce(F.col(group_col).cast("string"), F.lit("")).alias("name"))
@@ -161,8 +175,9 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     group = F.lit(GROUPS - 1)
     for i, (name, _) in enumerate(sizes):
         group = F.when(F.col("name") == name, i).otherwise(group)
-    schema = "chunk long, word binary, place int, " + ", ".join(f"{n} long" for n in COUNTS) + ", id long, held_out boolean, size long, words binary"
-    chunks = saved(named.select("id", "held_out", "text", group.alias("group")).mapInArrow(_read, schema), "lm-chunks")
+    schema = "chunk long, word binary, place int, " + ", ".join(f"{n} long" for n in COUNTS) + ", id long, held_out boolean, size long, words binary, spelt binary"
+    mixer = docs.sparkSession.sparkContext.broadcast(learn_mixer(named.filter("not held_out").select("id", "text")))
+    chunks = saved(named.select("id", "held_out", "text", group.alias("group")).mapInArrow(lambda batches: _read(batches, mixer.value), schema), "lm-chunks")
     # One row per chunk and word, with the word's counts over all chunks; a word has at most as many rows as there are chunks.
     everywhere = Window.partitionBy("word")
     asked = saved(chunks.filter("word is not null").select(
@@ -175,44 +190,38 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
                        *(F.sum(F.when(F.col("word") == END, F.col(n))) for n in COUNTS)).first()
     total, distinct, once, twice = (int(x or 0) for x in found[:4])
     group_total, group_distinct, group_once, group_twice, group_docs = np.array([int(x or 0) for x in found[4:]]).reshape(5, GROUPS)
-    spelling = docs.sparkSession.sparkContext.broadcast(learn_spelling(counts.filter("n > 0").coalesce(1 + distinct // WORDS_PER_TASK)))
     discount = _discount(once, twice)
     group_discount = [_discount(a, b) for a, b in zip(group_once, group_twice)]
     freed = discount * distinct / total if total else 1.0
 
-    def chances(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            words = part.column("word").dictionary_encode()  # a word's rows lie side by side
-            n = np.zeros(len(words.dictionary), np.int64)
-            n[words.indices.to_numpy()] = sum(part.column(c).to_numpy() for c in COUNTS)
-            spelt = log2_chance(spelling.value, words.dictionary.to_pylist()) * np.log(2)
-            chance = np.logaddexp(np.log(np.maximum(np.maximum(n - discount, 0) / max(1, total), 1e-300)), np.log(freed) + spelt)
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("chunk", "place", *COUNTS)), pa.array(chance.astype(np.float32)).take(words.indices)],
-                                             ["of_chunk", "place", *COUNTS, "chance"])
-
-    answers = asked.select("chunk", "place", "word", *COUNTS).mapInArrow(
-        chances, "of_chunk long, place int, " + ", ".join(f"{n} long" for n in COUNTS) + ", chance float")
+    answers = asked.select(F.col("chunk").alias("of_chunk"), "place", *COUNTS)
 
     def add_up(documents: pa.Table, words: pa.Table) -> pa.Table:
         order = np.argsort(words["place"].to_numpy())
-        chance, *by_group = (words[c].to_numpy()[order] for c in ("chance", *COUNTS))
-        n, chance = sum(by_group), chance.astype(float)
+        by_group = [words[c].to_numpy()[order] for c in COUNTS]
+        n = sum(by_group)
         base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
-        models = [(np.log(docs_in / group_docs.sum()), np.log(np.maximum(c - less, 0) / size + less * types / size * np.exp(chance)))
-                  for c, size, types, less, docs_in in zip(by_group, group_total, group_distinct, group_discount, group_docs) if docs_in] or [(0.0, chance)]
+        common = np.maximum(n - discount, 0) / max(1, total)
+        models = [(docs_in / group_docs.sum(), np.maximum(c - less, 0) / size, less * types / size)
+                  for c, size, types, less, docs_in in zip(by_group, group_total, group_distinct, group_discount, group_docs) if docs_in]
         found = []
-        for part in documents.to_batches():
+        for part in documents.to_batches(max_chunksize=DOCUMENTS_AT_ONCE):
             place = [_unpack(w) for w in part.column("words").to_pylist()]
             bounds = np.append(0, np.cumsum([len(p) for p in place]))
             place = np.concatenate(place)
-            score = _log_sum(np.stack([prior + sums(model[place], bounds) for prior, model in models], 1)) / np.log(10)
+            spelt = np.exp(np.frombuffer(b"".join(part.column("spelt").to_pylist()), "<f4").astype(float))
+            spelt = np.maximum(spelt, 1e-300)
+            shared = common[place] + freed * spelt
+            scores = [np.log(prior / len(MIXED)) + sums(np.log((1 - weight) * (share[place] + rest * shared) + weight * spelt), bounds)
+                      for prior, share, rest in models for weight in MIXED] or [sums(np.log(spelt), bounds)]
+            score = _log_sum(np.stack(scores, 1)) / np.log(10)
             found.append(pa.RecordBatch.from_arrays(
                 [part.column("id"), part.column("held_out"), pa.array(np.diff(bounds)), pa.array(sums(n[place] > 0, bounds)), pa.array(np.full(len(score), total)),
                  pa.array(sums(base[place], bounds)), pa.array(score), pa.array(-score * np.log2(10) / part.column("size").to_numpy())],
                 ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]))
         return pa.Table.from_batches(found)
 
-    documents = chunks.filter("word is null").select("chunk", "id", "held_out", "size", "words")
+    documents = chunks.filter("word is null").select("chunk", "id", "held_out", "size", "words", "spelt")
     return documents.groupBy("chunk").cogroup(answers.groupBy("of_chunk")).applyInArrow(
         add_up, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
     ).withColumnRenamed("id", id_col)

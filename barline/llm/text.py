@@ -50,6 +50,14 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def prefix_hashes(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """For each byte, a hash of those before it in its segment; the segments lie side by side and cover ``data``."""
+    n = len(data)
+    value = _BYTE_VALUE[data] * _powers(n, _BASE)[:n]
+    total = np.cumsum(value, dtype=np.uint64) - value
+    return mixed((total - np.repeat(total[start], size)) * np.repeat(_powers(n, pow(_BASE, -1, 2**64))[start], size))
+
+
 _POWERS: dict[int, np.ndarray] = {}
 
 

@@ -12,6 +12,7 @@ from itertools import combinations
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -20,7 +21,7 @@ from tokenizers import Tokenizer
 
 from barline.llm import (
     byte_bpe, context_mixing, language_id, license_scan, lm_scoring, ngram_model, packing, quality_classifier, quality_rules, simhash)
-from barline.llm.text import remainder, saved
+from barline.llm.text import find_words, remainder, saved
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t ", "x", "Same text here.", "Same text here.", "É́ ß 日本\x1c😀 İΣ", "a" * 3000, "one two three " * 900,
@@ -176,18 +177,25 @@ def test_kneser_ney_chances_sum_to_one():
         assert ngram_model.probabilities(levels, following).sum() == pytest.approx(1)
 
 
-def test_spelling_chances_sum_to_one_over_first_bytes():
-    words = [t.encode() for t in sorted({w for t in made_up(20) for w in t.split()})]
-    mixer = context_mixing.Mixer(context_mixing.log_odds(context_mixing.count_bits(words)).reshape(6, -1), np.full((6, 32), 0.3), np.zeros(0))
+def test_mixed_chances_sum_to_one_over_first_bytes():
+    words = find_words(pa.array(made_up(20)))
+    counts = np.zeros(2 * context_mixing.PREDICTORS * context_mixing.SLOTS, np.int32)
+    context_mixing.count_bits(counts, words)
+    mixer = context_mixing.untrained()._replace(odds=context_mixing.log_odds(counts))
     mixer = mixer._replace(weights=context_mixing.learn_weights(mixer, words))
     mixer = mixer._replace(refined=context_mixing.refine(context_mixing.count_outcomes(mixer, words)))
-    data, bounds = context_mixing.spelled([bytes([b]) for b in range(1, 256)] + [b""])
-    cost = np.zeros(len(data))
-    for bit, slots, gate, node in context_mixing.bits(data, bounds):
-        mixed = context_mixing._mixed(mixer, slots, gate)[1]
-        final = (mixed + mixer.refined[context_mixing._step(mixed, node)]) / 2
-        cost += np.logaddexp(0, np.where(bit == 1, -final, final))
-    assert np.exp(-cost[bounds[:-1]]).sum() == pytest.approx(1)
+    data = np.array([[b, 0x20, 0x0A] for b in range(256)], np.uint8).ravel()
+    chances = context_mixing.byte_chances(mixer, data, np.arange(0, len(data) + 1, 3))
+    assert np.exp(chances[::3]).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_language_model_heeds_the_order_of_words(spark):
+    rnd, sentence = random.Random(3), "the old mill by the river grinds corn for every village".split()
+    texts = [" ".join(sentence[rnd.randrange(5):] + sentence) for _ in range(200)]
+    texts += [" ".join(sentence), " ".join(rnd.sample(sentence, len(sentence)))]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("lang", F.lit("en"))
+    score = {r.doc_id: r.score for r in lm_scoring.score_documents(table, F.col("doc_id") >= 200).filter("held_out").collect()}
+    assert score[200] > score[201] + 3
 
 
 def test_language_model_base_and_score(docs, none, texts):
