@@ -226,6 +226,19 @@ def test_license_statements_with_changes_are_found(spark):
     assert found[1][0].coverage == 1 and 0.7 <= found[2][0].coverage < 1
 
 
+def test_license_relatives_and_whole_texts_are_told_apart(spark):
+    whole = {n: t for n, t in license_scan.TEMPLATES.items() if n.endswith("-text")}
+    expected = {"This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0-notice"],
+                "This work is licensed under the GNU General Public License, version 7.": [],
+                "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0-notice"],
+                "Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0-notice"], "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0-notice"],
+                whole["MIT-text"] + "\nAnd again:\n" + whole["MIT-text"]: ["MIT-text"] * 2} | {"Some words. " + t: [n] for n, t in whole.items()}
+    texts, found = list(expected), defaultdict(list)
+    for r in license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect():
+        found[r.doc_id].append(r.license)
+    assert {t[:80]: found[i] for i, t in enumerate(texts)} == {t[:80]: n for t, n in expected.items()}
+
+
 def test_held_out_accuracy(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     held = remainder("doc_id", 4) == 2
