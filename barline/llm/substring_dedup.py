@@ -2,26 +2,38 @@
 
 Most windows occur once, and grouping them all would shuffle several times the text. So each partition first counts its windows in
 a sketch of fixed size, the sketches are merged, and only windows whose count is two or more in every row of the merged
-sketch are grouped exactly. A count in the sketch is never below the true one, so no repeated window is lost.
+sketch are grouped exactly. A count in the sketch is never below the true one, so no repeated window is lost. The few windows
+that make up a noticeable share of all text are told by their counts too, and looked up instead of grouped in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barline.llm.text import find_words, mixed, slices
+from barline.llm.bit_filter import bit_filter, is_set, may_hold
+from barline.llm.text import find_words, mixed, saved, slices
 
 WINDOW = 13
 ROW_MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # one row of the sketch each; odd numbers
 CELL_BITS = 28  # cells in a row of the sketch, as a power of two; both rows take 64 MB once merged
 BLOCK_BITS = 16
 FLUSH = 1 << 22
+COMMON = 1 << 16  # a window is common if it stands once for every so many bytes of text, or more often
+
+
+class Sketch(NamedTuple):
+    """A merged sketch: a bit per cell that counted two windows or more, and the sorted cells of common windows."""
+
+    bits: np.ndarray
+    common: np.ndarray
 
 
 def windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -43,14 +55,11 @@ def cells(hashes: np.ndarray, cell_bits: int) -> list[np.ndarray]:
     return [(hashes * np.uint64(m) >> np.uint64(64 - cell_bits)) + np.uint64(row << cell_bits) for row, m in enumerate(ROW_MULTIPLIERS)]
 
 
-def is_set(bits: np.ndarray, cell: np.ndarray) -> np.ndarray:
-    """Whether the bit of each cell is set, the first cell being the highest bit of the first byte."""
-    return bits[cell >> np.uint64(3)] >> (np.uint8(7) - (cell & np.uint64(7)).astype(np.uint8)) & np.uint8(1) == 1
-
-
-def repeated_cells(texts: DataFrame, size: int, cell_bits: int) -> np.ndarray:
-    """The merged sketch as one bit per cell: whether the cell counted two windows or more."""
+def sketch_windows(texts: DataFrame, size: int, cell_bits: int, common: int) -> Sketch:
+    """Count the windows of ``text`` in a sketch per partition, and merge those block by block."""
     block_bits = min(BLOCK_BITS, cell_bits)
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    many = max(total // common, 2)
 
     def flush(held: list[np.ndarray]) -> pa.RecordBatch:
         hit = np.sort(np.concatenate(held))
@@ -60,8 +69,9 @@ def repeated_cells(texts: DataFrame, size: int, cell_bits: int) -> np.ndarray:
         steps = np.diff(low, prepend=np.uint16(0))
         steps[cuts] = low[cuts]  # small steps between neighbours compress better than places
         offsets = pa.py_buffer(np.append(cuts, len(hit)).astype(np.int32) * 2)
-        return pa.RecordBatch.from_arrays([pa.array(block[cuts]), pa.Array.from_buffers(
-            pa.binary(), len(cuts), [None, offsets, pa.py_buffer(steps.tobytes())])], ["block", "steps"])
+        rows = pa.Array.from_buffers(pa.binary(), len(cuts), [None, offsets, pa.py_buffer(steps.tobytes())])
+        packed = [zstandard.compress(r.as_buffer(), 1) for r in rows]
+        return pa.RecordBatch.from_arrays([pa.array(block[cuts]), pa.array(packed, pa.binary())], ["block", "steps"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
@@ -76,7 +86,10 @@ def repeated_cells(texts: DataFrame, size: int, cell_bits: int) -> np.ndarray:
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([np.packbits(counts >= 2).tobytes()])], ["block", "bits"])
+            often = np.flatnonzero(counts >= many) + (block << block_bits)
+            return pa.RecordBatch.from_arrays(
+                [pa.array([block], pa.int32()), pa.array([np.packbits(counts >= 2, bitorder="little").tobytes()]), pa.array([often.tolist()], pa.list_(pa.int64()))],
+                ["block", "bits", "common"])
 
         block, counts = None, np.zeros(0, np.int64)
         for batch in batches:
@@ -85,21 +98,21 @@ def repeated_cells(texts: DataFrame, size: int, cell_bits: int) -> np.ndarray:
                     if block is not None:
                         yield packed()
                     block, counts = number, np.zeros(1 << block_bits, np.int64)
-                places = np.cumsum(np.frombuffer(steps.as_buffer(), "<u2"), dtype=np.uint16)
+                places = np.cumsum(np.frombuffer(zstandard.decompress(steps.as_buffer()), "<u2"), dtype=np.uint16)
                 counts += np.bincount(places, minlength=len(counts))
         if block is not None:
             yield packed()
 
     merged = texts.mapInArrow(count, "block int, steps binary").repartition("block").sortWithinPartitions("block").mapInArrow(
-        merge, "block int, bits binary").toArrow()
+        merge, "block int, bits binary, common array<long>").toArrow()
     bits = np.zeros((len(ROW_MULTIPLIERS) << cell_bits - block_bits, (1 << block_bits) // 8), np.uint8)
     for block, packed in zip(merged.column("block").to_pylist(), merged.column("bits")):
         bits[block] = np.frombuffer(packed.as_buffer(), np.uint8)
-    return bits.reshape(-1)
+    return Sketch(bits.reshape(-1), np.sort(merged.column("common").combine_chunks().flatten().to_numpy()).astype(np.uint64))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WINDOW,
-                             cell_bits: int = CELL_BITS) -> DataFrame:
+                             cell_bits: int = CELL_BITS, common: int = COMMON) -> DataFrame:
     """Remove every word covered by a window of ``size`` words that also stands in a document with a smaller id.
 
     Returns (id, n_words, n_removed, kept), a row per input row; ``kept`` joins the words left by one space. Windows are judged on the
@@ -109,16 +122,22 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn(
         "text_key", F.xxhash64("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(repeated_cells(texts.select("text"), size, cell_bits))
-
-    def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            doc, at, hashes, check = windows(part.column("text"), size)
-            found = np.flatnonzero(np.all([is_set(shared.value, c) for c in cells(hashes, cell_bits)], axis=0))
-            rows = pa.array(doc[found])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[found].view(np.int64)), pa.array(check[found]), part.column("id").take(rows),
-                 part.column("text_key").take(rows), pa.array(at[found].astype(np.int32))], ["hash", "check", "id", "text_key", "at"])
+    kind = texts.schema["id"].dataType.simpleString()
+    sketch = docs.sparkSession.sparkContext.broadcast(sketch_windows(texts, size, cell_bits, common))
+
+    def repeated(often: bool) -> DataFrame:
+        """The windows that the sketch takes for repeated: the common ones, or all others."""
+        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in slices(batches):
+                doc, at, hashes, check = windows(part.column("text"), size)
+                rows = cells(hashes, cell_bits)
+                is_common = np.all([np.isin(c, sketch.value.common) for c in rows], axis=0)
+                found = np.flatnonzero(is_common if often else ~is_common & np.all([is_set(sketch.value.bits, c) for c in rows], axis=0))
+                of = pa.array(doc[found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[found].view(np.int64)), pa.array(check[found]), part.column("id").take(of),
+                     part.column("text_key").take(of), pa.array(at[found].astype(np.int32))], ["hash", "check", "id", "text_key", "at"])
+        return texts.mapInArrow(scan, f"hash long, check int, id {kind}, text_key long, at int")
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -138,12 +157,24 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 [part.column("id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                 ["id", "n_words", "n_removed", "kept"])
 
-    kind = texts.schema["id"].dataType.simpleString()
-    seen = texts.mapInArrow(candidates, f"hash long, check int, id {kind}, text_key long, at int")
-    first = seen.groupBy("hash", "check").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.bool_or(F.isnull("id")).alias("no_id"))
-    first = first.filter("first < last or no_id and first is not null").select("hash", "check", "first")
-    later = seen.join(first, ["hash", "check"]).filter("id is null or first < id")
-    # Equal rows have equal passages, so a set of places serves them all.
-    starts = later.groupBy("id", "text_key").agg(F.collect_set("at").alias("starts"))
-    cut = texts.alias("t").join(starts.alias("s"), F.expr("t.id <=> s.id and t.text_key = s.text_key"), "left").select("t.id", "text", "starts")
-    return cut.mapInArrow(remove, f"id {kind}, n_words long, n_removed long, kept string").withColumnRenamed("id", id_col)
+    same = Window.partitionBy("hash", "check")
+    ordinary = repeated(False).withColumn("first", F.min("id").over(same))
+    # Common windows are at most as many as text / COMMON bytes allow, so their first ids fit a broadcast at any size.
+    first = repeated(True).groupBy("hash", "check").agg(F.min("id").alias("first"))
+    widespread = repeated(True).join(F.broadcast(first), ["hash", "check"])
+    later = ordinary.unionByName(widespread).filter("first < id or id is null and first is not null")
+    # Equal rows have equal passages, so one set of places serves them all.
+    starts = saved(later.groupBy("id", "text_key").agg(F.sort_array(F.collect_set("at")).alias("starts")), "repeated-passages")
+    touched = docs.sparkSession.sparkContext.broadcast(bit_filter(starts, "text_key"))
+
+    def split(inside: bool) -> DataFrame:
+        """The texts that may have something to remove, or the others, which then need no shuffle."""
+        def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(may_hold(touched.value, batch.column("text_key").to_numpy()) == inside))
+        return texts.mapInArrow(pick, texts.schema)
+
+    cut = split(True).alias("t").join(starts.alias("s"), F.expr("t.id <=> s.id and t.text_key = s.text_key"), "left").select("t.id", "text", "starts")
+    whole = split(False).select("id", "text", F.lit(None).cast("array<int>").alias("starts"))
+    out = f"id {kind}, n_words long, n_removed long, kept string"
+    return cut.mapInArrow(remove, out).unionByName(whole.mapInArrow(remove, out)).withColumnRenamed("id", id_col)

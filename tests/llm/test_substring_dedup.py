@@ -37,11 +37,11 @@ def made_up(seed: int) -> list[tuple[int | None, str | None]]:
     return [*rows, *rows[-6:], (7, " ".join(rnd.choices(passages + words, k=400)))]
 
 
-@pytest.mark.parametrize("size, cell_bits", [(5, 28), (13, 28), (13, 6)])
-def test_words_of_earlier_passages_go_and_no_others(spark, size, cell_bits):
+@pytest.mark.parametrize("size, cell_bits, common", [(5, 28, 1 << 16), (13, 20, 500), (13, 6, 100)])
+def test_words_of_earlier_passages_go_and_no_others(spark, size, cell_bits, common):
     rows = made_up(size)
     docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in rows], "doc_id long, text string, kept string, hash int").repartition(5)
-    found = [tuple(r) for r in remove_repeated_passages(docs, size=size, cell_bits=cell_bits).collect()]
+    found = [tuple(r) for r in remove_repeated_passages(docs, size=size, cell_bits=cell_bits, common=common).collect()]
     assert sorted(found, key=repr) == expected(rows, size)
     assert sum(r[2] for r in found) > 0
 
