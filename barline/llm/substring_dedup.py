@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,19 +126,27 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     kind = texts.schema["id"].dataType.simpleString()
     sketch = docs.sparkSession.sparkContext.broadcast(sketch_windows(texts, size, cell_bits, common))
 
-    def repeated(often: bool) -> DataFrame:
+    def repeated(batches: Iterable[pa.RecordBatch], often: bool) -> Iterator[pa.RecordBatch]:
         """The windows that the sketch takes for repeated: the common ones, or all others."""
-        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in slices(batches):
-                doc, at, hashes, check = windows(part.column("text"), size)
-                rows = cells(hashes, cell_bits)
-                is_common = np.all([np.isin(c, sketch.value.common) for c in rows], axis=0)
-                found = np.flatnonzero(is_common if often else ~is_common & np.all([is_set(sketch.value.bits, c) for c in rows], axis=0))
-                of = pa.array(doc[found])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[found].view(np.int64)), pa.array(check[found]), part.column("id").take(of),
-                     part.column("text_key").take(of), pa.array(at[found].astype(np.int32))], ["hash", "check", "id", "text_key", "at"])
-        return texts.mapInArrow(scan, f"hash long, check int, id {kind}, text_key long, at int")
+        for part in slices(batches):
+            doc, at, hashes, check = windows(part.column("text"), size)
+            rows = cells(hashes, cell_bits)
+            is_common = np.all([np.isin(c, sketch.value.common) for c in rows], axis=0)
+            found = np.flatnonzero(is_common if often else ~is_common & np.all([is_set(sketch.value.bits, c) for c in rows], axis=0))
+            of = pa.array(doc[found])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[found].view(np.int64)), pa.array(check[found]), part.column("id").take(of),
+                 part.column("text_key").take(of), pa.array(at[found].astype(np.int32))], ["hash", "check", "id", "text_key", "at"])
+
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Common windows of which a smaller id has one too."""
+        known = widespread.value.column("hash").to_numpy()
+        for batch in repeated(batches, True):
+            place = np.minimum(np.searchsorted(known, batch.column("hash").to_numpy()), len(known) - 1)
+            first = widespread.value.take(pa.array(place))
+            is_same = pc.and_(pc.equal(first.column("hash"), batch.column("hash")), pc.equal(first.column("check"), batch.column("check")))
+            later = pc.fill_null(pc.less(first.column("first"), batch.column("id")), True)  # a null id is the largest
+            yield batch.filter(pc.and_(is_same, later)).select(["id", "text_key", "at"])
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -157,12 +166,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 [part.column("id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                 ["id", "n_words", "n_removed", "kept"])
 
-    same = Window.partitionBy("hash", "check")
-    ordinary = repeated(False).withColumn("first", F.min("id").over(same))
-    # Common windows are at most as many as text / COMMON bytes allow, so their first ids fit a broadcast at any size.
-    first = repeated(True).groupBy("hash", "check").agg(F.min("id").alias("first"))
-    widespread = repeated(True).join(F.broadcast(first), ["hash", "check"])
-    later = ordinary.unionByName(widespread).filter("first < id or id is null and first is not null")
+    seen = f"hash long, check int, id {kind}, text_key long, at int"
+    # Common windows are at most as many as text / COMMON bytes allow, so their first ids fit the driver at any size.
+    first = texts.mapInArrow(lambda b: repeated(b, True), seen).groupBy("hash", "check").agg(F.min("id").alias("first"))
+    widespread = docs.sparkSession.sparkContext.broadcast(first.filter("first is not null").toArrow().sort_by("hash").combine_chunks())
+    later = texts.mapInArrow(lambda b: repeated(b, False), seen).withColumn("first", F.min("id").over(Window.partitionBy("hash", "check"))).filter(
+        "first < id or id is null and first is not null").select("id", "text_key", "at")
+    if widespread.value.num_rows:
+        later = later.unionByName(texts.mapInArrow(look_up, later.schema))
     # Equal rows have equal passages, so one set of places serves them all.
     starts = saved(later.groupBy("id", "text_key").agg(F.sort_array(F.collect_set("at")).alias("starts")), "repeated-passages")
     touched = docs.sparkSession.sparkContext.broadcast(bit_filter(starts, "text_key"))
