@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barline.llm import (
-    byte_bpe, chat_format, language_id, license_scan, lm_scoring, packing, quality_classifier, quality_rules, simhash, substring_dedup, top_k)
+    byte_bpe, chat_format, collocations, language_id, license_scan, lm_scoring, packing, quality_classifier, quality_rules, simhash, substring_dedup, top_k)
 from barline.llm.text import remainder, saved
 from barline.sources.tables import table_path
 
@@ -122,6 +122,11 @@ def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language in the documents."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
 def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every license statement in the documents, with its place and how much of the template it matches."""
     return license_scan.scan_licenses(_table(spark, data_dir, "documents"))
