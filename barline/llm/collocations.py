@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barline.llm.bit_filter import bit_filter, may_hold
+from barline.llm.bit_filter import bit_filter, bits_for, may_hold
 from barline.llm.text import LOWER, Words, joined, mixed, saved, slices
 
 LONGEST = 5
@@ -124,7 +124,7 @@ def grow(texts: DataFrame, first_words: np.ndarray, frequent: np.ndarray, longes
                 yield pa.RecordBatch.from_arrays([pa.array(whole[order[cuts]].view(np.int64)), pa.array(count)], ["hash", "n"])
 
         counted = texts.mapInArrow(scan, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-        bits = bit_filter(counted, "hash")
+        bits = bit_filter(counted, "hash", (8 * len(frequent)).bit_length() - 1)
         if not bits.any():
             break
         found |= bits
@@ -202,7 +202,9 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     counted = count_words(texts, least)
     words = saved(counted.filter("phrase <> ''").join(
         counted.filter("phrase = ''").select("lang", F.col("n").alias("total")), "lang"), "words")
-    frequent = bit_filter(hash_phrases(words), "hash")
+    total = words.groupBy("lang").agg(F.any_value("total").alias("n")).agg(F.sum("n")).first()[0] or 0
+    size = bits_for(longest * total // least)  # each length has this many frequent phrases at most
+    frequent = bit_filter(hash_phrases(words), "hash", size)
 
     def expand(first_words: DataFrame, phrases: DataFrame | None) -> DataFrame:
         """Add the frequent phrases that begin with ``first_words``, and all that they can end with."""
@@ -210,9 +212,9 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
             found = count_phrases(texts, wanted, longest).filter(F.col("n") >= least)
             return saved((phrases.unionByName(found) if phrases else found).dropDuplicates(["lang", "phrase"]), "phrases")
 
-        phrases = add(grow(texts, bit_filter(hash_phrases(first_words), "hash"), frequent, longest, least))
+        phrases = add(grow(texts, bit_filter(hash_phrases(first_words), "hash", size), frequent, longest, least))
         rests = _cuts(phrases).filter(F.contains("rest", F.lit(" "))).select("lang", F.col("rest").alias("phrase")).distinct()
-        rests = bit_filter(hash_phrases(rests.join(phrases, ["lang", "phrase"], "left_anti")), "hash")
+        rests = bit_filter(hash_phrases(rests.join(phrases, ["lang", "phrase"], "left_anti")), "hash", size)
         return add(rests) if rests.any() else phrases
 
     rare = F.col("n") * first_share < F.col("total")

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barline.llm.bit_filter import bit_filter, is_set, may_hold
+from barline.llm.bit_filter import bit_filter, bits_for, is_set, may_hold
 from barline.llm.text import find_words, mixed, saved, slices
 
 WINDOW = 13
@@ -133,6 +133,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             rows = cells(hashes, cell_bits)
             is_common = np.all([np.isin(c, sketch.value.common) for c in rows], axis=0)
             found = np.flatnonzero(is_common if often else ~is_common & np.all([is_set(sketch.value.bits, c) for c in rows], axis=0))
+            if not len(found):
+                continue
             of = pa.array(doc[found])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes[found].view(np.int64)), pa.array(check[found]), part.column("id").take(of),
@@ -176,7 +178,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         later = later.unionByName(texts.mapInArrow(look_up, later.schema))
     # Equal rows have equal passages, so one set of places serves them all.
     starts = saved(later.groupBy("id", "text_key").agg(F.sort_array(F.collect_set("at")).alias("starts")), "repeated-passages")
-    touched = docs.sparkSession.sparkContext.broadcast(bit_filter(starts, "text_key"))
+    touched = docs.sparkSession.sparkContext.broadcast(bit_filter(starts, "text_key", bits_for(starts.count())))
 
     def split(inside: bool) -> DataFrame:
         """The texts that may have something to remove, or the others, which then need no shuffle."""
