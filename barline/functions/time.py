@@ -7,6 +7,8 @@ Each helper takes the name of a long column holding UTC epoch nanoseconds.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +49,9 @@ def epoch_ns_to_local_bucket(epoch_ns_col: str, seconds: int,
     """Start of the local ``seconds``-long bucket holding the stamp, as ``timestamp_ntz``."""
     buckets = _local_floor(epoch_ns_col, seconds * NANOS_PER_SECOND, offset_hours)
     return F.expr(f"timestampadd(SECOND, {buckets} * {seconds}L, {_EPOCH_NTZ})")
+
+
+def day_start_ns(day: dt.date, offset_hours: int = LOCAL_OFFSET_HOURS) -> int:
+    """The stamp at which a local day begins, or the nearest one that a long can hold."""
+    stamp = (day - dt.date(1970, 1, 1)).days * NANOS_PER_DAY - offset_hours * 3600 * NANOS_PER_SECOND
+    return max(-(1 << 63), min(stamp, (1 << 63) - 1))

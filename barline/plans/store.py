@@ -1,9 +1,8 @@
 """Bar store jobs: scans, cleaning, refresh from the newest pull, replay and audits.
 
-A refresh follows the store's safety order: snapshot the current table to a
-previous-version location (and stop if that fails), stage the cleaned batch,
-merge it with the snapshot, and rewrite only the refreshed instruments'
-partitions of the current table.
+A refresh follows the store's safety order: hold on to the current version as the
+previous one (and stop if there is none), stage the cleaned batch, merge it with the
+stored bars from its first date on, and publish the result as a new version in one step.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barline.functions.time import day_start_ns, epoch_ns_to_trade_date
 from barline.operators import bars as B
 from barline.operators.quality import store_quality
 from barline.operators.store import (clean_pull_batches, merge_latest, only_latest_pull, replay_pulls,
@@ -24,9 +24,9 @@ from barline.plans.feed import catalog, pulls
 from barline.schema import BAR_COLUMNS, BAR_STORE_SCHEMA, DEFAULT_REFRESH_BARS
 from barline.session import checkpoint_root, new_work_dir
 from barline.sources.catalog import label_contracts
-from barline.sources.store_io import (check_distinct_paths, path_exists, read_bars, snapshot_store,
-                                      write_partitioned, write_table)
+from barline.sources.store_io import check_distinct_paths, read_bars, snapshot_store, write_partitioned, write_table
 from barline.sources.tables import nan_to_null, read_bar_store, read_pulls, read_ticks, table_path
+from barline.sources.versions import AFTER_LAST_DAY, day, manifest, newest, publish, read_version, tails
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,42 +92,48 @@ def stale_store_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 class RefreshResult:
     staged: int
     updated: int
+    previous: str
+    version: str
 
 
-def import_store(spark: SparkSession, source: DataFrame, store_path: str) -> None:
-    """Write bars as a store: one row per (symbol, date), one null-date row per symbol at most."""
+def import_store(spark: SparkSession, source: DataFrame, store_path: str) -> str:
+    """Write bars as a store: one row per (symbol, date), one null-date row per symbol at most. Returns the version."""
     merged = merge_latest(source.select(*BAR_COLUMNS).withColumn("_p", F.lit(0)), F.col("_p"), BAR_COLUMNS,
                           by_symbol=True)
-    write_partitioned(merged, store_path, dynamic=False, cluster=False)
+    return publish(spark, store_path, merged, tails(spark, None, source.select("symbol").distinct()))
 
 
-def read_store(spark: SparkSession, store_path: str) -> DataFrame:
-    """The store's bars with NaN as null."""
-    return nan_to_null(read_bars(spark, store_path).select(*BAR_COLUMNS))
+def read_store(spark: SparkSession, store_path: str, version: str | None = None) -> DataFrame:
+    """The store's bars with NaN as null: the current version, or an earlier one."""
+    return nan_to_null(read_version(spark, store_path, version or current_version(spark, store_path)).select(*BAR_COLUMNS))
 
 
-def refresh_store(spark: SparkSession, store_path: str, snapshot_path: str, staged_path: str,
-                  batch: DataFrame) -> RefreshResult:
-    """Apply one cleaned batch to the store at ``store_path``.
+def current_version(spark: SparkSession, store_path: str) -> str:
+    """The store's current version; raises if there is no store."""
+    version = newest(spark, store_path)
+    if version is None:
+        raise FileNotFoundError(f"there is no store at {store_path}")
+    return version
 
-    The three folders belong to the job, which replaces their content; they
-    must be separate, or the job refuses to start.
 
-    1. Snapshot the current store to ``snapshot_path`` (raises if it fails).
-    2. Write the batch to ``staged_path`` partitioned by symbol.
-    3. Merge the staged batch with the snapshot's rows of the same instruments
-       (a partition-pruned read) and replace only those instruments'
-       partitions of the store; other instruments are left untouched.
+def refresh_store(spark: SparkSession, store_path: str, staged_path: str, batch: DataFrame) -> RefreshResult:
+    """Apply one cleaned batch to the store at ``store_path``.
+
+    1. Take the current version as the snapshot to go back to (raises if there is none). Nothing of it is ever changed.
+    2. Write the batch to ``staged_path``, a folder of the job's own, partitioned by symbol.
+    3. Merge the staged batch with the stored rows of its instruments from its first date on, and publish
+       these as the next version; all else is shared with the version before.
     """
-    check_distinct_paths(store=store_path, snapshot=snapshot_path, staged=staged_path)
-    snapshot_store(spark, store_path, snapshot_path)
+    check_distinct_paths(store=store_path, staged=staged_path)
+    previous = current_version(spark, store_path)
     write_partitioned(batch.select(*BAR_COLUMNS), staged_path, dynamic=False)
     staged = read_bars(spark, staged_path).select(*BAR_COLUMNS)
-    touched = staged.select("symbol").distinct()
-    previous = read_store(spark, snapshot_path).join(touched, "symbol", "left_semi")
-    write_partitioned(upsert_bars(previous, staged, by_symbol=True), store_path, dynamic=True, cluster=False)
-    counts = read_store(spark, store_path).agg(F.count_distinct("symbol")).first()[0]
-    return RefreshResult(staged=touched.count(), updated=counts)
+    checkpoint_root(spark)
+    since = tails(spark, previous, staged.groupBy("symbol").agg(F.min(day()).alias("since"))).checkpoint()
+    stored = read_store(spark, store_path, previous).join(since, "symbol").filter(day() >= F.col("since"))
+    version = publish(spark, store_path, upsert_bars(stored, staged, by_symbol=True), since, previous)
+    updated = manifest(spark, version).agg(F.count_distinct("symbol")).first()[0]
+    return RefreshResult(since.count(), updated, previous, version)
 
 
 def write_refresh_report(spark: SparkSession, result: RefreshResult, path: str) -> None:
@@ -139,12 +145,12 @@ def refresh_bar_store(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Apply the newest pull to the stored history and return the refreshed store.
 
     Runs the full job in a fresh work folder: import the history as a store,
-    snapshot, stage, merge and rewrite the refreshed instruments.
+    stage, merge and publish the refreshed instruments.
     """
     work = work_dir or new_work_dir(spark, "refresh")
     store_path = f"{work}/latest"
     import_store(spark, history(spark, data_dir), store_path)
-    result = refresh_store(spark, store_path, f"{work}/historical", f"{work}/temp", newest_batch(spark, data_dir))
+    result = refresh_store(spark, store_path, f"{work}/temp", newest_batch(spark, data_dir))
     write_refresh_report(spark, result, f"{work}/refresh_report")
     return read_store(spark, store_path)
 
@@ -168,7 +174,7 @@ def refresh_from_ticks(spark: SparkSession, data_dir: str, work_dir: str | None
     work = work_dir or new_work_dir(spark, "tick-refresh")
     store_path = f"{work}/latest"
     import_store(spark, history(spark, data_dir), store_path)
-    result = refresh_store(spark, store_path, f"{work}/historical", f"{work}/temp", batch)
+    result = refresh_store(spark, store_path, f"{work}/temp", batch)
     write_refresh_report(spark, result, f"{work}/refresh_report")
     return read_store(spark, store_path)
 
@@ -230,52 +236,70 @@ def store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPLAY_COLUMNS = [*BAR_COLUMNS, "pull_id"]
 REPLAY_EXTRA = {"pull_id": T.LongType(), "fetched_at": T.TimestampType()}
+APPLIED = "pull_id long, symbol string, stamps long"
 
 
-def replay_version(spark: SparkSession, state_dir: str) -> int:
-    """The newest store version whose list of applied pulls was written to the end; 0 before the first."""
-    version = 0
-    while path_exists(spark, f"{state_dir}/applied_v{version + 1}/_SUCCESS"):
-        version += 1
-    return version
+def applied_pulls(spark: SparkSession, version: str | None) -> DataFrame:
+    """What a replayed store was made from: per pull and instrument, a hash of the bar stamps that had landed."""
+    return spark.read.schema(APPLIED).parquet(f"{version}/applied") if version else spark.createDataFrame([], APPLIED)
 
 
-def replay_store(spark: SparkSession, history_bars: DataFrame, pulls_df: DataFrame, catalog_df: DataFrame,
-                 state_dir: str, max_pulls: int | None = None) -> DataFrame:
-    """Apply the landed pulls that no earlier call applied, oldest first, resumably.
+def merge_pulls(spark: SparkSession, state_dir: str, history_bars: DataFrame, landed: DataFrame, fresh: DataFrame,
+                catalog_df: DataFrame, branch: str = "main", **tables: DataFrame) -> str:
+    """Publish the replayed store after the rows of ``fresh(pull_id, symbol)`` landed; ``landed`` holds all rows so far.
 
-    ``state_dir`` holds store versions, each with the table of pull ids applied up to it. A step merges the
-    pending pulls (at most ``max_pulls``) into the current version, writes the next version, then its
-    table of applied pulls, which makes it current. A stop before that repeats the step. A pull that lands late is
-    pending however old it is, and since every row remembers its pull, it never replaces a newer one's.
+    More rows of a pull can push its older ones out of the newest bars that it counts for, and an older pull's bar then comes back.
+    So each instrument is merged anew from the first date that the fresh pulls hold, and from there on only.
     """
-    version = replay_version(spark, state_dir)
-    if version:
-        current = read_bars(spark, f"{state_dir}/store_v{version}", REPLAY_EXTRA)
-        applied = spark.read.schema("pull_id long").parquet(f"{state_dir}/applied_v{version}")
-    else:
-        current = history_bars.select(*BAR_COLUMNS).withColumns(
-            {name: F.lit(None).cast(kind) for name, kind in REPLAY_EXTRA.items()})
-        applied = spark.createDataFrame([], "pull_id long")
-    pending = pulls_df.groupBy("pull_id").agg(F.max("fetched_at").alias("fetched_at")).join(applied, "pull_id", "left_anti")
-    if max_pulls is not None:
-        pending = pending.orderBy("fetched_at", "pull_id").limit(max_pulls)
+    base = newest(spark, state_dir, branch)
+    stamped = landed.withColumn("day", epoch_ns_to_trade_date("datetime"))
+    lows = stamped.join(fresh, ["pull_id", "symbol"], "left_semi").groupBy("symbol").agg(F.min("day").alias("since"))
+    if base is None:
+        everything = history_bars.select("symbol").union(lows.select("symbol")).distinct()
+        return publish(spark, state_dir, _merge_replay(history_bars, landed, catalog_df), tails(spark, None, everything), None, branch, **tables)
     checkpoint_root(spark)
-    pending = pending.select("pull_id").checkpoint()
-    if pending.isEmpty():
-        return current.select(*REPLAY_COLUMNS)
-    batches = with_pull_order(clean_pull_batches(pulls_df.join(pending, "pull_id", "left_semi"), catalog_df), pulls_df)
-    kept = current.filter(F.col("pull_id").isNull()).select(*BAR_COLUMNS)
-    earlier = current.filter(F.col("pull_id").isNotNull())
-    merged = _merge_replay(kept, earlier.unionByName(batches.select(*earlier.columns)))
-    next_path = f"{state_dir}/store_v{version + 1}"
-    write_partitioned(merged, next_path, dynamic=False, cluster=False)
-    write_table(applied.unionByName(pending), f"{state_dir}/applied_v{version + 1}")
-    return read_bars(spark, next_path, REPLAY_EXTRA).select(*REPLAY_COLUMNS)
+    since = tails(spark, base, lows).checkpoint()
+    first = since.agg(F.min("since")).first()[0] or AFTER_LAST_DAY
+    # The plain comparison with one date lets the scan skip files of older pulls.
+    recent = stamped.filter(F.col("datetime") >= F.lit(day_start_ns(first))).join(since, "symbol").filter("day >= since").drop("day", "since")
+    older = history_bars.join(since, "symbol").filter(day() >= F.col("since"))
+    return publish(spark, state_dir, _merge_replay(older, recent, catalog_df), since, base, branch, **tables)
+
 
+def _merge_replay(history_rows: DataFrame, landed: DataFrame, catalog_df: DataFrame) -> DataFrame:
+    batches = with_pull_order(clean_pull_batches(landed, catalog_df), landed)
+    return replay_pulls(history_rows, batches, by_symbol=True).select(*REPLAY_COLUMNS, "fetched_at")
 
-def _merge_replay(history_rows: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    return replay_pulls(history_rows, batch_rows, by_symbol=True).select(*REPLAY_COLUMNS, "fetched_at")
+
+def replayed_store(spark: SparkSession, state_dir: str, branch: str = "main") -> DataFrame:
+    """The bars of a replayed store, each with the pull that it came from."""
+    return read_version(spark, state_dir, newest(spark, state_dir, branch), REPLAY_EXTRA).select(*REPLAY_COLUMNS)
+
+
+def replay_store(spark: SparkSession, history_bars: DataFrame, pulls_df: DataFrame, catalog_df: DataFrame,
+                 state_dir: str, max_pulls: int | None = None, branch: str = "main") -> DataFrame:
+    """Apply the landed rows that no earlier call applied, oldest pulls first, resumably.
+
+    ``state_dir`` holds the store in versions, each with the record of what was applied up to it, so both become current
+    together. A step applies the pending pulls (at most ``max_pulls``); a stop before its end repeats it. A pull is
+    pending for an instrument while any of its bars there is not applied, however late or in how many parts they land,
+    and since every row remembers its pull, it never replaces a newer one's.
+    """
+    base = newest(spark, state_dir, branch)
+    applied = applied_pulls(spark, base)
+    stamps = F.xxhash64(F.sort_array(F.collect_set("datetime"))).alias("stamps")  # a pull holds a few bars of an instrument
+    marks = pulls_df.groupBy("pull_id", "symbol").agg(stamps, F.max("fetched_at").alias("fetched_at"))
+    pending = marks.join(applied, ["pull_id", "symbol", "stamps"], "left_anti")
+    if max_pulls is not None:
+        oldest = pending.groupBy("pull_id").agg(F.max("fetched_at").alias("at")).orderBy("at", "pull_id").limit(max_pulls)
+        pending = pending.join(oldest, "pull_id", "left_semi")
+    checkpoint_root(spark)
+    pending = pending.select("pull_id", "symbol", "stamps").checkpoint()
+    if base is None or not pending.isEmpty():
+        known = applied.select("pull_id").union(pending.select("pull_id")).distinct()
+        record = applied.join(pending, ["pull_id", "symbol"], "left_anti").unionByName(pending)
+        merge_pulls(spark, state_dir, history_bars, pulls_df.join(known, "pull_id", "left_semi"), pending, catalog_df, branch, applied=record)
+    return replayed_store(spark, state_dir, branch)
 
 
 def replay_bar_store(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -289,22 +313,23 @@ def replay_bar_store(spark: SparkSession, data_dir: str, state_dir: str | None =
     hist = history(spark, data_dir)
     p, cat = pulls(spark, data_dir), catalog(spark, data_dir)
     while True:
-        before = replay_version(spark, state)
+        before = newest(spark, state)
         out = replay_store(spark, hist, p, cat, state, pulls_per_step)
-        if pulls_per_step is None or before == replay_version(spark, state):
+        if pulls_per_step is None or before == newest(spark, state):
             return out
 
 
 def late_pull_corrections(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Replay the landed pulls, then apply the pulls of ``late_pulls``, and list the bars that these add or revise.
 
-    The corrected store and the applied pulls are written under ``state_dir``, which a later call resumes.
+    The corrected store and the applied pulls are written under ``state_dir``, which a later call resumes. Both stores live there
+    side by side and share what is equal, so the list is the same however often the job runs or stops.
     """
     state = state_dir or new_work_dir(spark, "late-pulls")
     hist, cat, first = history(spark, data_dir), catalog(spark, data_dir), pulls(spark, data_dir)
     late = read_pulls(spark, table_path(data_dir, "late_pulls"))
     before = replay_store(spark, hist, first, cat, state)
-    after = replay_store(spark, hist, first.unionByName(late), cat, state)
+    after = replay_store(spark, hist, first.unionByName(late), cat, state, branch="corrected")
     changed = after.join(late.select("pull_id").distinct(), "pull_id", "left_semi")
     found = _store_changes(before.filter(F.col("trade_date").isNotNull()).select(*BAR_COLUMNS), changed.select(*BAR_COLUMNS))
     return found.join(changed.select("symbol", "trade_date", "pull_id"), ["symbol", "trade_date"]).select(

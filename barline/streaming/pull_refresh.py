@@ -1,59 +1,54 @@
-"""Vendor pulls applied to the store as they land.
+"""Vendor pulls merged into a stored table as they land.
 
-The latest pull by (fetched_at, pull_id) wins each (symbol, trading day)
-whatever the arrival order, because every micro-batch recomputes the touched
-instruments from the history and all landed pulls with the same merge the
-batch replay uses; an older pull can never overwrite a newer one.
+Each micro-batch lands its raw rows, then merges the instruments that it touched, from its first date on, with the same
+merge as the batch replay: the latest pull by (fetched_at, pull_id) wins each trading day whatever the arrival order. The table is
+a versioned store, so readers see whole micro-batches only.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from barline.operators.store import clean_pull_batches, merge_latest, replay_pulls, with_pull_order
-from barline.schema import BAR_COLUMNS, PULLS_SCHEMA
-from barline.streaming.recompute import current_results, recompute_versions
+from pyspark.sql import types as T
+
+from barline.operators.store import replay_pulls
+from barline.plans.feed import catalog as read_catalog
+from barline.plans.store import REPLAY_COLUMNS, history as store_history, merge_pulls, replayed_store
+from barline.schema import PULLS_SCHEMA
+from barline.session import new_work_dir
+from barline.sources.versions import newest
 from barline.streaming.sources import read_table_stream, run_until_caught_up
 
-STORE_DDL = ("trade_date date, exchange string, name string, symbol string, open double, high double, "
-             "low double, close double, volume double, pull_id long")
+LANDED_SCHEMA = T.StructType([*PULLS_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
 
-def store_rows_for(history: DataFrame, catalog: DataFrame):
-    def recompute(landed_pulls: DataFrame) -> DataFrame:
-        symbols = landed_pulls.select("symbol").distinct()
-        batches = with_pull_order(clean_pull_batches(landed_pulls, catalog), landed_pulls)
-        hist = history.join(symbols, "symbol", "left_semi")
-        return replay_pulls(hist, batches).select(*BAR_COLUMNS, "pull_id")
-    return recompute
+def merge_batch(spark: SparkSession, rows: DataFrame, batch_id: int, state_dir: str, history: DataFrame, catalog: DataFrame) -> None:
+    """Land a micro-batch and merge it into the store. Running it again replaces its own rows and gives the same store."""
+    rows.write.mode("overwrite").partitionBy("pull_id").parquet(f"{state_dir}/pulls/batch_id={batch_id}")
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(f"{state_dir}/pulls").filter(F.col("batch_id") <= batch_id)
+    fresh = landed.filter(F.col("batch_id") == batch_id).select("pull_id", "symbol").distinct()
+    merge_pulls(spark, f"{state_dir}/store", history, landed.drop("batch_id"), fresh, catalog)
 
 
 def run_pull_refresh(spark: SparkSession, source_folder: str, state_dir: str, history: DataFrame,
                      catalog: DataFrame, file_glob: str = "kline_pulls*.parquet",
                      max_files_per_trigger: int | None = None, available_now: bool = True):
     stream = read_table_stream(spark, source_folder, file_glob, PULLS_SCHEMA, max_files_per_trigger)
-    recompute = store_rows_for(history, catalog)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, bid: recompute_versions(spark, df, bid, state_dir, recompute))
+    writer = stream.writeStream.foreachBatch(lambda rows, batch_id: merge_batch(spark, rows, batch_id, state_dir, history, catalog))
     return run_until_caught_up(writer, f"{state_dir}/checkpoint", available_now)
 
 
 def current_store(spark: SparkSession, state_dir: str, history: DataFrame) -> DataFrame:
-    """The store: recomputed instruments from the stream, others from the deduplicated history."""
-    streamed = current_results(spark, state_dir, STORE_DDL)
-    touched = streamed.select("symbol").distinct()
-    untouched = history.join(touched, "symbol", "left_anti")
-    kept = merge_latest(untouched.withColumn("_p", F.lit(0)), F.col("_p"), BAR_COLUMNS)
-    return streamed.unionByName(kept.withColumn("pull_id", F.lit(None).cast("long")))
+    """The stored table; before the first micro-batch, the history."""
+    if newest(spark, f"{state_dir}/store"):
+        return replayed_store(spark, f"{state_dir}/store")
+    none = history.limit(0).selectExpr("*", "0L as pull_id", "timestamp '2000-01-01' as fetched_at")
+    return replay_pulls(history, none).select(*REPLAY_COLUMNS)
 
 
 def stream_refresh_from_pulls(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Run the pull stream over the landed pulls and return the resulting store."""
-    from barline.plans.feed import catalog
-    from barline.plans.store import history as store_history
-    from barline.session import new_work_dir
     state = state_dir or new_work_dir(spark, "pull-stream")
     hist = store_history(spark, data_dir)
-    run_pull_refresh(spark, data_dir, state, hist, catalog(spark, data_dir), file_glob="kline_pulls.parquet")
+    run_pull_refresh(spark, data_dir, state, hist, read_catalog(spark, data_dir), file_glob="kline_pulls.parquet")
     return current_store(spark, state, hist)

@@ -1,6 +1,6 @@
 """Micro-batch sinks that land raw rows and recompute the instruments they touch.
 
-A bar's crossing or a pull's top-20 cut depends on rows that may arrive in
+A bar's crossing depends on rows that may arrive in
 later micro-batches, so the sink appends each micro-batch to a landing table
 (keyed by batch id) and recomputes, with the batch operators, only the
 instruments present in that micro-batch. One instrument's history is
@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def land(batch: DataFrame, batch_id: int, landing_path: str) -> None:
@@ -21,14 +22,15 @@ def land(batch: DataFrame, batch_id: int, landing_path: str) -> None:
     batch.write.mode("overwrite").partitionBy("symbol").parquet(f"{landing_path}/batch_id={batch_id}")
 
 
-def landed_for(spark: SparkSession, landing_path: str, symbols: DataFrame, upto_batch: int) -> DataFrame:
+def landed_for(spark: SparkSession, landing_path: str, symbols: DataFrame, upto_batch: int, schema: T.StructType) -> DataFrame:
     """Every landed row, up to ``upto_batch``, of the given instruments.
 
     The batch id filter prunes folders; the semi-join on the symbol partition
     column lets dynamic partition pruning skip other instruments' folders,
     and the symbol list stays distributed.
     """
-    landed = spark.read.option("basePath", landing_path).parquet(landing_path)
+    declared = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    landed = spark.read.schema(declared).parquet(landing_path)
     landed = landed.filter(F.col("batch_id") <= upto_batch)
     return landed.join(symbols, "symbol", "left_semi").drop("batch_id")
 
@@ -42,7 +44,7 @@ def recompute_versions(spark: SparkSession, batch: DataFrame, batch_id: int, sta
     (symbols_df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").parquet(f"{state_dir}/recomputed/batch_id={batch_id}"))
     symbols = spark.read.parquet(f"{state_dir}/recomputed/batch_id={batch_id}").select("symbol")
-    result = recompute(landed_for(spark, f"{state_dir}/landing", symbols, batch_id))
+    result = recompute(landed_for(spark, f"{state_dir}/landing", symbols, batch_id, batch.schema))
     (result.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").parquet(f"{state_dir}/results/batch_id={batch_id}"))
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from barline.plans import feed, runs, store, ticks
+from barline.sources.versions import versions
 
 
 def test_cleaned_batches_are_staged_by_symbol(spark, sf_small, tmp_path):
@@ -43,11 +44,11 @@ def test_malformed_catalog_documents_are_reported(spark, sf_small, tmp_path):
 def test_refresh_job_writes_snapshot_staged_store_and_counts(spark, sf_small, tmp_path):
     work = str(tmp_path / "refresh")
     out = store.refresh_bar_store(spark, sf_small, work_dir=work)
-    for name in ("latest", "historical", "temp", "refresh_report"):
+    for name in ("latest", "temp", "refresh_report"):
         assert os.path.isdir(os.path.join(work, name))
     counts = spark.read.parquet(os.path.join(work, "refresh_report")).first()
     assert counts["updated"] == out.select("symbol").distinct().count()
     assert counts["staged"] == spark.read.parquet(os.path.join(work, "temp")).select("symbol").distinct().count()
-    assert all(f.endswith(".zstd.parquet") for d in os.listdir(os.path.join(work, "latest"))
-               if d.startswith("symbol=") for f in os.listdir(os.path.join(work, "latest", d))
-               if f.endswith(".parquet"))
+    written = [os.path.join(d, f) for d, _, files in os.walk(os.path.join(work, "latest", "bars")) for f in files if f.endswith(".parquet")]
+    assert written and all(f.endswith(".zstd.parquet") and "/symbol=" in f for f in written)
+    assert len(versions(spark, os.path.join(work, "latest"))) == 2  # the imported history stays as the version to go back to

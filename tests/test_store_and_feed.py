@@ -135,23 +135,24 @@ def test_clean_batches_top_n_before_volume_filter(spark):
 def test_refresh_job_snapshot_and_idempotence(spark, tmp_path):
     history = spark.createDataFrame([bar(1), bar(2), bar(2), bar(1, "B")], BAR_DDL)
     batch = spark.createDataFrame([bar(2, close=20.0), bar(3), bar(1, "C")], BAR_DDL)
-    store_path, snap, staged = str(tmp_path / "latest"), str(tmp_path / "historical"), str(tmp_path / "temp")
+    store_path, staged = str(tmp_path / "latest"), str(tmp_path / "temp")
     store_jobs.import_store(spark, history, store_path)
-    result = store_jobs.refresh_store(spark, store_path, snap, staged, batch)
+    result = store_jobs.refresh_store(spark, store_path, staged, batch)
     assert (result.staged, result.updated) == (2, 3)
     after = as_set(store_jobs.read_store(spark, store_path))
     assert after == as_set(upsert_bars(history, batch))
-    assert as_set(spark.read.parquet(snap)) == as_set(upsert_bars(history, history.limit(0)))
-    store_jobs.refresh_store(spark, store_path, snap, staged, batch)
+    assert as_set(store_jobs.read_store(spark, store_path, result.previous)) == as_set(upsert_bars(history, history.limit(0)))
+    store_jobs.refresh_store(spark, store_path, staged, batch)
     assert as_set(store_jobs.read_store(spark, store_path)) == after
-    assert {p for p in os.listdir(store_path) if p.startswith("symbol=")} == {"symbol=A", "symbol=B", "symbol=C"}
-    assert any(f.endswith(".zstd.parquet") for f in os.listdir(os.path.join(store_path, "symbol=A")))
+    written = os.path.join(store_path, "bars", f"written={os.path.basename(result.version)}")
+    assert {p for p in os.listdir(written) if p.startswith("symbol=")} == {"symbol=A", "symbol=C"}
+    assert any(f.endswith(".zstd.parquet") for f in os.listdir(os.path.join(written, "symbol=A")))
 
 
 def test_refresh_stops_when_snapshot_fails(spark, tmp_path):
     batch = spark.createDataFrame([bar(1)], BAR_DDL)
     with pytest.raises(FileNotFoundError):
-        store_jobs.refresh_store(spark, str(tmp_path / "missing"), str(tmp_path / "s"), str(tmp_path / "t"), batch)
+        store_jobs.refresh_store(spark, str(tmp_path / "missing"), str(tmp_path / "t"), batch)
     assert not os.path.exists(tmp_path / "t")
 
 
@@ -202,7 +203,7 @@ def test_refresh_refuses_overlapping_folders(spark, tmp_path):
     store_path = str(tmp_path / "latest")
     store_jobs.import_store(spark, batch, store_path)
     with pytest.raises(ValueError, match="separate"):
-        store_jobs.refresh_store(spark, store_path, store_path + "/snap", str(tmp_path / "t"), batch)
+        store_jobs.refresh_store(spark, store_path, store_path + "/staged", batch)
     with pytest.raises(ValueError, match="separate"):
         snapshot_store(spark, store_path, store_path)
     assert store_jobs.read_store(spark, store_path).count() == 1

@@ -14,7 +14,7 @@ from barline.operators.store import upsert_bars
 from barline.plans import store
 from barline.schema import BAR_STORE_SCHEMA
 from barline.sources.catalog import flatten_catalog, malformed_catalog_docs
-from barline.sources.store_io import read_bars, snapshot_store
+from barline.sources.store_io import snapshot_store
 
 
 def bars(spark, rows):
@@ -29,19 +29,21 @@ def test_codes_of_digits_stay_text(spark, tmp_path):
     path = str(tmp_path / "latest")
     store.import_store(spark, bars(spark, [("000001", 2, 1.0), ("000002", 2, 2.0)]), path)
     batch = bars(spark, [("000001", 2, 5.0), ("000001", 3, 6.0)])
-    result = store.refresh_store(spark, path, str(tmp_path / "before"), str(tmp_path / "staged"), batch)
+    result = store.refresh_store(spark, path, str(tmp_path / "staged"), batch)
     found = {(r.symbol, r.trade_date.day): r.close for r in store.read_store(spark, path).collect()}
     assert found == {("000001", 2): 5.0, ("000001", 3): 6.0, ("000002", 2): 2.0} and store.read_store(spark, path).count() == 3
     assert (result.staged, result.updated) == (1, 2)
-    assert {r.symbol for r in read_bars(spark, str(tmp_path / "before")).collect()} == {"000001", "000002"}
+    before = {(r.symbol, r.trade_date.day): r.close for r in store.read_store(spark, path, result.previous).collect()}
+    assert before == {("000001", 2): 1.0, ("000002", 2): 2.0}
 
 
 def test_an_empty_batch_changes_nothing(spark, tmp_path):
     path = str(tmp_path / "latest")
     store.import_store(spark, bars(spark, [("A", 2, 1.0)]), path)
-    result = store.refresh_store(spark, path, str(tmp_path / "before"), str(tmp_path / "staged"), bars(spark, []))
+    result = store.refresh_store(spark, path, str(tmp_path / "staged"), bars(spark, []))
     assert (result.staged, result.updated, store.read_store(spark, path).count()) == (0, 1, 1)
-    assert snapshot_store(spark, path, str(tmp_path / "again")).count() == 1
+    store.read_store(spark, path).write.parquet(str(tmp_path / "plain"))
+    assert snapshot_store(spark, str(tmp_path / "plain"), str(tmp_path / "again")).count() == 1
 
 
 def test_upsert_takes_the_batch_row_whole(spark):
@@ -64,8 +66,8 @@ def test_replay_repeats_a_step_stopped_before_its_record_was_complete(spark, sf_
     history, catalog, pulls = (f(spark, sf_small) for f in (store.history, store.catalog, store.pulls))
     state = str(tmp_path / "stopped")
     store.replay_store(spark, history, pulls, catalog, state, max_pulls=3)
-    os.makedirs(f"{state}/applied_v2")  # a record that was begun, and a store half written
-    os.makedirs(f"{state}/store_v2/symbol=half")
+    os.makedirs(f"{state}/versions/main/00000002-half/manifest")  # a manifest that was begun, and bars half written
+    os.makedirs(f"{state}/bars/written=00000002-half/symbol=half")
     resumed = store.replay_bar_store(spark, sf_small, state_dir=state, pulls_per_step=9)
     assert everything(resumed) == everything(store.replay_bar_store(spark, sf_small, state_dir=str(tmp_path / "whole")))
 
