@@ -45,6 +45,22 @@ def interval_bars_from_ticks(ticks: DataFrame, seconds: int) -> DataFrame:
     return _bars(ticks, epoch_ns_to_local_bucket("datetime", seconds), "bar_start")
 
 
+def partial_daily_bars(ticks: DataFrame) -> DataFrame:
+    """What a part of the feed adds to each daily bar; ``ticks`` holds one row per tick, priced ones only."""
+    at = F.struct("datetime", "tick_id", "last_price")
+    return ticks.groupBy("symbol", epoch_ns_to_trade_date("datetime").alias("trade_date")).agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.max("last_price").alias("high"), F.min("last_price").alias("low"),
+        F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("ticks"))
+
+
+def merge_partial_bars(parts: DataFrame) -> DataFrame:
+    """Daily bars from the parts of disjoint sets of ticks."""
+    return parts.groupBy("symbol", "trade_date").agg(
+        F.min("first").alias("first"), F.max("high").alias("high"), F.min("low").alias("low"), F.max("last").alias("last"),
+        F.sum("qty").cast("double").alias("volume"), F.sum("ticks").alias("ticks")).select(
+        "symbol", "trade_date", F.col("first.last_price").alias("open"), "high", "low", F.col("last.last_price").alias("close"), "volume", "ticks")
+
+
 def dedup_ticks(ticks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(priced ticks, unpriced ticks), one row per ``tick_id`` each.
 

@@ -1,54 +1,59 @@
 """Daily bars maintained continuously from the tick feed.
 
-Each micro-batch lands its ticks by trading date and rebuilds, with the batch operator, the bars of the
-dates that it touched. Nothing is kept in stream state, so a tick counts however late it lands, and a tick landed
-again, by the feed or by a repeated micro-batch, counts once.
+Each micro-batch writes what its ticks add to their bars, and the bars are these parts merged: a few rows per instrument and
+day. So a tick is aggregated once, however many micro-batches a day has. A tick counts however late it lands, and once only: the ids
+of landed ticks are kept by ranges, and a micro-batch reads the ranges that its own ids fall in.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from barline.functions.time import epoch_ns_to_trade_date
-from barline.operators.ticks import daily_bars_from_ticks
+from barline.operators.ticks import daily_bars_from_ticks, merge_partial_bars, partial_daily_bars
 from barline.schema import TICKS_SCHEMA
 from barline.session import new_work_dir
+from barline.sources.store_io import path_exists
 from barline.sources.tables import read_ticks, table_path
 from barline.streaming.sources import read_table_stream, run_until_caught_up
 
-BAR_FIELDS = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "ticks"]
-BAR_SCHEMA = ("symbol string, trade_date date, open double, high double, low double, close double, "
-              "volume double, ticks long")
-LANDED_SCHEMA = T.StructType([*TICKS_SCHEMA.fields, T.StructField("trade_date", T.DateType())])
+IDS_PER_RANGE = 1_000_000
+LANDED_SCHEMA = "tick_id long, batch string, id_range long"
+PART_SCHEMA = ("symbol string, trade_date date, first struct<datetime: long, tick_id: long, last_price: double>, "
+               "last struct<datetime: long, tick_id: long, last_price: double>, high double, low double, qty long, ticks long")
+
 
+def landed_ids(spark: SparkSession, state_dir: str, ids: DataFrame, batch: str) -> DataFrame:
+    """Ids that other micro-batches landed, from the ranges of ``ids(id_range)`` only."""
+    if not path_exists(spark, f"{state_dir}/ids"):
+        return spark.createDataFrame([], LANDED_SCHEMA)
+    ranges = [r.id_range for r in ids.select("id_range").distinct().collect()]
+    return spark.read.schema(LANDED_SCHEMA).parquet(f"{state_dir}/ids").filter(F.col("id_range").isin(ranges) & (F.col("batch") != batch))
 
-def add_ticks(spark: SparkSession, ticks: DataFrame, state_dir: str) -> None:
-    """Land a micro-batch's ticks and rebuild the bars of their trading dates.
 
-    Only those dates' folders are read and replaced. Running it again with the same ticks changes nothing.
-    """
-    landed = f"{state_dir}/ticks"
-    dated = ticks.withColumn("trade_date", epoch_ns_to_trade_date("datetime"))
-    dated.repartition("trade_date", F.pmod(F.xxhash64("tick_id"), F.lit(8))).write.mode("append").partitionBy(
-        "trade_date").parquet(landed)
-    touched = dated.select("trade_date").distinct()
-    rebuilt = spark.read.schema(LANDED_SCHEMA).parquet(landed).join(touched, "trade_date", "left_semi")
-    (daily_bars_from_ticks(rebuilt.drop("trade_date")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("trade_date").parquet(f"{state_dir}/bars"))
+def add_ticks(spark: SparkSession, ticks: DataFrame, state_dir: str, batch: str | None = None) -> None:
+    """Add a micro-batch's ticks to the bars. Under the same name it replaces what it wrote before; known ticks add nothing."""
+    name = batch or uuid.uuid4().hex
+    priced = ticks.filter(F.col("last_price").isNotNull()).dropDuplicates(["tick_id"]).withColumn(
+        "id_range", F.expr(f"tick_id div {IDS_PER_RANGE}"))
+    fresh = priced.join(landed_ids(spark, state_dir, priced, name).select("tick_id"), "tick_id", "left_anti")
+    partial_daily_bars(fresh).write.mode("overwrite").parquet(f"{state_dir}/parts/batch={name}")
+    priced.select("tick_id", "id_range").repartition("id_range", F.pmod("tick_id", F.lit(8))).write.mode("overwrite").partitionBy(
+        "id_range").parquet(f"{state_dir}/ids/batch={name}")
 
 
 def current_bars(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The maintained bar table."""
-    return spark.read.schema(BAR_SCHEMA).parquet(f"{state_dir}/bars").select(*BAR_FIELDS)
+    """The maintained bars."""
+    return merge_partial_bars(spark.read.schema(PART_SCHEMA).parquet(f"{state_dir}/parts"))
 
 
 def run_tick_bars(spark: SparkSession, source_folder: str, state_dir: str, file_glob: str = "ticks*.parquet",
                   max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start (or resume) the tick-to-bar stream; progress and output live under ``state_dir``."""
     stream = read_table_stream(spark, source_folder, file_glob, TICKS_SCHEMA, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda ticks, _: add_ticks(spark, ticks, state_dir))
+    writer = stream.writeStream.foreachBatch(lambda ticks, number: add_ticks(spark, ticks, state_dir, str(number)))
     return run_until_caught_up(writer, f"{state_dir}/checkpoint", available_now)
 
 

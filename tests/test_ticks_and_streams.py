@@ -113,6 +113,20 @@ def test_a_repeated_micro_batch_changes_no_bar(spark, tmp_path):
     assert sorted(map(tuple, current_bars(spark, state).collect())) == sorted(map(tuple, expected))
 
 
+def test_a_day_in_many_micro_batches_reads_only_the_ids_it_needs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tick_bars, "IDS_PER_RANGE", 10)
+    recv, state = dt.datetime(2024, 1, 1, 1), str(tmp_path / "state")
+    ticks = [(i, "AB"[i % 2], T0 + i * NS, 10.0 + i % 7, 1, recv) for i in range(60)]
+    for start in range(0, 60, 15):  # each part sends five ticks of the part before again
+        part = spark.createDataFrame(ticks[max(start - 5, 0):start + 15], TICKS_SCHEMA)
+        known = tick_bars.landed_ids(spark, state, part.selectExpr("tick_id div 10 as id_range"), "next")
+        assert known.count() <= 20 and known.select("tick_id").distinct().count() <= 15
+        tick_bars.add_ticks(spark, part, state, str(start))
+        tick_bars.add_ticks(spark, part, state, str(start))
+    whole = daily_bars_from_ticks(spark.createDataFrame(ticks, TICKS_SCHEMA))
+    assert sorted(map(tuple, tick_bars.current_bars(spark, state).collect())) == sorted(map(tuple, whole.collect()))
+
+
 def test_pull_stream_out_of_order_and_split_pulls_match_replay(spark, sf_small, tmp_path):
     from barline.plans import store as store_jobs
     from barline.streaming import pull_refresh
