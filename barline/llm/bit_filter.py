@@ -17,7 +17,7 @@ def bits_for(count: int) -> int:
 
 def is_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether the bit at each place is set; the lowest bit of a byte comes first."""
-    return bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & np.uint8(1) == 1
+    return bits[places >> 3] >> (places & 7).astype(np.uint8) & np.uint8(1) == 1
 
 
 def bit_filter(df: DataFrame, hashes: str, size: int) -> np.ndarray:

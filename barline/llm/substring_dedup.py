@@ -26,7 +26,7 @@ WINDOW = 13
 ROW_MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # one row of the sketch each; odd numbers
 CELL_BITS = 28  # cells in a row of the sketch, as a power of two; both rows take 64 MB once merged
 BLOCK_BITS = 16
-FLUSH = 1 << 22
+FLUSH = 1 << 21
 COMMON = 1 << 16  # a window is common if it stands once for every so many bytes of text, or more often
 
 
@@ -53,7 +53,8 @@ def windows(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 def cells(hashes: np.ndarray, cell_bits: int) -> list[np.ndarray]:
     """The cell of each window in every row of the sketch; the rows lie one after the other."""
-    return [(hashes * np.uint64(m) >> np.uint64(64 - cell_bits)) + np.uint64(row << cell_bits) for row, m in enumerate(ROW_MULTIPLIERS)]
+    return [(hashes * np.uint64(m) >> np.uint64(64 - cell_bits)).astype(np.uint32) + np.uint32(row << cell_bits)
+            for row, m in enumerate(ROW_MULTIPLIERS)]
 
 
 def sketch_windows(texts: DataFrame, size: int, cell_bits: int, common: int) -> Sketch:
@@ -63,10 +64,11 @@ def sketch_windows(texts: DataFrame, size: int, cell_bits: int, common: int) ->
     many = max(total // common, 2)
 
     def flush(held: list[np.ndarray]) -> pa.RecordBatch:
-        hit = np.sort(np.concatenate(held))
-        block = (hit >> np.uint64(block_bits)).astype(np.int32)
+        hit = np.concatenate(held)
+        hit.sort()
+        block = (hit >> np.uint32(block_bits)).astype(np.int32)
         cuts = np.flatnonzero(np.diff(block, prepend=-1))
-        low = (hit & np.uint64((1 << block_bits) - 1)).astype("<u2")
+        low = (hit & np.uint32((1 << block_bits) - 1)).astype("<u2")
         steps = np.diff(low, prepend=np.uint16(0))
         steps[cuts] = low[cuts]  # small steps between neighbours compress better than places
         offsets = pa.py_buffer(np.append(cuts, len(hit)).astype(np.int32) * 2)
@@ -109,7 +111,7 @@ def sketch_windows(texts: DataFrame, size: int, cell_bits: int, common: int) ->
     bits = np.zeros((len(ROW_MULTIPLIERS) << cell_bits - block_bits, (1 << block_bits) // 8), np.uint8)
     for block, packed in zip(merged.column("block").to_pylist(), merged.column("bits")):
         bits[block] = np.frombuffer(packed.as_buffer(), np.uint8)
-    return Sketch(bits.reshape(-1), np.sort(merged.column("common").combine_chunks().flatten().to_numpy()).astype(np.uint64))
+    return Sketch(bits.reshape(-1), np.sort(merged.column("common").combine_chunks().flatten().to_numpy()).astype(np.uint32))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WINDOW,
