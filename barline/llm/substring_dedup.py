@@ -26,14 +26,15 @@ WINDOW = 13
 ROW_MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # one row of the sketch each; odd numbers
 CELL_BITS = 28  # cells in a row of the sketch, as a power of two; both rows take 64 MB once merged
 BLOCK_BITS = 16
-FLUSH = 1 << 21
+FLUSH = 1 << 20
+SLICE_BYTES = 1 << 20
 COMMON = 1 << 16  # a window is common if it stands once for every so many bytes of text, or more often
 
 
 class Sketch(NamedTuple):
     """A merged sketch: a bit per cell that counted two windows or more, and the sorted cells of common windows."""
 
-    bits: np.ndarray
+    bits: bytes  # unpickled without a second copy, unlike an array
     common: np.ndarray
 
 
@@ -78,7 +79,7 @@ def sketch_windows(texts: DataFrame, size: int, cell_bits: int, common: int) ->
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
-        for part in slices(batches):
+        for part in slices(batches, limit=SLICE_BYTES):
             found = cells(windows(part.column("text"), size)[2], cell_bits)
             held, total = held + found, total + len(found[0])
             if total >= FLUSH:
@@ -111,7 +112,7 @@ def sketch_windows(texts: DataFrame, size: int, cell_bits: int, common: int) ->
     bits = np.zeros((len(ROW_MULTIPLIERS) << cell_bits - block_bits, (1 << block_bits) // 8), np.uint8)
     for block, packed in zip(merged.column("block").to_pylist(), merged.column("bits")):
         bits[block] = np.frombuffer(packed.as_buffer(), np.uint8)
-    return Sketch(bits.reshape(-1), np.sort(merged.column("common").combine_chunks().flatten().to_numpy()).astype(np.uint32))
+    return Sketch(bits.tobytes(), np.sort(merged.column("common").combine_chunks().flatten().to_numpy()).astype(np.uint32))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WINDOW,
@@ -130,11 +131,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def repeated(batches: Iterable[pa.RecordBatch], often: bool) -> Iterator[pa.RecordBatch]:
         """The windows that the sketch takes for repeated: the common ones, or all others."""
-        for part in slices(batches):
+        bits = np.frombuffer(sketch.value.bits, np.uint8)
+        for part in slices(batches, limit=SLICE_BYTES):
             doc, at, hashes, check = windows(part.column("text"), size)
             rows = cells(hashes, cell_bits)
             is_common = np.all([np.isin(c, sketch.value.common) for c in rows], axis=0)
-            found = np.flatnonzero(is_common if often else ~is_common & np.all([is_set(sketch.value.bits, c) for c in rows], axis=0))
+            found = np.flatnonzero(is_common if often else ~is_common & np.all([is_set(bits, c) for c in rows], axis=0))
             if not len(found):
                 continue
             of = pa.array(doc[found])
@@ -180,6 +182,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         later = later.unionByName(texts.mapInArrow(look_up, later.schema))
     # Equal rows have equal passages, so one set of places serves them all.
     starts = saved(later.groupBy("id", "text_key").agg(F.sort_array(F.collect_set("at")).alias("starts")), "repeated-passages")
+    sketch.unpersist()
     touched = docs.sparkSession.sparkContext.broadcast(bit_filter(starts, "text_key", bits_for(starts.count())))
 
     def split(inside: bool) -> DataFrame:
