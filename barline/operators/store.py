@@ -41,6 +41,11 @@ def clean_pull_batches(pulls: DataFrame, catalog: DataFrame,
     One shuffle on (pull_id, symbol); the catalog join is broadcast by the
     adaptive planner whenever the catalog is small enough.
     """
+    return ranked_pull_batches(pulls, catalog, bars_per_instrument).drop("rank")
+
+
+def ranked_pull_batches(pulls: DataFrame, catalog: DataFrame, bars_per_instrument: int) -> DataFrame:
+    """As ``clean_pull_batches``, with ``rank``: 1 for an instrument's newest stamp in the pull, dropped bars counted."""
     labelled = label_contracts(pulls, catalog, how="inner")
     w = Window.partitionBy("pull_id", "symbol").orderBy(F.col("datetime").desc())
     ranked = labelled.withColumns({
@@ -52,7 +57,7 @@ def clean_pull_batches(pulls: DataFrame, catalog: DataFrame,
     kept = drop_zero_volume(newest)
     out = kept.withColumn("trade_date", epoch_ns_to_trade_date("datetime"))
     out = nan_to_null(out, PRICE_COLUMNS)
-    return out.select("pull_id", *BAR_COLUMNS)
+    return out.select("pull_id", *BAR_COLUMNS, F.col("_rank").alias("rank"))
 
 
 def with_pull_order(batches: DataFrame, pulls: DataFrame) -> DataFrame:

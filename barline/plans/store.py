@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from barline.functions.time import day_start_ns, epoch_ns_to_trade_date
 from barline.operators import bars as B
 from barline.operators.quality import store_quality
-from barline.operators.store import (clean_pull_batches, merge_latest, only_latest_pull, replay_pulls,
-                                     store_changes as _store_changes, upsert_bars, with_pull_order)
+from barline.operators.store import (clean_pull_batches, latest_pull_id, merge_latest, only_latest_pull, ranked_pull_batches,
+                                     replay_pulls, store_changes as _store_changes, upsert_bars, with_pull_order)
 from barline.operators.ticks import daily_bars_from_ticks
 from barline.plans.backtest import store_bars
 from barline.plans.feed import catalog, pulls
@@ -26,7 +26,7 @@ from barline.session import checkpoint_root, new_work_dir
 from barline.sources.catalog import label_contracts
 from barline.sources.store_io import check_distinct_paths, read_bars, snapshot_store, write_partitioned, write_table
 from barline.sources.tables import nan_to_null, read_bar_store, read_pulls, read_ticks, table_path
-from barline.sources.versions import AFTER_LAST_DAY, day, manifest, newest, publish, read_version, tails
+from barline.sources.versions import AFTER_LAST_DAY, day, manifest, newest, publish, read_version, tails, versions
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +34,9 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bar_store(spark, table_path(data_dir, "bar_store"))
 
 
-def newest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned batch of the pull with the latest ``fetched_at``."""
-    return clean_pull_batches(only_latest_pull(pulls(spark, data_dir)), catalog(spark, data_dir))
+def newest_batch(spark: SparkSession, data_dir: str, days: int = DEFAULT_REFRESH_BARS) -> DataFrame:
+    """The cleaned batch of the pull with the latest ``fetched_at``: each instrument's newest ``days`` bars."""
+    return clean_pull_batches(only_latest_pull(pulls(spark, data_dir)), catalog(spark, data_dir), days)
 
 
 # ---- scans and cleaning -----------------------------------------------------
@@ -141,8 +141,8 @@ def write_refresh_report(spark: SparkSession, result: RefreshResult, path: str)
     write_table(spark.createDataFrame([(result.staged, result.updated)], "staged long, updated long"), path)
 
 
-def refresh_bar_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply the newest pull to the stored history and return the refreshed store.
+def refresh_bar_store(spark: SparkSession, data_dir: str, work_dir: str | None = None, days: int = DEFAULT_REFRESH_BARS) -> DataFrame:
+    """Apply the newest ``days`` bars per instrument of the newest pull to the stored history and return the refreshed store.
 
     Runs the full job in a fresh work folder: import the history as a store,
     stage, merge and publish the refreshed instruments.
@@ -150,11 +150,27 @@ def refresh_bar_store(spark: SparkSession, data_dir: str, work_dir: str | None =
     work = work_dir or new_work_dir(spark, "refresh")
     store_path = f"{work}/latest"
     import_store(spark, history(spark, data_dir), store_path)
-    result = refresh_store(spark, store_path, f"{work}/temp", newest_batch(spark, data_dir))
+    result = refresh_store(spark, store_path, f"{work}/temp", newest_batch(spark, data_dir, days))
     write_refresh_report(spark, result, f"{work}/refresh_report")
     return read_store(spark, store_path)
 
 
+def refresh_chosen_days(spark: SparkSession, data_dir: str, days: int = 5, work_dir: str | None = None) -> DataFrame:
+    """Refresh with each instrument's newest ``days`` bars, and report the sessions that this number is too small to reach.
+
+    Per instrument of the newest pull: bars ``added`` and ``replaced``, bars among the usual twenty that the store still has ``missed``, and
+    the smallest number of days that would miss none. A store refreshed rarely needs more days than one refreshed daily.
+    """
+    refresh_bar_store(spark, data_dir, work_dir, days)
+    held = history(spark, data_dir).select("symbol", "trade_date").dropna().distinct().withColumn("held", F.lit(True))
+    batch = ranked_pull_batches(only_latest_pull(pulls(spark, data_dir)), catalog(spark, data_dir), max(days, DEFAULT_REFRESH_BARS))
+    usual, taken, new = F.col("rank") <= DEFAULT_REFRESH_BARS, F.col("rank") <= days, F.col("held").isNull()
+    return batch.join(held, ["symbol", "trade_date"], "left").groupBy("symbol").agg(
+        F.count_if(taken & new).alias("added"), F.count_if(taken & ~new).alias("replaced"),
+        F.count_if(usual & ~taken & new).alias("missed"),
+        F.coalesce(F.max(F.when(usual & new, F.col("rank"))), F.lit(0)).cast("int").alias("days_needed"))
+
+
 def refreshed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refreshed store as one lazy plan, without writing anything."""
     return upsert_bars(history(spark, data_dir), newest_batch(spark, data_dir))
@@ -244,16 +260,29 @@ def applied_pulls(spark: SparkSession, version: str | None) -> DataFrame:
     return spark.read.schema(APPLIED).parquet(f"{version}/applied") if version else spark.createDataFrame([], APPLIED)
 
 
-def merge_pulls(spark: SparkSession, state_dir: str, history_bars: DataFrame, landed: DataFrame, fresh: DataFrame,
+def withdrawn_pulls(spark: SparkSession, version: str | None) -> DataFrame:
+    """The pulls that were taken out of a replayed store for good."""
+    return spark.read.schema("pull_id long").parquet(f"{version}/withdrawn") if version else spark.createDataFrame([], "pull_id long")
+
+
+def first_days(landed: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per instrument, the first date that its pulls among ``fresh(pull_id, symbol)`` hold: what they change begins there.
+
+    More rows of a pull can push its older ones out of the newest bars that it counts for, and an older pull's bar then
+    comes back. So all dates of a pull count, not only those of the rows that landed last.
+    """
+    return landed.join(fresh, ["pull_id", "symbol"], "left_semi").groupBy("symbol").agg(
+        F.min(epoch_ns_to_trade_date("datetime")).alias("since"))
+
+
+def merge_pulls(spark: SparkSession, state_dir: str, history_bars: DataFrame, landed: DataFrame, lows: DataFrame,
                 catalog_df: DataFrame, branch: str = "main", **tables: DataFrame) -> str:
-    """Publish the replayed store after the rows of ``fresh(pull_id, symbol)`` landed; ``landed`` holds all rows so far.
+    """Publish the replayed store with each instrument of ``lows(symbol, since)`` merged anew from that date on.
 
-    More rows of a pull can push its older ones out of the newest bars that it counts for, and an older pull's bar then comes back.
-    So each instrument is merged anew from the first date that the fresh pulls hold, and from there on only.
+    ``landed`` holds all pulled rows that count; those before the dates are not read again.
     """
     base = newest(spark, state_dir, branch)
     stamped = landed.withColumn("day", epoch_ns_to_trade_date("datetime"))
-    lows = stamped.join(fresh, ["pull_id", "symbol"], "left_semi").groupBy("symbol").agg(F.min("day").alias("since"))
     if base is None:
         everything = history_bars.select("symbol").union(lows.select("symbol")).distinct()
         return publish(spark, state_dir, _merge_replay(history_bars, landed, catalog_df), tails(spark, None, everything), None, branch, **tables)
@@ -286,7 +315,8 @@ def replay_store(spark: SparkSession, history_bars: DataFrame, pulls_df: DataFra
     and since every row remembers its pull, it never replaces a newer one's.
     """
     base = newest(spark, state_dir, branch)
-    applied = applied_pulls(spark, base)
+    applied, withdrawn = applied_pulls(spark, base), withdrawn_pulls(spark, base)
+    pulls_df = pulls_df.join(withdrawn, "pull_id", "left_anti")
     stamps = F.xxhash64(F.sort_array(F.collect_set("datetime"))).alias("stamps")  # a pull holds a few bars of an instrument
     marks = pulls_df.groupBy("pull_id", "symbol").agg(stamps, F.max("fetched_at").alias("fetched_at"))
     pending = marks.join(applied, ["pull_id", "symbol", "stamps"], "left_anti")
@@ -298,7 +328,8 @@ def replay_store(spark: SparkSession, history_bars: DataFrame, pulls_df: DataFra
     if base is None or not pending.isEmpty():
         known = applied.select("pull_id").union(pending.select("pull_id")).distinct()
         record = applied.join(pending, ["pull_id", "symbol"], "left_anti").unionByName(pending)
-        merge_pulls(spark, state_dir, history_bars, pulls_df.join(known, "pull_id", "left_semi"), pending, catalog_df, branch, applied=record)
+        landed = pulls_df.join(known, "pull_id", "left_semi")
+        merge_pulls(spark, state_dir, history_bars, landed, first_days(landed, pending), catalog_df, branch, applied=record, withdrawn=withdrawn)
     return replayed_store(spark, state_dir, branch)
 
 
@@ -334,3 +365,38 @@ def late_pull_corrections(spark: SparkSession, data_dir: str, state_dir: str | N
     found = _store_changes(before.filter(F.col("trade_date").isNotNull()).select(*BAR_COLUMNS), changed.select(*BAR_COLUMNS))
     return found.join(changed.select("symbol", "trade_date", "pull_id"), ["symbol", "trade_date"]).select(
         "symbol", "trade_date", "change", "pull_id", "old_close", "new_close", "old_volume", "new_volume")
+
+
+def take_pull_out(spark: SparkSession, history_bars: DataFrame, pulls_df: DataFrame, catalog_df: DataFrame, state_dir: str,
+                  pull_id: int) -> tuple[str, str]:
+    """Take a pull out of a replayed store and keep it out of later replays. Returns the versions before and after.
+
+    Its bars fall back to the latest other pull that holds them, else to the history. A pull that is out already stays so.
+    """
+    known = versions(spark, state_dir)
+    for before, after in zip(known, known[1:]):
+        if not withdrawn_pulls(spark, after).filter(F.col("pull_id") == pull_id).isEmpty():
+            return before, after
+    applied, out = applied_pulls(spark, known[-1]), spark.createDataFrame([(pull_id,)], "pull_id long")
+    gone = withdrawn_pulls(spark, known[-1]).unionByName(out)
+    landed = pulls_df.join(applied.select("pull_id").distinct(), "pull_id", "left_semi")
+    lows = first_days(landed, applied.filter(F.col("pull_id") == pull_id))
+    return known[-1], merge_pulls(spark, state_dir, history_bars, landed.join(gone, "pull_id", "left_anti"), lows, catalog_df,
+                                  applied=applied.filter(F.col("pull_id") != pull_id), withdrawn=gone)
+
+
+def withdraw_pull(spark: SparkSession, data_dir: str, pull_id: int | None = None, state_dir: str | None = None) -> DataFrame:
+    """Take a bad pull, by default the newest, out of the replayed store, and list the bars that this removes or turns back."""
+    state = state_dir or new_work_dir(spark, "withdrawn-pull")
+    hist, cat, landed = history(spark, data_dir), catalog(spark, data_dir), pulls(spark, data_dir)
+    replay_store(spark, hist, landed, cat, state)
+    bad = pull_id if pull_id is not None else latest_pull_id(landed).first()[0]
+    before, after = (read_version(spark, state, v, REPLAY_EXTRA).filter("trade_date is not null")
+                     for v in take_pull_out(spark, hist, landed, cat, state, bad))
+    values = F.struct("exchange", "name", "open", "high", "low", "close", "volume")
+    now = after.select("symbol", "trade_date", "pull_id", F.col("close").alias("new_close"), F.col("volume").alias("new_volume"), values.alias("now"))
+    was = before.filter(F.col("pull_id") == bad).select(
+        "symbol", "trade_date", F.col("close").alias("old_close"), F.col("volume").alias("old_volume"), values.alias("was"))
+    return was.join(now, ["symbol", "trade_date"], "left").filter(~F.col("was").eqNullSafe(F.col("now"))).select(
+        "symbol", "trade_date", F.when(F.col("now").isNull(), "removed").otherwise("reverted").alias("change"), "pull_id",
+        "old_close", "new_close", "old_volume", "new_volume")

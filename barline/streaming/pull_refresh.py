@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from barline.operators.store import replay_pulls
 from barline.plans.feed import catalog as read_catalog
-from barline.plans.store import REPLAY_COLUMNS, history as store_history, merge_pulls, replayed_store
+from barline.plans.store import REPLAY_COLUMNS, first_days, history as store_history, merge_pulls, replayed_store
 from barline.schema import PULLS_SCHEMA
 from barline.session import new_work_dir
 from barline.sources.versions import newest
@@ -27,7 +27,7 @@ def merge_batch(spark: SparkSession, rows: DataFrame, batch_id: int, state_dir:
     rows.write.mode("overwrite").partitionBy("pull_id").parquet(f"{state_dir}/pulls/batch_id={batch_id}")
     landed = spark.read.schema(LANDED_SCHEMA).parquet(f"{state_dir}/pulls").filter(F.col("batch_id") <= batch_id)
     fresh = landed.filter(F.col("batch_id") == batch_id).select("pull_id", "symbol").distinct()
-    merge_pulls(spark, f"{state_dir}/store", history, landed.drop("batch_id"), fresh, catalog)
+    merge_pulls(spark, f"{state_dir}/store", history, landed.drop("batch_id"), first_days(landed, fresh), catalog)
 
 
 def run_pull_refresh(spark: SparkSession, source_folder: str, state_dir: str, history: DataFrame,

@@ -118,3 +118,34 @@ def test_late_pull_report_is_the_same_when_asked_again(spark, sf_small, tmp_path
     first = everything(store.late_pull_corrections(spark, sf_small, state))
     assert first and everything(store.late_pull_corrections(spark, sf_small, state)) == first
     assert store.replayed_store(spark, state).filter(F.col("pull_id").isNotNull()).count() > 0
+
+
+def test_a_withdrawn_pull_leaves_the_store_and_stays_out(spark, split_pulls, tmp_path):
+    history, catalog, parts = split_pulls
+    whole, state = pull(spark, sum(parts, [])), str(tmp_path / "state")
+    store.replay_store(spark, history, whole, catalog, state)
+    before, after = store.take_pull_out(spark, history, whole, catalog, state, 2)
+    without = everything(store.replay_store(spark, history, pull(spark, parts[0]), catalog, str(tmp_path / "without")))
+    assert everything(store.replayed_store(spark, state)) == without
+    assert everything(store.replay_store(spark, history, whole, catalog, state)) == without
+    assert store.take_pull_out(spark, history, whole, catalog, state, 2) == (before, after)
+
+
+def test_withdrawal_lists_what_it_removes_and_turns_back(spark, sf_small, tmp_path):
+    state = str(tmp_path / "state")
+    found = {(r.symbol, r.trade_date): r for r in store.withdraw_pull(spark, sf_small, state_dir=state).collect()}
+    old, new = ({(r.symbol, r.trade_date): r for r in store.read_store(spark, state, v).collect() if r.trade_date}
+                for v in versions.versions(spark, state))
+    assert set(found) == {k for k, r in old.items() if new.get(k) != r} and found
+    assert all((r.change == "removed") == (k not in new) and r.old_close == old[k].close for k, r in found.items())
+
+
+def test_chosen_days_report_what_they_miss(spark, sf_small, tmp_path):
+    found = {r.symbol: r for r in store.refresh_chosen_days(spark, sf_small, 3, str(tmp_path / "few")).collect()}
+    few = {(r.symbol, r.trade_date) for r in store.read_store(spark, str(tmp_path / "few" / "latest")).collect()}
+    held = {(r.symbol, r.trade_date) for r in store.history(spark, sf_small).collect()}
+    usual = {(r.symbol, r.trade_date) for r in store.newest_batch(spark, sf_small).collect()}
+    assert set(found) == {s for s, _ in usual} and any(r.missed for r in found.values())
+    for symbol, r in found.items():
+        days = {k for k in usual if k[0] == symbol}
+        assert (r.added, r.missed) == (len(days & few - held), len(days - few)) and (r.missed == 0) == (r.days_needed <= 3)
