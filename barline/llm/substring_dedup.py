@@ -34,7 +34,7 @@ COMMON = 1 << 16  # a window is common if it stands once for every so many bytes
 class Sketch(NamedTuple):
     """A merged sketch: a bit per cell that counted two windows or more, and the sorted cells of common windows."""
 
-    bits: bytes  # unpickled without a second copy, unlike an array
+    bits: bytes  # compressed
     common: np.ndarray
 
 
@@ -64,7 +64,7 @@ def sketch_windows(texts: DataFrame, size: int, cell_bits: int, common: int) ->
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     many = max(total // common, 2)
 
-    def flush(held: list[np.ndarray]) -> pa.RecordBatch:
+    def flush(held: list[np.ndarray], compressor: zstandard.ZstdCompressor) -> pa.RecordBatch:
         hit = np.concatenate(held)
         hit.sort()
         block = (hit >> np.uint32(block_bits)).astype(np.int32)
@@ -74,37 +74,48 @@ def sketch_windows(texts: DataFrame, size: int, cell_bits: int, common: int) ->
         steps[cuts] = low[cuts]  # small steps between neighbours compress better than places
         offsets = pa.py_buffer(np.append(cuts, len(hit)).astype(np.int32) * 2)
         rows = pa.Array.from_buffers(pa.binary(), len(cuts), [None, offsets, pa.py_buffer(steps.tobytes())])
-        packed = [zstandard.compress(r.as_buffer(), 1) for r in rows]
+        packed = [compressor.compress(r.as_buffer()) for r in rows]
         return pa.RecordBatch.from_arrays([pa.array(block[cuts]), pa.array(packed, pa.binary())], ["block", "steps"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, total = [], 0
+        held, total, compressor = [], 0, zstandard.ZstdCompressor(level=1)
         for part in slices(batches, limit=SLICE_BYTES):
             found = cells(windows(part.column("text"), size)[2], cell_bits)
             held, total = held + found, total + len(found[0])
             if total >= FLUSH:
-                yield flush(held)
+                yield flush(held, compressor)
                 held, total = [], 0
         if total:
-            yield flush(held)
+            yield flush(held, compressor)
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, held, block = np.zeros(1 << block_bits, np.int64), [], None
+        decompress = zstandard.ZstdDecompressor().decompress
+
+        def fold() -> None:
+            counts[:] += np.bincount(np.concatenate(held), minlength=len(counts))
+            held.clear()
+
         def packed() -> pa.RecordBatch:
+            fold()
             often = np.flatnonzero(counts >= many) + (block << block_bits)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([block], pa.int32()), pa.array([np.packbits(counts >= 2, bitorder="little").tobytes()]), pa.array([often.tolist()], pa.list_(pa.int64()))],
-                ["block", "bits", "common"])
+            bits = np.packbits(counts >= 2, bitorder="little").tobytes()
+            counts[:] = 0
+            return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([bits]), pa.array([often.tolist()], pa.list_(pa.int64()))],
+                                              ["block", "bits", "common"])
 
-        block, counts = None, np.zeros(0, np.int64)
         for batch in batches:
             for number, steps in zip(batch.column("block").to_pylist(), batch.column("steps")):
-                if number != block:
-                    if block is not None:
-                        yield packed()
-                    block, counts = number, np.zeros(1 << block_bits, np.int64)
-                places = np.cumsum(np.frombuffer(zstandard.decompress(steps.as_buffer()), "<u2"), dtype=np.uint16)
-                counts += np.bincount(places, minlength=len(counts))
-        if block is not None:
+                if held and number != block:
+                    yield packed()
+                block = number
+                held.append(np.cumsum(np.frombuffer(decompress(steps.as_buffer()), "<u2"), dtype=np.uint16))
+                if len(held) > 256:
+                    held[:] = [np.concatenate(held)]
+                    if len(held[0]) > FLUSH:
+                        fold()
+                        held.append(np.zeros(0, np.uint16))
+        if held:
             yield packed()
 
     merged = texts.mapInArrow(count, "block int, steps binary").repartition("block").sortWithinPartitions("block").mapInArrow(
@@ -112,7 +123,7 @@ def sketch_windows(texts: DataFrame, size: int, cell_bits: int, common: int) ->
     bits = np.zeros((len(ROW_MULTIPLIERS) << cell_bits - block_bits, (1 << block_bits) // 8), np.uint8)
     for block, packed in zip(merged.column("block").to_pylist(), merged.column("bits")):
         bits[block] = np.frombuffer(packed.as_buffer(), np.uint8)
-    return Sketch(bits.tobytes(), np.sort(merged.column("common").combine_chunks().flatten().to_numpy()).astype(np.uint32))
+    return Sketch(zstandard.compress(bits.data, 1), np.sort(merged.column("common").combine_chunks().flatten().to_numpy()).astype(np.uint32))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WINDOW,
@@ -131,7 +142,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def repeated(batches: Iterable[pa.RecordBatch], often: bool) -> Iterator[pa.RecordBatch]:
         """The windows that the sketch takes for repeated: the common ones, or all others."""
-        bits = np.frombuffer(sketch.value.bits, np.uint8)
+        bits = np.frombuffer(b"" if often else zstandard.decompress(sketch.value.bits), np.uint8)
         for part in slices(batches, limit=SLICE_BYTES):
             doc, at, hashes, check = windows(part.column("text"), size)
             rows = cells(hashes, cell_bits)
