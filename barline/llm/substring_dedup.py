@@ -26,7 +26,7 @@ WINDOW = 13
 ROW_MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # one row of the sketch each; odd numbers
 CELL_BITS = 28  # cells in a row of the sketch, as a power of two; both rows take 64 MB once merged
 BLOCK_BITS = 16
-FLUSH = 1 << 20
+FLUSH = 1 << 21
 SLICE_BYTES = 1 << 20
 COMMON = 1 << 16  # a window is common if it stands once for every so many bytes of text, or more often
 
