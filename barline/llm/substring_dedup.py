@@ -26,8 +26,8 @@ WINDOW = 13
 ROW_MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)  # one row of the sketch each; odd numbers
 CELL_BITS = 28  # cells in a row of the sketch, as a power of two; both rows take 64 MB once merged
 BLOCK_BITS = 16
-FLUSH = 1 << 21
-SLICE_BYTES = 1 << 20
+FLUSH = 1 << 20
+SLICE_BYTES = 1 << 18
 COMMON = 1 << 16  # a window is common if it stands once for every so many bytes of text, or more often
 
 
@@ -87,6 +87,7 @@ def sketch_windows(texts: DataFrame, size: int, cell_bits: int, common: int) ->
                 held, total = [], 0
         if total:
             yield flush(held, compressor)
+        pa.default_memory_pool().release_unused()  # workers are reused, and would keep the buffers of this scan
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, held, block = np.zeros(1 << block_bits, np.int64), [], None
@@ -154,6 +155,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes[found].view(np.int64)), pa.array(check[found]), part.column("id").take(of),
                  part.column("text_key").take(of), pa.array(at[found].astype(np.int32))], ["hash", "check", "id", "text_key", "at"])
+        pa.default_memory_pool().release_unused()
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Common windows of which a smaller id has one too."""
