@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from barline.llm.text import WHITE, Words, mixed, prefix_hashes
+from barline.llm.text import WHITE, Words, mixed, prefix_hashes, sums
 
 PREDICTORS = 6
 LONGEST = 3  # of the predictors, the last ones, whose contexts choose the weights
@@ -48,25 +48,49 @@ def spelled(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(data[kept], bounds[1:], 0x0A), bounds + np.arange(len(bounds))
 
 
-def _ends(data: np.ndarray) -> np.ndarray:
-    return np.flatnonzero((data == 0x20) | (data == 0x0A))
+class Cases(NamedTuple):
+    """Words together with what their chances depend on: the word before and the last four bytes. Equal cases stand once.
 
+    ``data`` has the bytes of each case's word and its end, ``hashed`` their contexts, ``size`` the bytes of each case, ``count``
+    how often it occurs, and ``which`` the case of each word and end in the order of the texts.
+    """
 
-def contexts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A 32-bit hash per predictor and byte, of what stands before the byte in its text."""
-    place = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
-    found = np.empty((PREDICTORS, len(data)), np.uint32)
-    code = np.zeros(len(data), np.uint64)
-    for back in range(1, 5):
-        code[back:] |= np.where(place[back:] >= back, data[:-back], 0).astype(np.uint64) << np.uint64(8 * back - 8)
-        found[back - 1] = mixed(code + np.uint64(back << 40)) >> np.uint64(32)
-    ends = _ends(data)
+    data: np.ndarray
+    hashed: np.ndarray
+    size: np.ndarray
+    count: np.ndarray
+    which: np.ndarray
+
+
+def cases(data: np.ndarray, bounds: np.ndarray, merged: bool = True) -> Cases:
+    """The cases of spelled texts; without ``merged`` every word stays a case of its own, in order."""
+    ends = np.flatnonzero((data == 0x20) | (data == 0x0A))
     start = np.append(0, ends + 1)[:-1]
-    begun = prefix_hashes(data, start, ends + 1 - start)
-    before = np.where(place[start] > 0, begun[np.append(0, ends)[:-1]], np.uint64(1))
+    size, text = ends + 1 - start, bounds[np.searchsorted(bounds, start, "right") - 1]
+    begun = prefix_hashes(data, start, size)
+    before = np.where(start > text, begun[np.append(0, ends)[:-1]], np.uint64(1))
+    if merged:
+        whole = mixed(begun[ends] + data[ends]) + mixed(before + np.uint64(7)) * np.uint64(3)
+        _, first, which, count = np.unique(mixed(whole + mixed(_last_bytes(data, start, start - text, 4))), return_index=True, return_inverse=True, return_counts=True)
+        start, size, text, before = start[first], size[first], text[first], before[first]
+    else:
+        which, count = np.arange(len(start)), np.ones(len(start), np.int64)
+    at = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+    place, found = at - np.repeat(text, size), np.empty((PREDICTORS, len(at)), np.uint32)
+    for back in range(1, 5):
+        found[back - 1] = mixed(_last_bytes(data, at, place, back) + np.uint64(back << 40)) >> np.uint64(32)
+    begun = begun[at]
     found[4] = mixed(begun + np.uint64(5)) >> np.uint64(32)
-    found[5] = mixed(begun + np.repeat(mixed(before + np.uint64(6)), ends + 1 - start)) >> np.uint64(32)
-    return found
+    found[5] = mixed(begun + np.repeat(mixed(before + np.uint64(6)), size)) >> np.uint64(32)
+    return Cases(data[at], found, size, count, which)
+
+
+def _last_bytes(data: np.ndarray, at: np.ndarray, place: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` bytes before each position as one number; ``place`` is the position within its text."""
+    code = np.zeros(len(at), np.uint64)
+    for back in range(1, n + 1):
+        code |= np.where(place >= back, data[at - back], 0).astype(np.uint64) << np.uint64(8 * back - 8)
+    return code
 
 
 def bits(data: np.ndarray, hashed: np.ndarray, first: np.ndarray = FIRST) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray]]:
@@ -81,20 +105,19 @@ def bits(data: np.ndarray, hashed: np.ndarray, first: np.ndarray = FIRST) -> Ite
         node, near = node * 2 + bit, near * 2 + bit
 
 
-def _parts(data: np.ndarray, bounds: np.ndarray, step: int = STEP) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    hashed = contexts(data, bounds)
-    for at in range(0, len(data), step):
-        yield at, data[at: at + step], hashed[:, at: at + step]
+def _parts(found: Cases, step: int = STEP) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for at in range(0, len(found.data), step):
+        yield at, found.data[at: at + step], found.hashed[:, at: at + step]
 
 
 def count_bits(total: np.ndarray, words: Words) -> None:
     """Add the zeros and ones of the texts to ``total``, a pair of counts for every slot."""
-    data, bounds = spelled(words)
-    for first, hashed in zip(FIRST, contexts(data, bounds)):
-        pair, n = np.unique(hashed.astype(np.uint64) << np.uint64(8) | data, return_counts=True)
-        n = n.astype(np.int32)
-        for bit, slots, _, _ in bits(pair.astype(np.uint8), (pair >> np.uint64(8)).astype(np.uint32), first):
-            np.add.at(total, slots * 2 + bit, n)
+    found = cases(*spelled(words))
+    n = np.repeat(found.count, found.size).astype(total.dtype)
+    for at, data, hashed in _parts(found):
+        for first, one in zip(FIRST, hashed):
+            for bit, slots, _, _ in bits(data, one, first):
+                np.add.at(total, slots * 2 + bit, n[at: at + len(data)])
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
@@ -116,7 +139,7 @@ def _step(mix: np.ndarray, node: np.ndarray) -> np.ndarray:
 def learn_weights(mixer: Mixer, words: Words) -> np.ndarray:
     """Weights after one online pass over the texts, a small group of bytes at a time."""
     weights = mixer.weights.copy()
-    for _, data, hashed in _parts(*spelled(words), step=2048):
+    for _, data, hashed in _parts(cases(*spelled(words), merged=False), step=2048):
         for bit, slots, shift, _ in bits(data, hashed):
             inputs, gate, mix = _mixed(mixer._replace(weights=weights), slots, shift)
             error = bit - 1 / (1 + np.exp(-mix))
@@ -128,11 +151,12 @@ def learn_weights(mixer: Mixer, words: Words) -> np.ndarray:
 
 def count_outcomes(mixer: Mixer, words: Words) -> np.ndarray:
     """How often each bit came out, by the byte's bits so far and the step of its mixed log-odds."""
-    total = np.zeros(256 * LEVELS * 2, np.int64)
-    for _, data, hashed in _parts(*spelled(words)):
+    total, found = np.zeros(256 * LEVELS * 2), cases(*spelled(words))
+    n = np.repeat(found.count, found.size)
+    for at, data, hashed in _parts(found):
         for bit, slots, shift, node in bits(data, hashed):
-            total += np.bincount(_step(_mixed(mixer, slots, shift)[2], node) * 2 + bit, minlength=len(total))
-    return total
+            total += np.bincount(_step(_mixed(mixer, slots, shift)[2], node) * 2 + bit, n[at: at + len(data)], len(total))
+    return total.astype(np.int64)
 
 
 def refine(outcomes: np.ndarray) -> np.ndarray:
@@ -141,21 +165,20 @@ def refine(outcomes: np.ndarray) -> np.ndarray:
     return np.log((pair[:, 1] + 20 * own) / (pair[:, 0] + 20 * (1 - own))).astype(np.float32)
 
 
-def byte_chances(mixer: Mixer, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The natural logarithm of each byte's probability after what stands before it in its text."""
-    found = np.zeros(len(data))
-    for at, part, hashed in _parts(data, bounds):
+def byte_chances(mixer: Mixer, found: Cases) -> np.ndarray:
+    """The natural logarithm of each byte's probability after what stands before it, case after case."""
+    total = np.zeros(len(found.data))
+    for at, part, hashed in _parts(found):
         chance = np.ones(len(part))
         for bit, slots, shift, node in bits(part, hashed):
             mix = _mixed(mixer, slots, shift)[2]
             final = (mix + mixer.refined.take(_step(mix, node))) / 2
             chance /= 1 + np.exp(np.where(bit == 1, -final, final))
-        found[at: at + len(part)] = np.log(chance)
-    return found
+        total[at: at + len(part)] = np.log(chance)
+    return total
 
 
 def log_chance(mixer: Mixer, words: Words) -> np.ndarray:
     """The natural logarithm of the probability of each word, and of each text's end, after what stands before it."""
-    data, bounds = spelled(words)
-    total = np.append(0, np.cumsum(byte_chances(mixer, data, bounds)))
-    return np.diff(total[np.append(0, _ends(data) + 1)])
+    found = cases(*spelled(words))
+    return sums(byte_chances(mixer, found), np.append(0, np.cumsum(found.size)))[found.which]

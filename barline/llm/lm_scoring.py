@@ -32,13 +32,13 @@ CHUNK = pa.schema([("chunk", pa.int64()), ("word", pa.binary()), ("place", pa.in
                    ("id", pa.int64()), ("held_out", pa.bool_()), ("size", pa.int64()), ("words", pa.binary()), ("spelt", pa.binary())])
 
 
-def _pack(places: np.ndarray) -> bytes:
-    """All lowest bytes first, then the next ones, so that high zero bytes lie together and compress away."""
-    return places.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def _pack(places: np.ndarray, kind: str = "<i4") -> bytes:
+    """The first bytes of all numbers, then the second ones, and so on, so that zero bytes lie together and compress away."""
+    return places.astype(kind).view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+def _unpack(data: bytes, kind: str = "<i4") -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(kind).ravel()
 
 
 def _chunk_rows(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
@@ -96,26 +96,39 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
     return (find_words(batch.column("text")) for batch in slices(batches))
 
 
-def _add_blocks(key: tuple, table: pa.Table) -> pa.Table:
-    total = sum(_unpack(c.as_py()).astype(np.int64) for c in table["counts"])
-    return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "counts": [_pack(np.minimum(total, 2**31 - 1))]})
+def add_blocks(key: tuple, table: pa.Table) -> pa.Table:
+    """The sum of equal blocks as 32-bit floats, which hold counts of any size to seven digits."""
+    total = np.zeros(BLOCK, np.int64)
+    for c in table["counts"]:
+        found = _unpack(c.as_py())
+        total[: len(found)] += found
+    return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "counts": [_pack(total[: len(found)], "<f4")]})
 
 
 def _summed(docs: DataFrame, count, size: int) -> np.ndarray:
     """Add up over all partitions what ``count(total, words)`` adds to an array of ``size`` counts."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int32)
+        total, n = np.zeros(size, np.int32), 0
+
+        def blocks() -> Iterator[pa.RecordBatch]:
+            for at in range(0, size, BLOCK):
+                if total[at: at + BLOCK].any():
+                    yield pa.RecordBatch.from_arrays([pa.array([at // BLOCK], pa.int32()), pa.array([_pack(total[at: at + BLOCK])])], ["block", "counts"])
+
         for words in _texts(batches):
+            # A text adds at most eight to one count for each of its bytes, and one for its end.
+            if n and n + 8 * len(words.data) >= 2**31:
+                yield from blocks()
+                total[:], n = 0, 0
             count(total, words)
-        for at in range(0, size, BLOCK):
-            if total[at: at + BLOCK].any():
-                yield pa.RecordBatch.from_arrays([pa.array([at // BLOCK], pa.int32()), pa.array([_pack(total[at: at + BLOCK])])], ["block", "counts"])
+            n += 8 * len(words.data)
+        yield from blocks()
 
-    total = np.zeros(size, np.int32)
+    total = np.zeros(size, np.float32)
     found = docs.select("text").mapInArrow(run, "block int, counts binary").groupBy("block").applyInArrow(
-        _add_blocks, "block int, counts binary").toArrow()
+        add_blocks, "block int, counts binary").toArrow()
     for block, counts in zip(found["block"].to_pylist(), found["counts"]):
-        total[block * BLOCK: (block + 1) * BLOCK] = _unpack(counts.as_py())
+        total[block * BLOCK: (block + 1) * BLOCK] = _unpack(counts.as_py(), "<f4")
     return total
 
 
