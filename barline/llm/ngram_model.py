@@ -1,6 +1,8 @@
-"""A modified Kneser-Ney model over short n-grams of folded characters, kept in sorted arrays.
+"""A modified Kneser-Ney model over short n-grams of characters, kept in sorted arrays.
 
-Bytes fold to 32 symbols, so a model of order four has at most 32^4 entries, whatever the corpus.
+Characters fold to 64 symbols: the Latin letters, white space, digits and punctuation have 32, and all others share 32 by the
+last bits of their code points. That keeps the letters of an alphabet apart, and upper case mostly with lower case. A
+model of order four has at most 64^4 entries, whatever the corpus.
 """
 
 from __future__ import annotations
@@ -9,9 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-BITS = 5
+BITS = 6
 ORDER = 4
-SPACE, DIGIT, STOP, OTHER_ASCII, HIGH_LEAD, HIGH_REST = 0, 27, 28, 29, 30, 31
+SPACE, DIGIT, STOP, OTHER_ASCII, BEYOND_ASCII = 0, 27, 28, 29, 32
 
 
 def _symbols() -> np.ndarray:
@@ -21,24 +23,28 @@ def _symbols() -> np.ndarray:
     table[[ord(c) for c in ".,;:!?'\"-()"]] = STOP
     for first in "aA":
         table[ord(first): ord(first) + 26] = np.arange(1, 27)
-    table[0x80:0xC0], table[0xC0:] = HIGH_REST, HIGH_LEAD
+    table[0x80:] = BEYOND_ASCII + (np.arange(0x80, 0x100) & 31)
     return table
 
 
 SYMBOL = _symbols()
 
 
-def grams(data: np.ndarray, doc_bounds: np.ndarray) -> np.ndarray:
-    """The n-gram that ends at each byte, its newest symbol lowest. Before a document stand spaces."""
-    symbol = SYMBOL[data]
+def grams(data: np.ndarray, doc_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram that ends at each character, its newest symbol lowest, and each document's range of characters.
+
+    Before a document stand spaces. A character's last byte gives its symbol.
+    """
+    last = np.append(data[1:], 0) & 0xC0 != 0x80
+    symbol, bounds = SYMBOL[data[last]], np.append(0, np.cumsum(last))[doc_bounds]
     code = symbol.copy()
     for back in range(1, ORDER):
         code[back:] |= symbol[:-back] << BITS * back if len(symbol) > back else 0
     for ahead in range(ORDER - 1):
-        at = doc_bounds[:-1] + ahead
-        at = at[at < doc_bounds[1:]]
+        at = bounds[:-1] + ahead
+        at = at[at < bounds[1:]]
         code[at] &= (1 << BITS * (ahead + 1)) - 1
-    return code
+    return code, bounds
 
 
 class Level(NamedTuple):
