@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barline.llm.text import Words, find_words, mixed, slices, sums
+from barline.llm.text import Words, find_words, mixed, saved, slices, sums
 
 SLOTS = 1 << 18
 MAX_DOCUMENTS = 20_000  # training rows, on average; more labelled rows are sampled by a hash of their id
@@ -53,16 +53,27 @@ def train(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     return w
 
 
-def learn_weights(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> np.ndarray:
-    """Fit shards of a bounded sample of ``labelled`` rows side by side and average their weights.
+def calibrate(z: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept that turn ``z`` into log-odds of ``y``, by Newton's method with a weak pull to 1 and 0."""
+    x, prior, pull = np.stack([z, np.ones(len(z))], 1), np.array([1.0, 0.0]), np.array([1.0, 0.01])
+    fitted = prior.copy()
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-np.clip(x @ fitted, -35, 35)))
+        slope = x.T @ (p - y) + pull * (fitted - prior)
+        fitted -= np.clip(np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(pull), slope), -2, 2)
+    return float(fitted[0]), float(fitted[1])
 
-    Rows with a null label are ignored; null text counts as empty. Without rows all weights are 0.
+
+def learn_weights(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+                  max_documents: int = MAX_DOCUMENTS) -> np.ndarray:
+    """Fit shards of a sample of ``labelled`` rows side by side, average their weights, and set slope and intercept anew.
+
+    ``max_documents`` bounds the sample, on average. Rows with a null label are ignored; null text counts as empty. Without rows all weights are 0.
     """
     rows = labelled.filter(F.col(label_col).isNotNull()).select(
-        F.xxhash64(id_col).alias("h"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    count = rows.count()
-    sample = rows.filter(f"pmod(h, 1000003) * {count}L < {MAX_DOCUMENTS} * 1000003L").withColumn(
-        "shard", F.expr(f"pmod(shiftright(h, 20), {SHARDS if count > 4000 else 1})"))
+        F.xxhash64(id_col, text_col).alias("h"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
+    sample = saved(rows.filter(f"pmod(h, 1000003) * {rows.count()}L < {max_documents} * 1000003L"), "labelled-sample").withColumn(
+        "shard", F.expr(f"pmod(shiftright(h, 20), {SHARDS})"))
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by([("h", "ascending"), ("label", "ascending")]).combine_chunks()
@@ -71,12 +82,17 @@ def learn_weights(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
         return pa.table({"slot": pa.array(used.astype(np.int32)), "w": w[used]})
 
     found = sample.groupBy("shard").applyInArrow(fit, "slot int, w double").toArrow()
-    total = np.bincount(found["slot"].to_numpy(), found["w"].to_numpy(), SLOTS + 1)
-    return total / (SHARDS if count > 4000 else 1)
+    weights = np.bincount(found["slot"].to_numpy(), found["w"].to_numpy(), SLOTS + 1) / SHARDS
+    judged = _log_odds(sample.select(F.col("label").alias("id"), "text"), weights, "int").toArrow()
+    if judged.num_rows:
+        slope, intercept = calibrate(judged["z"].to_numpy() - weights[SLOTS], judged["id"].to_numpy())
+        weights *= slope
+        weights[SLOTS] = intercept
+    return weights
 
 
-def score(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The chance that each document's label is 1: (id, score), a row per input row; null text counts as empty."""
+def _log_odds(docs: DataFrame, weights: np.ndarray, kind: str) -> DataFrame:
+    """The weighted sum ``z`` of each text's features, for (id, text)."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,8 +100,13 @@ def score(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col
         for batch in slices(batches):
             slot, at = features(find_words(batch.column("text"), fold=None))
             z = sums(w[slot], at) * SCALE / np.maximum(np.diff(at), 1) + w[SLOTS]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(1 / (1 + np.exp(-np.clip(z, -35, 35))))], ["id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(z)], ["id", "z"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run, f"id {kind}, score double").withColumnRenamed("id", id_col)
+    return docs.mapInArrow(run, f"id {kind}, z double")
+
+
+def score(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The chance that each document's label is 1: (id, score), a row per input row; null text counts as empty."""
+    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return _log_odds(named, weights, docs.schema[id_col].dataType.simpleString()).select(
+        F.col("id").alias(id_col), (1 / (1 + F.exp(-F.col("z")))).alias("score"))

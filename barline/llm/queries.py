@@ -61,7 +61,7 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is of good quality, learnt from labels outside the held-out third."""
-    docs, held = _table(spark, data_dir, "documents"), remainder("doc_id", 3) == 1
+    docs, held = _table(spark, data_dir, "documents").select("doc_id", "text"), remainder("doc_id", 3) == 1
     labelled = docs.filter(~held).join(_table(spark, data_dir, "labels").select("doc_id", "quality"), "doc_id")
     scored = quality_classifier.score(docs, quality_classifier.learn_weights(labelled))
     return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
