@@ -11,6 +11,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -42,7 +43,6 @@ TEMPLATES = {
     "CC-BY-NC-4.0-notice": "Licensed under CC BY-NC 4.0.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "All-rights-reserved": "All rights reserved.",
 }
 
 # Phrases that must stand in a match word for word, since they tell a license from its relatives.
@@ -64,9 +64,17 @@ for _terms, _name in (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike")
         TEMPLATES[_id] = f"This work is licensed under a Creative Commons {_name} {_version} International License."
         REQUIRED[f"{_id}-notice"], REQUIRED[_id] = (f"CC {_terms} {_version}",), (f"{_name} {_version}",)
 
+for _id in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-4.0",
+            "CC-BY-SA-4.0"):
+    TEMPLATES[f"{_id}-identifier"], REQUIRED[f"{_id}-identifier"] = f"SPDX-License-Identifier: {_id}", (f"Identifier: {_id}",)
+for _id, _names in {"Apache-2.0": ("the Apache 2.0 license", "the Apache License 2.0"), "GPL-2.0": ("GPLv2", "the GPL v2"), "GPL-3.0": ("GPLv3", "the GPL v3"),
+                    "LGPL-2.1": ("LGPLv2.1",), "LGPL-3.0": ("LGPLv3",), "AGPL-3.0": ("AGPLv3",)}.items():
+    for _number, (_verb, _name) in enumerate(product(("Released", "Licensed"), _names), 2):
+        TEMPLATES[f"{_id}-notice-{_number}"], REQUIRED[f"{_id}-notice-{_number}"] = f"{_verb} under {_name}", (_name,)
+
 # Whole texts, with the phrases that tell each from its relatives.
 for _id, _phrases in {
-        "MIT": (), "ISC": ("and/or distribute this software",), "BSD-2-Clause": (), "BSD-3-Clause": ("Neither the name of",), "Apache-2.0": ("Version 2.0",),
+        "MIT": (), "ISC": ("and/or distribute this software",), "BSD-2-Clause": (), "BSD-3-Clause": ("endorse or promote products derived from",), "Apache-2.0": ("Version 2.0",),
         "GPL-1.0": ("Version 1",), "GPL-2.0": ("Version 2",), "GPL-3.0": ("The GNU General Public License is a free, copyleft license",),
         "LGPL-2.0": ("GNU Library General Public License",), "LGPL-2.1": ("GNU Lesser General Public License", "Version 2.1"),
         "LGPL-3.0": ("GNU Lesser General Public License", "Version 3"), "MPL-1.1": ("Version 1.1",), "MPL-2.0": ("Version 2.0",), "CC0-1.0": ("CC0 1.0",)}.items():

@@ -72,11 +72,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
     """The k vectors with the highest inner product for each query: (query_id, rank, vec_id, score).
 
     Exact while products stay below 2^53 for whole-number vectors. Equal scores rank the smaller id first;
-    a query never finds its own id. Vectors that are null, empty or hold a null or non-finite value take no
+    a query never finds its own id. A query delivered several times counts once, with its least vector if they differ; every row
+    of ``vectors`` stays a candidate. Vectors that are null, empty or hold a null or non-finite value take no
     part, and only vectors of a query's length are compared. Queries form groups of about two thousand;
     each group meets every pack of vectors once.
     """
     named = [F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vec")]
+    queries = queries.select(*named).filter("id is not null").groupBy("id").agg(F.min("vec").alias("vec"))
     groups = max(1, -(-queries.count() // QUERIES_PER_GROUP))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +102,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
                     [pa.array(np.broadcast_to(q_ids[:, None], best.shape)[found]), pa.array(ids[found]), pa.array(best[found])],
                     ["query_id", "vec_id", "score"])
 
-    asked = saved(queries.select(*named, F.pmod(F.xxhash64(id_col), F.lit(groups)).cast("int").alias("part"))
+    asked = saved(queries.select("id", "vec", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int").alias("part"))
                   .groupBy("part").applyInArrow(pack_group, PACKED + ", part int"), "query-groups")
     asked = asked.select("part", "dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
     packs = vectors.select(*named).mapInArrow(pack, PACKED).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
