@@ -168,12 +168,30 @@ def test_quality_measures_match_plain_counts(docs, none, texts):
     assert quality_rules.quality_rules(none).count() == 0
 
 
+def test_random_letters_are_rejected_in_any_alphabet_and_at_any_size(spark):
+    rnd = random.Random(8)
+    syllables = {"ru": ["ка", "ло", "ми", "тер", "ан", "соу", "бри", "ен"], "el": ["κα", "λο", "μι", "τερ", "αν", "σου", "βρι", "εν"]}
+    rows = []
+    for lang, parts in syllables.items():  # sentences and noise made up for the test
+        words = ["".join(rnd.choices(parts, k=rnd.randint(1, 3))) for _ in range(300)]
+        rows += [(len(rows) + i, " ".join(rnd.choices(words, k=200)), lang) for i in range(150)]
+        letters = "".join(parts)
+        rows += [(-len(rows) - i, " ".join("".join(rnd.choices(letters, k=rnd.randint(2, 8))) for _ in range(200)), lang) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    more = docs.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(9)))).withColumn("text", F.expr("concat(text, ' ', substr(text, 1 + copy, 4))"))
+    for table in (docs, more):
+        found = quality_rules.quality_rules(table).collect()
+        assert not any(r.kept for r in found if r.doc_id < 0)
+        assert sum(r.kept for r in found if r.doc_id >= 0) > 0.98 * sum(r.doc_id >= 0 for r in found)
+
+
 def test_kneser_ney_chances_sum_to_one():
     rnd = np.random.default_rng(1)
-    gram = np.unique(rnd.integers(0, 1 << 20, 500) & 0b00111_00111_00111_00111)
+    bits, top = ngram_model.BITS, 1 << ngram_model.BITS * ngram_model.ORDER
+    gram = np.unique(rnd.integers(0, top, 500) & sum(7 << bits * i for i in range(ngram_model.ORDER)))
     levels = ngram_model.fit(gram, rnd.integers(1, 9, len(gram)))
-    for context in (*(gram[:5] >> 5), 31 << 10):
-        following = (context << 5) + np.arange(32) & (1 << 20) - 1
+    for context in (*(gram[:5] >> bits), 31 << 2 * bits):
+        following = (context << bits) + np.arange(1 << bits) & top - 1
         assert ngram_model.probabilities(levels, following).sum() == pytest.approx(1)
 
 
@@ -185,10 +203,28 @@ def test_mixed_chances_sum_to_one_over_first_bytes():
     mixer = mixer._replace(weights=context_mixing.learn_weights(mixer, words))
     mixer = mixer._replace(refined=context_mixing.refine(context_mixing.count_outcomes(mixer, words)))
     data = np.array([[b, 0x20, 0x0A] for b in range(256)], np.uint8).ravel()
-    chances = context_mixing.byte_chances(mixer, data, np.arange(0, len(data) + 1, 3))
+    chances = context_mixing.byte_chances(mixer, context_mixing.cases(data, np.arange(0, len(data) + 1, 3), merged=False))
     assert np.exp(chances[::3]).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_equal_words_after_equal_text_are_mixed_once_with_the_same_result():
+    words = find_words(pa.array([*ODD, *made_up(20), *made_up(20)]))
+    spelt = context_mixing.spelled(words)
+    once, each = context_mixing.cases(*spelt), context_mixing.cases(*spelt, merged=False)
+    assert len(once.data) < 0.6 * len(each.data) == 0.6 * len(spelt[0]) and once.count.sum() == len(once.which) == len(each.size)
+    mixer = context_mixing.untrained()._replace(odds=np.random.default_rng(0).normal(size=context_mixing.PREDICTORS * context_mixing.SLOTS).astype("f4"))
+    apart = np.add.reduceat(context_mixing.byte_chances(mixer, each), np.cumsum(each.size) - each.size)
+    np.testing.assert_allclose(context_mixing.log_chance(mixer, words), apart, atol=1e-6)
+
+
+def test_counts_beyond_32_bits_give_finite_log_odds():
+    most = np.full(4, 2**31 - 1)
+    table = pa.table({"block": [0] * 3, "counts": [lm_scoring._pack(most)] * 3})
+    total = lm_scoring._unpack(lm_scoring.add_blocks((pa.scalar(0),), table)["counts"][0].as_py(), "<f4")
+    assert total.tolist() == pytest.approx([3 * (2**31 - 1)] * 4)
+    np.testing.assert_allclose(context_mixing.log_odds(total + total), 0)
+
+
 def test_language_model_heeds_the_order_of_words(spark):
     rnd, sentence = random.Random(3), "the old mill by the river grinds corn for every village".split()
     texts = [" ".join(sentence[rnd.randrange(5):] + sentence) for _ in range(200)]
@@ -239,6 +275,27 @@ def test_license_relatives_and_whole_texts_are_told_apart(spark):
     assert {t[:80]: found[i] for i, t in enumerate(texts)} == {t[:80]: n for t, n in expected.items()}
 
 
+def test_licenses_named_in_short_and_reworded_clauses(spark):
+    bsd = license_scan.TEMPLATES["BSD-3-Clause-text"]
+    start = bsd.index("Neither the name of")
+    author = bsd[:start] + "The name of the author may not" + bsd[bsd.index(" be used to endorse", start):]
+    expected = {author: "BSD-3-Clause", bsd.replace("Neither the name of", "Neither the names of"): "BSD-3-Clause", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+                "SPDX-License-Identifier: LGPL-3.0-only": "LGPL-3.0", "Licensed under GPLv2.": "GPL-2.0", "Released under the Apache 2.0 license.": "Apache-2.0",
+                "All rights reserved.": None}
+    texts = list(expected)
+    found = {r.doc_id: r.license for r in license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        assert found.get(i, "").startswith(expected[text] or "") and (i in found) == (expected[text] is not None), text[-80:]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    english, german = "the mill by the river grinds corn for every village ", "die muehle am fluss mahlt das korn fuer jedes dorf "
+    texts = ["½ 12", "²", "Ⅷ ٣", english * 9]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = [r for r in language_id.identify(table, {"en": english.encode(), "de": german.encode()}).orderBy("doc_id").collect()]
+    assert [r.lang_pred for r in found] == ["und"] * 3 + ["en"] and [r.accepted for r in found] == [False] * 3 + [True]
+
+
 def test_held_out_accuracy(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     held = remainder("doc_id", 4) == 2

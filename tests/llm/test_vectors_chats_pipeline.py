@@ -30,6 +30,12 @@ def test_top_k_matches_all_products(spark):
     assert top_k.top_k(table.filter("false"), table.filter("false")).count() == 0
 
 
+def test_a_query_delivered_twice_is_answered_once(spark):
+    table = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(60)], "vec_id long, embedding array<double>")
+    query = table.filter("vec_id = 50")
+    assert sorted(top_k.top_k(table, query.union(query)).collect()) == sorted(top_k.top_k(table, query).collect())
+
+
 def least_cost(roles: list[str | None]) -> int:
     """The least cost over every choice of kept, changed, merged and inserted messages."""
     costs = {chat_format.START: 0}
@@ -98,6 +104,18 @@ def test_stages_keep_rows_apart_whose_ids_are_null_or_repeated(spark, sf_small):
     assert corpus_pipeline.drop_near_copies(spark, copies, sf_small).count() == 1
 
 
+def test_stages_keep_extra_columns_whatever_their_names(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    names = ["row_key", "lang_pred", "id", "row", "doc", "copy", "kept", "n", "score"]
+    more = docs.withColumns({n: F.concat(F.lit(n), "doc_id") for n in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, more, sf_small)
+        assert kept.columns == more.columns, name
+        assert Counter(r.doc_id for r in kept.collect()) == Counter(r.doc_id for r in stage(spark, docs, sf_small).collect()), name
+        assert kept.filter(" or ".join(f"{n} <> concat('{n}', doc_id)" for n in names)).count() == 0, name
+    assert corpus_pipeline.pack_sequences(spark, more, sf_small).count() > 0
+
+
 @pytest.mark.parametrize("stage", [s for _, s in corpus_pipeline.STAGES])
 def test_stages_take_an_empty_table(spark, sf_small, stage):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").filter("false")
