@@ -1,7 +1,8 @@
 """Prepare a corpus for training: quality rules, language identification, near-duplicate removal, packing.
 
 ``run(spark, data_dir)`` applies the stages to the ``documents`` table. Each stage works on all that the one before
-kept, written as Parquet and read again, so a stopped run loses one stage at most.
+kept, written as Parquet and read again, so a stopped run loses one stage at most. All columns of the documents, whatever their
+names, go through all stages but the last.
 """
 
 from __future__ import annotations
@@ -16,31 +17,26 @@ from barline.llm.text import saved
 from barline.sources.tables import table_path
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The documents with a unique ``row_key``, written so that it stays the same; ids may be null or repeated."""
-    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
-
-
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    keyed = _keyed(docs)
-    good = quality_rules.quality_rules(keyed, "row_key").filter("kept")
-    return keyed.join(good.select("row_key"), "row_key", "left_semi").select(*docs.columns)
+    return quality_rules.good_documents(docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told; the others take the language found as ``lang``."""
-    keyed = _keyed(docs)
-    found = language_id.identify(keyed, language_id.learn_dictionaries(keyed, "row_key"), "row_key").filter("accepted")
-    return keyed.join(found.select("row_key", "lang_pred"), "row_key").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"), "text")
+    found = language_id.identify(whole, language_id.learn_dictionaries(docs), "doc").filter("accepted")
+    return found.select(*(F.col("lang_pred").alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: that with the smallest id, null ids last."""
-    keyed = _keyed(docs)
-    groups = simhash.near_duplicates(keyed, "row_key").join(keyed.select("row_key", "doc_id"), "row_key")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_key")).alias("first"))
-    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
+    # Ids may be null or repeated, so each row gets a key, written so that it stays the same.
+    keyed = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "keyed-documents")
+    named = keyed.select("row", F.col("doc.doc_id").alias("doc_id"), F.col("doc.text").alias("text"))
+    groups = simhash.near_duplicates(named, "row").join(named.select("row", "doc_id"), "row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row")).alias("first"))
+    return keyed.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
