@@ -8,11 +8,12 @@ from pyspark.sql import types as T
 
 def read_table_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Files matching ``file_glob`` in ``folder`` as an unbounded stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """What matches ``file_glob`` in ``folder`` as an unbounded stream with a declared schema: single files, or folders of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Braces make any name a pattern; Spark takes a plain path for a folder, and fails if it is a file.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}")
 
 
 def run_until_caught_up(query_writer, checkpoint: str, available_now: bool = True):

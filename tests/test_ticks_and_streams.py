@@ -103,6 +103,17 @@ def test_alert_stream_out_of_order_matches_batch(spark, sf_small, tmp_path):
     assert got == want
 
 
+def land_in_parts(src, folder, name):
+    """Store a table as a folder of part files, as Spark writes it."""
+    split_table(os.path.join(src, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"), "part", 3)
+
+
+def test_alert_stream_reads_a_table_in_parts(spark, sf_small, tmp_path):
+    land_in_parts(sf_small, str(tmp_path), "bar_store")
+    streamed = sorted(tuple(r) for r in cross_alerts.stream_cross_alerts(spark, str(tmp_path)).collect())
+    assert streamed and streamed == sorted(tuple(r) for r in backtest.ma_cross_dates(spark, sf_small).collect())
+
+
 def test_a_repeated_micro_batch_changes_no_bar(spark, tmp_path):
     from barline.streaming.tick_bars import add_ticks, current_bars
     ticks, state = make_ticks(spark), str(tmp_path / "state")
