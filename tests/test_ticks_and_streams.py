@@ -167,3 +167,10 @@ def test_five_minute_bars_match_brute_force(spark):
         return dt.datetime(1970, 1, 1) + dt.timedelta(minutes=5 * ((ns + 8 * 3600 * NS) // (300 * NS)))
     got = {(r["symbol"], r["bar_start"]): tuple(r)[2:] for r in interval_bars_from_ticks(ticks, 300).collect()}
     assert got == brute_force_bars(rows, five_minutes)
+
+
+def test_tick_stream_reads_a_table_in_parts(spark, sf_small, tmp_path):
+    land_in_parts(sf_small, str(tmp_path), "ticks")
+    streamed = sorted(tuple(r) for r in tick_bars.stream_ticks_to_daily_bars(spark, str(tmp_path)).collect())
+    batch = daily_bars_from_ticks(spark.read.schema(TICKS_SCHEMA).parquet(os.path.join(sf_small, "ticks.parquet")))
+    assert streamed and streamed == sorted(tuple(r) for r in batch.collect())
