@@ -50,11 +50,14 @@ def current_bars(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def run_tick_bars(spark: SparkSession, source_folder: str, state_dir: str, file_glob: str = "ticks*.parquet",
-                  max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start (or resume) the tick-to-bar stream; progress and output live under ``state_dir``."""
+                  max_files_per_trigger: int | None = None, available_now: bool = True, feed: str = ""):
+    """Start (or resume) the tick-to-bar stream; progress and output live under ``state_dir``.
+
+    Feeds of different names share the bars, and each keeps its own progress.
+    """
     stream = read_table_stream(spark, source_folder, file_glob, TICKS_SCHEMA, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda ticks, number: add_ticks(spark, ticks, state_dir, str(number)))
-    return run_until_caught_up(writer, f"{state_dir}/checkpoint", available_now)
+    writer = stream.writeStream.foreachBatch(lambda ticks, number: add_ticks(spark, ticks, state_dir, f"{feed}{number}"))
+    return run_until_caught_up(writer, f"{state_dir}/{feed}checkpoint", available_now)
 
 
 def stream_ticks_to_daily_bars(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -67,7 +70,9 @@ def stream_ticks_to_daily_bars(spark: SparkSession, data_dir: str, state_dir: st
 def stream_late_ticks(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the feed and ``late_ticks`` into one bar table, and report the bars that the late ticks add or revise."""
     state = state_dir or new_work_dir(spark, "late-ticks")
-    run_tick_bars(spark, data_dir, state, file_glob="*ticks.parquet", max_files_per_trigger=1)
+    # One after the other, so a tick in both tables keeps its values from the feed, whatever the files' dates.
+    run_tick_bars(spark, data_dir, state, file_glob="ticks.parquet")
+    run_tick_bars(spark, data_dir, state, file_glob="late_ticks.parquet", feed="late-")
     values = ["open", "high", "low", "close", "volume", "ticks"]
     before = daily_bars_from_ticks(read_ticks(spark, table_path(data_dir, "ticks"))).select(
         "symbol", "trade_date", F.struct(*values).alias("old"))

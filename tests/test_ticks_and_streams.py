@@ -174,3 +174,15 @@ def test_tick_stream_reads_a_table_in_parts(spark, sf_small, tmp_path):
     streamed = sorted(tuple(r) for r in tick_bars.stream_ticks_to_daily_bars(spark, str(tmp_path)).collect())
     batch = daily_bars_from_ticks(spark.read.schema(TICKS_SCHEMA).parquet(os.path.join(sf_small, "ticks.parquet")))
     assert streamed and streamed == sorted(tuple(r) for r in batch.collect())
+
+
+def test_late_ticks_in_parts_follow_the_feed_whatever_the_dates_of_the_files(spark, tmp_path):
+    recv = dt.datetime(2024, 1, 1, 1)
+    # Ticks made up for the test: the late table sends tick 1 again with another price, and a missed tick.
+    feed = [(1, "A", T0, 10.0, 2, recv), (2, "B", T0, 20.0, 1, recv)]
+    late = [(1, "A", T0, 99.0, 2, recv), (3, "B", T0 + NS, 21.0, 4, recv)]
+    spark.createDataFrame(late, TICKS_SCHEMA).repartition(2).write.parquet(f"{tmp_path}/late_ticks.parquet")
+    spark.createDataFrame(feed, TICKS_SCHEMA).repartition(2).write.parquet(f"{tmp_path}/ticks.parquet")
+    day = dt.date(2024, 1, 1)
+    assert [tuple(r) for r in tick_bars.stream_late_ticks(spark, str(tmp_path)).collect()] == [
+        ("B", day, "revised", 20.0, 21.0, 20.0, 21.0, 5.0, 2, 20.0, 1.0)]
