@@ -49,3 +49,11 @@ def test_words_of_earlier_passages_go_and_no_others(spark, size, cell_bits, comm
 def test_an_empty_table_gives_an_empty_one(spark):
     none = remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string"))
     assert none.collect() == [] and none.columns == ["doc_id", "n_words", "n_removed", "kept"]
+
+
+@pytest.mark.parametrize("at_once, range_bytes", [(40, 200), (1 << 20, 100), (300, 8 << 20)])
+def test_parts_and_ranges_of_any_size_find_the_same_passages(spark, at_once, range_bytes):
+    rows = made_up(3)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = [tuple(r) for r in remove_repeated_passages(docs, size=6, at_once=at_once, range_bytes=range_bytes).collect()]
+    assert sorted(found, key=repr) == expected(rows, 6)
