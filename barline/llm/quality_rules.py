@@ -21,6 +21,7 @@ SYMBOLS = np.isin(np.arange(256), [ord(c) for c in "#*$%&|<>"])
 CONTINUES = (np.arange(256) & 0xC0) == 0x80
 BAND = 6.0  # half the width of a language's band, in its median deviations for texts of the same length
 LEAST_BAND = 0.03  # and this many nats per character besides
+SLICE_BYTES = 1 << 18  # of text at a time, since a slice's arrays take many times its size
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, nats double"
 
@@ -57,7 +58,7 @@ def count_grams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Counts of all character n-grams of ``text``; at most 2^24 distinct ones exist, a few hundred thousand in one alphabet."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BITS * ORDER, np.int64)  # only the pages in use take memory
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             words = find_words(batch.column("text"), fold=None)
             seen, n = np.unique(grams(words.data, words.doc_bounds)[0], return_counts=True)
             total[seen] += n
@@ -78,7 +79,7 @@ def measure(docs: DataFrame, model: Broadcast) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         surprise = np.zeros(1 << BITS * ORDER, np.float32)  # filled as n-grams turn up
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             words = find_words(batch.column("text"), fold=None)
             data, at = words.data, words.doc_bounds
             code, chars = grams(data, at)
@@ -88,6 +89,7 @@ def measure(docs: DataFrame, model: Broadcast) -> DataFrame:
                      np.array([_repeated_lines(t.as_py() or "") for t in batch.column("text")], np.int64),
                      repeated_windows(words.hashes(), words.bounds), sums(surprise[code].astype(float), chars) / np.diff(chars)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "lang", "copy")), *map(pa.array, found)], schema.names)
+        pa.default_memory_pool().release_unused()  # workers are reused, and would keep the buffers of this scan
 
     return keys.mapInArrow(run, schema).withColumn(
         "base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"))
