@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barline.llm.context_mixing import GATES, PREDICTORS, Mixer, count_bits, count_outcomes, learn_weights, log_chance, log_odds, refine, untrained
+from barline.llm.context_mixing import (
+    GATES, PREDICTORS, Mixer, count_bits, count_outcomes, huffman_tree, learn_weights, log_chance, log_odds, refine, untrained)
 from barline.llm.text import Words, find_words, saved, slices, sums
 
 CHUNK_BYTES = 32 << 20
@@ -41,6 +42,11 @@ def _unpack(data: bytes, kind: str = "<i4") -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(kind).ravel()
 
 
+def _rounded(values: np.ndarray) -> np.ndarray:
+    """32-bit floats to five digits: their last byte is zero and compresses away."""
+    return ((values.astype("<f4").view("<u4") + np.uint32(0x80)) & np.uint32(0xFFFFFF00)).view("<f4")
+
+
 def _chunk_rows(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
     """One row per document with its words' places in the chunk's list, then one per listed word with its training counts.
 
@@ -60,7 +66,7 @@ def _chunk_rows(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
         trained = group >= 0
         count += np.bincount(place[trained].astype(np.int64) * GROUPS + group[trained], minlength=count.size).reshape(count.shape)
         words = pa.array([_pack(place[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())
-        chances = pa.array([spelt[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
+        chances = pa.array([_pack(spelt[a:b], "<f4") for a, b in zip(bounds, bounds[1:])], pa.binary())
         empty = {f.name: pa.nulls(len(ids), f.type) for f in CHUNK}
         yield pa.RecordBatch.from_pydict(empty | {"chunk": np.full(len(ids), key), "id": ids, "held_out": held, "size": size, "words": words, "spelt": chances}, CHUNK)
     empty = {f.name: pa.nulls(len(known), f.type) for f in CHUNK}
@@ -83,7 +89,7 @@ def _read(batches: Iterable[pa.RecordBatch], mixer: Mixer) -> Iterator[pa.Record
         held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
         group = np.where(held, -1, batch.column("group").to_numpy()).astype(np.int8)
         parts.append((known, pa.array(text, pa.binary()), inverse.astype(np.int32), np.repeat(group, np.diff(bounds)), bounds,
-                      batch.column("id"), batch.column("held_out"), np.diff(words.doc_bounds), log_chance(mixer, words).astype("<f4")))
+                      batch.column("id"), batch.column("held_out"), np.diff(words.doc_bounds), _rounded(log_chance(mixer, words))))
         held_bytes += len(data)
         if held_bytes >= CHUNK_BYTES:
             yield from _chunk_rows(parts)
@@ -116,12 +122,12 @@ def _summed(docs: DataFrame, count, size: int) -> np.ndarray:
                     yield pa.RecordBatch.from_arrays([pa.array([at // BLOCK], pa.int32()), pa.array([_pack(total[at: at + BLOCK])])], ["block", "counts"])
 
         for words in _texts(batches):
-            # A text adds at most eight to one count for each of its bytes, and one for its end.
-            if n and n + 8 * len(words.data) >= 2**31:
+            # A byte or an end takes fewer than 32 decisions, so it adds less to one count.
+            if n and n + 32 * len(words.data) >= 2**31:
                 yield from blocks()
                 total[:], n = 0, 0
             count(total, words)
-            n += 8 * len(words.data)
+            n += 32 * len(words.data)
         yield from blocks()
 
     total = np.zeros(size, np.float32)
@@ -138,8 +144,17 @@ def learn_mixer(docs: DataFrame) -> Mixer:
     The weights are set on texts that the tables don't hold yet; then these are counted too.
     """
     fitted = F.pmod(F.xxhash64("id", "text"), F.lit(FITTED)) == 0
-    mixer, context = untrained(), docs.sparkSession.sparkContext
-    counts = _summed(docs.filter(~fitted), count_bits, 2 * len(mixer.odds))
+
+    def count_bytes(total: np.ndarray, words: Words) -> None:
+        total += np.bincount(words.data, minlength=len(total)).astype(np.int32)
+
+    tree = huffman_tree(_summed(docs, count_bytes, 256))
+
+    def decided(total: np.ndarray, words: Words) -> None:
+        count_bits(total, words, tree)
+
+    mixer, context = untrained(tree), docs.sparkSession.sparkContext
+    counts = _summed(docs.filter(~fitted), decided, 2 * len(mixer.odds))
     mixer = mixer._replace(odds=log_odds(counts))
     shared = context.broadcast(mixer)
 
@@ -159,7 +174,7 @@ def learn_mixer(docs: DataFrame) -> Mixer:
             total += count_outcomes(shared.value._replace(weights=weights), words).astype(np.int32)
 
         mixer = mixer._replace(weights=weights, refined=refine(_summed(docs.filter(fitted), outcomes, 2 * len(mixer.refined))))
-        counts += _summed(docs.filter(fitted), count_bits, len(counts))
+        counts += _summed(docs.filter(fitted), decided, len(counts))
     shared.destroy()
     return mixer._replace(odds=log_odds(counts))
 
@@ -222,7 +237,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
             place = [_unpack(w) for w in part.column("words").to_pylist()]
             bounds = np.append(0, np.cumsum([len(p) for p in place]))
             place = np.concatenate(place)
-            spelt = np.exp(np.frombuffer(b"".join(part.column("spelt").to_pylist()), "<f4").astype(float))
+            spelt = np.exp(np.concatenate([_unpack(w, "<f4") for w in part.column("spelt").to_pylist()]).astype(float))
             spelt = np.maximum(spelt, 1e-300)
             shared = common[place] + freed * spelt
             scores = [np.log(prior / len(MIXED)) + sums(np.log((1 - weight) * (share[place] + rest * shared) + weight * spelt), bounds)

@@ -207,6 +207,18 @@ def test_mixed_chances_sum_to_one_over_first_bytes():
     assert np.exp(chances[::3]).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_frequent_bytes_take_few_decisions_and_their_chances_sum_to_one():
+    words = find_words(pa.array(made_up(20)))
+    tree = context_mixing.huffman_tree(np.bincount(words.data, minlength=256))
+    assert tree.size[words.data].mean() < 5 and (0.5 ** tree.size.astype(float)).sum() == 1
+    counts = np.zeros(2 * context_mixing.PREDICTORS * context_mixing.SLOTS, np.int32)
+    context_mixing.count_bits(counts, words, tree)
+    mixer = context_mixing.untrained(tree)._replace(odds=context_mixing.log_odds(counts))
+    data = np.array([[b, 0x20, 0x0A] for b in range(256)], np.uint8).ravel()
+    chances = context_mixing.byte_chances(mixer, context_mixing.cases(data, np.arange(0, len(data) + 1, 3), merged=False))
+    assert np.exp(chances[::3]).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_equal_words_after_equal_text_are_mixed_once_with_the_same_result():
     words = find_words(pa.array([*ODD, *made_up(20), *made_up(20)]))
     spelt = context_mixing.spelled(words)
