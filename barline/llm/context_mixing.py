@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from barline.llm.text import WHITE, Words, mixed, prefix_hashes, sums
+from barline.llm.text import WHITE, Words, distinct, mixed, prefix_hashes, sums
 
 PREDICTORS = 6
 LONGEST = 3  # of the predictors, the last ones, whose contexts choose the weights
@@ -113,7 +113,7 @@ def cases(data: np.ndarray, bounds: np.ndarray, merged: bool = True) -> Cases:
         whole = mixed(word + mixed(before * np.uint64(3) + recent[start]))
         # Equal words stand together, so that their contexts are still in the cache.
         key = word >> np.uint64(44) << np.uint64(44) | whole >> np.uint64(20)
-        _, first, which, count = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+        first, which, count = distinct(key)
         start, size, before = start[first], size[first], before[first]
         at = np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
         data, recent, begun = data[at], recent[at], begun[at]
@@ -139,6 +139,15 @@ def _spread(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint32(15))
 
 
+def _hashed(recent: np.ndarray, begun: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Context hashes by predictor."""
+    return np.stack([*_recent_hashes(recent), begun, _spread(after)])
+
+
+def _recent_hashes(recent: np.ndarray) -> list[np.ndarray]:
+    return [_spread((recent & np.uint32((1 << 8 * back) - 1)) + np.uint32(back * 0x3C6EF372 % 2**32)) for back in range(1, 5)]
+
+
 def _parts(found: Cases, tree: Tree, group: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Some bytes at a time, those with the most decisions first: their positions, the bytes, and context hashes by predictor.
 
@@ -148,33 +157,43 @@ def _parts(found: Cases, tree: Tree, group: int | None = None) -> Iterator[tuple
     step = group or STEP
     for at in range(0, len(found.data), step):
         which = order[at: at + step] if group is None else at + np.argsort(~tree.size[found.data[at: at + step]], kind="stable")
-        recent, hashed = found.recent[which], np.empty((PREDICTORS, len(which)), np.uint32)
-        for back in range(1, 5):
-            hashed[back - 1] = _spread((recent & np.uint32((1 << 8 * back) - 1)) + np.uint32(back * 0x3C6EF372 % 2**32))
-        hashed[4], hashed[5] = found.begun[which], _spread(found.after[which])
-        yield which, found.data[which], hashed
+        yield which, found.data[which], _hashed(found.recent[which], found.begun[which], found.after[which])
+
 
+def decisions(tree: Tree, data: np.ndarray, hashed: np.ndarray, first: np.ndarray = FIRST) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray]]:
+    """For each place: the outcomes, slots by predictor, the place, and the nodes, of the first bytes, which still have a decision there.
 
-def decisions(tree: Tree, data: np.ndarray, hashed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int, np.ndarray]]:
-    """For each place: the outcomes, slots by predictor, the place, and the nodes, of the first bytes, which still have a decision there."""
+    ``first`` has the first slots of the predictors that ``hashed`` is for.
+    """
     done = np.cumsum(np.bincount(tree.size[data]))
+    data = data.astype(np.intp)  # once, not with each look-up
     for place, n in enumerate((len(data) - done[:-1]).tolist()):
         data = data[:n]
         node = tree.node[place].take(data)
         if place % 4 == 0:
-            line = ((hashed[:, :n] + node.astype(np.uint32) * np.uint32(0x2545F491)) * np.uint32(0x9E3779B1) >> LINE_SHIFT).astype(np.int64) * 16 + FIRST
+            line = ((hashed[:, :n] + node.astype(np.uint32) * np.uint32(0x2545F491)) * np.uint32(0x9E3779B1) >> LINE_SHIFT).astype(np.int64) * 16 + first
         yield tree.bit[place].take(data), line[:, :n] + tree.near[place].take(data), place, node
 
 
 def count_bits(total: np.ndarray, words: Words, tree: Tree = EVEN) -> None:
-    """Add the zeros and ones of the texts to ``total``, a pair of counts for every slot."""
-    found = cases(*spelled(words))
-    n = np.repeat(found.count, found.size).astype(total.dtype)
-    for which, data, hashed in _parts(found, tree):
-        times = n[which]
-        for bit, slots, _, _ in decisions(tree, data, hashed):
-            for one in slots * 2 + bit:
-                np.add.at(total, one, times[: len(bit)])
+    """Add the zeros and ones of the texts to ``total``, a pair of counts for every slot.
+
+    Short contexts recur often, so equal bytes after an equal context are counted first and then added at once.
+    """
+    found = cases(*spelled(words), merged=False)
+    for context, hashed, first in ((found.recent, _recent_hashes, FIRST[:4]), (found.begun, lambda x: [x], FIRST[4:5]),
+                                   (found.after, lambda x: [_spread(x)], FIRST[5:])):
+        key = np.sort(context.astype(np.uint64) << np.uint64(8) | found.data)
+        at = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+        times, key = np.diff(at, append=len(key)).astype(total.dtype), key[at]
+        data, context = key.astype(np.uint8), (key >> np.uint64(8)).astype(np.uint32)
+        order = np.argsort(~tree.size[data], kind="stable")
+        for start in range(0, len(order), STEP):
+            which = order[start: start + STEP]
+            n = times[which]
+            for bit, slots, _, _ in decisions(tree, data[which], np.stack(hashed(context[which])), first):
+                for one in slots * 2 + bit:
+                    np.add.at(total, one, n[: len(bit)])
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
@@ -189,10 +208,11 @@ def _mixed(mixer: Mixer, slots: np.ndarray, place: int) -> tuple[np.ndarray, np.
     seen = (inputs[-1] != 0).astype(np.int64)
     for one in inputs[-LONGEST: -1]:
         seen += one != 0
-    weights = mixer.weights[:, min(place, PLACES - 1)::PLACES]
-    mix = np.zeros(len(seen), np.float32)
-    for weight, one in zip(weights, inputs):
-        mix += weight.take(seen) * one
+    # One mix for each number of contexts seen, of which each decision takes its own.
+    mixes = np.zeros((LONGEST + 1, len(seen)), np.float32)
+    for weight, one in zip(mixer.weights[:, min(place, PLACES - 1)::PLACES], inputs):
+        mixes += weight[:, None] * one
+    mix = mixes.ravel().take(seen * len(seen) + np.arange(len(seen)))
     return inputs, seen, np.clip(mix, -12, 12, out=mix)
 
 

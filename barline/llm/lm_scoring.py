@@ -14,32 +14,43 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barline.llm.context_mixing import (
     GATES, PREDICTORS, Mixer, count_bits, count_outcomes, huffman_tree, learn_weights, log_chance, log_odds, refine, untrained)
-from barline.llm.text import Words, find_words, saved, slices, sums
+from barline.llm.text import Words, distinct, find_words, saved, slices, sums
 
 CHUNK_BYTES = 32 << 20
-END = b"\n"  # stands for a document's end; no word holds it
+END = b"\n"  # stands for a document's end; every word is stored with it as its last byte
 FITTED = 8  # one training document in eight sets the mixer's weights before it is counted
 BLOCK = 1 << 16  # counts that tasks report in one row
 MIXED = (0.1, 0.5, 0.9)  # weights of context mixing against word shares
-DOCUMENTS_AT_ONCE = 1_000
+RANGE_BITS = 10  # of a word's hash; the counts of each of 1,024 ranges are added up together
 GROUPS = 6  # the five most frequent groups, and all others together
-COUNTS = [f"n{i}" for i in range(GROUPS)]
-CHUNK = pa.schema([("chunk", pa.int64()), ("word", pa.binary()), ("place", pa.int32()), *((n, pa.int64()) for n in COUNTS),
-                   ("id", pa.int64()), ("held_out", pa.bool_()), ("size", pa.int64()), ("words", pa.binary()), ("spelt", pa.binary())])
+ZSTD = pa.Codec("zstd", compression_level=1)
+CHUNK = pa.schema([("chunk", pa.int64()), ("range", pa.int32()), ("words", pa.binary()), ("counts", pa.binary()), ("spelt", pa.binary()),
+                   ("id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())), ("size", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64()))])
+CHUNK_DDL = ("chunk long, range int, words binary, counts binary, spelt binary, "
+             "id array<long>, held_out array<boolean>, size array<long>, n_tokens array<long>")
 
 
-def _pack(places: np.ndarray, kind: str = "<i4") -> bytes:
-    """The first bytes of all numbers, then the second ones, and so on, so that zero bytes lie together and compress away."""
-    return places.astype(kind).view(np.uint8).reshape(-1, 4).T.tobytes()
+def _zip(data: np.ndarray) -> bytes:
+    return len(data).to_bytes(8, "little") + ZSTD.compress(data, asbytes=True)
+
+
+def _unzip(data: bytes) -> bytes:
+    return ZSTD.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), asbytes=True)
+
+
+def _pack(values: np.ndarray, kind: str = "<i4") -> bytes:
+    """The first bytes of all numbers, then the second ones, and so on, so that like bytes lie together, compressed."""
+    values = np.ascontiguousarray(values, kind).ravel()
+    return _zip(values.view(np.uint8).reshape(-1, values.itemsize).T.ravel())
 
 
 def _unpack(data: bytes, kind: str = "<i4") -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(kind).ravel()
+    return np.frombuffer(_unzip(data), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _rounded(values: np.ndarray) -> np.ndarray:
@@ -47,32 +58,46 @@ def _rounded(values: np.ndarray) -> np.ndarray:
     return ((values.astype("<f4").view("<u4") + np.uint32(0x80)) & np.uint32(0xFFFFFF00)).view("<f4")
 
 
+def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)])
+
+
+def _listed(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The words between ``start`` and ``end``, each followed by a newline."""
+    size = end - start + 1
+    offsets = np.append(0, np.cumsum(size))
+    text = data[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], size)]
+    text[offsets[1:] - 1] = END[0]
+    return _binary(text, offsets)
+
+
+def _rows(rows: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(rows, CHUNK)
+
+
 def _chunk_rows(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
-    """One row per document with its words' places in the chunk's list, then one per listed word with its training counts.
+    """One row per slice of documents with its words' places in the chunk's list, then one per range of listed words.
 
-    Frequent words come first, so most places fit in one byte.
+    The latter has the words, and for each its place and its training counts. Frequent words come first, so most places are small.
     """
     key = uuid.uuid4().int >> 65
-    every = np.concatenate([p[0] for p in parts])
-    known, first = np.unique(every, return_index=True)
+    known, first = np.unique(np.concatenate([p[0] for p in parts]), return_index=True)
     places = [np.searchsorted(known, p[0]) for p in parts]
     order = np.argsort(-sum(np.bincount(at, np.bincount(p[2]), len(known)) for at, p in zip(places, parts)), kind="stable")
-    first, rank = first[order], np.empty(len(known), np.int32)
+    rank = np.empty(len(known), np.int32)
     rank[order] = np.arange(len(known))
-    text = pa.concat_arrays([p[1] for p in parts]).take(pa.array(first))
-    count = np.zeros((len(known), GROUPS), np.int64)
-    for at, (_, _, inverse, group, bounds, ids, held, size, spelt) in zip(places, parts):
-        place = rank[at][inverse]
+    count = np.zeros((len(known), GROUPS), np.int32)
+    for at, (_, _, inverse, group, row) in zip(places, parts):
+        place, group = at[inverse], np.repeat(group, row["n_tokens"])
         trained = group >= 0
-        count += np.bincount(place[trained].astype(np.int64) * GROUPS + group[trained], minlength=count.size).reshape(count.shape)
-        words = pa.array([_pack(place[a:b]) for a, b in zip(bounds, bounds[1:])], pa.binary())
-        chances = pa.array([_pack(spelt[a:b], "<f4") for a, b in zip(bounds, bounds[1:])], pa.binary())
-        empty = {f.name: pa.nulls(len(ids), f.type) for f in CHUNK}
-        yield pa.RecordBatch.from_pydict(empty | {"chunk": np.full(len(ids), key), "id": ids, "held_out": held, "size": size, "words": words, "spelt": chances}, CHUNK)
-    empty = {f.name: pa.nulls(len(known), f.type) for f in CHUNK}
-    yield pa.RecordBatch.from_pydict(
-        empty | {"chunk": np.full(len(known), key), "word": text, "place": np.arange(len(known), dtype=np.int32)}
-        | {n: count[:, i] for i, n in enumerate(COUNTS)}, CHUNK)
+        count += np.bincount(place[trained] * GROUPS + group[trained], minlength=count.size).reshape(count.shape).astype(np.int32)
+        yield _rows([row | {"chunk": key, "words": _pack(rank[place])}])
+    text = pa.concat_arrays([p[1] for p in parts]).take(pa.array(first))
+    offsets, data = (np.frombuffer(buffer, kind) for buffer, kind in zip(text.buffers()[1:], (np.int64, np.uint8)))
+    count = np.column_stack([rank, count])
+    cuts = np.searchsorted(known >> np.uint64(64 - RANGE_BITS), np.arange((1 << RANGE_BITS) + 1))
+    yield _rows([{"chunk": key, "range": i, "words": _zip(data[offsets[a]: offsets[b]]), "counts": _pack(count[a:b])}
+                 for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a])
 
 
 def _read(batches: Iterable[pa.RecordBatch], mixer: Mixer) -> Iterator[pa.RecordBatch]:
@@ -82,15 +107,13 @@ def _read(batches: Iterable[pa.RecordBatch], mixer: Mixer) -> Iterator[pa.Record
         ends = words.bounds[1:]
         hashes = np.insert(words.hashes(), ends, 0)  # zero for a document's end
         start, end = np.insert(words.start, ends, 0), np.insert(words.end, ends, 0)
-        bounds = words.bounds + np.arange(len(words.bounds))
-        known, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        data = words.data.tobytes()
-        text = [data[a:b] or END for a, b in zip(start[first].tolist(), end[first].tolist())]
+        first, inverse, _ = distinct(hashes)
         held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-        group = np.where(held, -1, batch.column("group").to_numpy()).astype(np.int8)
-        parts.append((known, pa.array(text, pa.binary()), inverse.astype(np.int32), np.repeat(group, np.diff(bounds)), bounds,
-                      batch.column("id"), batch.column("held_out"), np.diff(words.doc_bounds), _rounded(log_chance(mixer, words))))
-        held_bytes += len(data)
+        row = {"id": batch.column("id").to_pylist(), "held_out": held, "size": np.diff(words.doc_bounds), "n_tokens": np.diff(words.bounds) + 1,
+               "spelt": _pack(_rounded(log_chance(mixer, words)), "<f4")}
+        parts.append((hashes[first], _listed(words.data, start[first], end[first]), inverse.astype(np.int32),
+                      np.where(held, -1, batch.column("group").to_numpy()).astype(np.int8), row))
+        held_bytes += len(words.data)
         if held_bytes >= CHUNK_BYTES:
             yield from _chunk_rows(parts)
             parts, held_bytes = [], 0
@@ -98,6 +121,24 @@ def _read(batches: Iterable[pa.RecordBatch], mixer: Mixer) -> Iterator[pa.Record
         yield from _chunk_rows(parts)
 
 
+def add_words(table: pa.Table) -> pa.Table:
+    """Add up the counts of equal words over all chunks, and answer each chunk with those of the words it listed.
+
+    ``totals`` has, for all groups together and for each: occurrences, distinct words, those seen once and twice, and documents.
+    """
+    listed = [_unpack(c).reshape(-1, 1 + GROUPS) for c in table["counts"].to_pylist()]
+    data = np.frombuffer(b"".join(map(_unzip, table["words"].to_pylist())), np.uint8)
+    words = _binary(data, np.append(0, np.flatnonzero(data == END[0]) + 1)).dictionary_encode()
+    which, own = words.indices.to_numpy(), np.concatenate(listed)
+    total = np.stack([np.bincount(which, own[:, 1 + i]) for i in range(GROUPS)], 1).astype(np.int64)
+    each = np.column_stack([total.sum(1), total])
+    end = words.dictionary.index(pa.scalar(END, pa.large_binary())).as_py()
+    totals = np.stack([each.sum(0), (each > 0).sum(0), (each == 1).sum(0), (each == 2).sum(0), each[end] if end >= 0 else 0 * each[0]])
+    answers, bounds = np.column_stack([own[:, 0], total[which]]), np.append(0, np.cumsum([len(x) for x in listed]))
+    return pa.table({"of_chunk": table["chunk"], "counts": pa.array([_pack(answers[a:b], "<i8") for a, b in zip(bounds, bounds[1:])], pa.binary()),
+                     "totals": pa.array([totals.astype("<i8").tobytes()] + [None] * (len(listed) - 1), pa.binary())})
+
+
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
     return (find_words(batch.column("text")) for batch in slices(batches))
 
@@ -203,53 +244,46 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     group = F.lit(GROUPS - 1)
     for i, (name, _) in enumerate(sizes):
         group = F.when(F.col("name") == name, i).otherwise(group)
-    schema = "chunk long, word binary, place int, " + ", ".join(f"{n} long" for n in COUNTS) + ", id long, held_out boolean, size long, words binary, spelt binary"
     mixer = docs.sparkSession.sparkContext.broadcast(learn_mixer(named.filter("not held_out").select("id", "text")))
-    chunks = saved(named.select("id", "held_out", "text", group.alias("group")).mapInArrow(lambda batches: _read(batches, mixer.value), schema), "lm-chunks")
-    # One row per chunk and word, with the word's counts over all chunks; a word has at most as many rows as there are chunks.
-    everywhere = Window.partitionBy("word")
-    asked = saved(chunks.filter("word is not null").select(
-        "chunk", "place", "word", *(F.sum(n).over(everywhere).alias(n) for n in COUNTS),
-        (F.min("chunk").over(everywhere) == F.col("chunk")).alias("first")), "lm-words")
-    counts = asked.filter("first").withColumn("n", F.expr(" + ".join(COUNTS)))
-    found = counts.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2),
-                       *(F.sum(n) for n in COUNTS), *(F.count_if(F.col(n) > 0) for n in COUNTS),
-                       *(F.count_if(F.col(n) == 1) for n in COUNTS), *(F.count_if(F.col(n) == 2) for n in COUNTS),
-                       *(F.sum(F.when(F.col("word") == END, F.col(n))) for n in COUNTS)).first()
-    total, distinct, once, twice = (int(x or 0) for x in found[:4])
-    group_total, group_distinct, group_once, group_twice, group_docs = np.array([int(x or 0) for x in found[4:]]).reshape(5, GROUPS)
+    chunks = saved(named.select("id", "held_out", "text", group.alias("group")).mapInArrow(lambda batches: _read(batches, mixer.value), CHUNK_DDL), "lm-chunks")
+    answers = saved(chunks.filter("range is not null").select("chunk", "range", "words", "counts").groupBy("range").applyInArrow(
+        add_words, "of_chunk long, counts binary, totals binary"), "lm-words")
+    found = [np.frombuffer(t.as_py(), "<i8") for t in answers.filter("totals is not null").select("totals").toArrow()["totals"]]
+    totals = sum(found, np.zeros(5 * (1 + GROUPS), np.int64)).reshape(5, -1)
+    total, distinct, once, twice = totals[:4, 0].tolist()
+    group_total, group_distinct, group_once, group_twice, group_docs = totals[:, 1:]
     discount = _discount(once, twice)
     group_discount = [_discount(a, b) for a, b in zip(group_once, group_twice)]
     freed = discount * distinct / total if total else 1.0
 
-    answers = asked.select(F.col("chunk").alias("of_chunk"), "place", *COUNTS)
-
     def add_up(documents: pa.Table, words: pa.Table) -> pa.Table:
-        order = np.argsort(words["place"].to_numpy())
-        by_group = [words[c].to_numpy()[order] for c in COUNTS]
-        n = sum(by_group)
+        listed = np.concatenate([_unpack(c, "<i8").reshape(-1, 1 + GROUPS) for c in words["counts"].to_pylist()])
+        by_group = np.empty((GROUPS, len(listed)), np.int64)
+        by_group[:, listed[:, 0]] = listed[:, 1:].T
+        n = by_group.sum(0)
         base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
         common = np.maximum(n - discount, 0) / max(1, total)
         models = [(docs_in / group_docs.sum(), np.maximum(c - less, 0) / size, less * types / size)
                   for c, size, types, less, docs_in in zip(by_group, group_total, group_distinct, group_discount, group_docs) if docs_in]
         found = []
-        for part in documents.to_batches(max_chunksize=DOCUMENTS_AT_ONCE):
-            place = [_unpack(w) for w in part.column("words").to_pylist()]
-            bounds = np.append(0, np.cumsum([len(p) for p in place]))
-            place = np.concatenate(place)
-            spelt = np.exp(np.concatenate([_unpack(w, "<f4") for w in part.column("spelt").to_pylist()]).astype(float))
-            spelt = np.maximum(spelt, 1e-300)
+        for part in documents.to_pylist():
+            place, bounds = _unpack(part["words"]), np.append(0, np.cumsum(part["n_tokens"]))
+            spelt = np.maximum(np.exp(_unpack(part["spelt"], "<f4").astype(float)), 1e-300)
             shared = common[place] + freed * spelt
-            scores = [np.log(prior / len(MIXED)) + sums(np.log((1 - weight) * (share[place] + rest * shared) + weight * spelt), bounds)
-                      for prior, share, rest in models for weight in MIXED] or [sums(np.log(spelt), bounds)]
+            scores = []
+            for prior, share, rest in models:
+                counted = share[place] + rest * shared
+                scores += [np.log(prior / len(MIXED)) + sums(np.log((1 - weight) * counted + weight * spelt), bounds) for weight in MIXED]
+            scores = scores or [sums(np.log(spelt), bounds)]
             score = _log_sum(np.stack(scores, 1)) / np.log(10)
             found.append(pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("held_out"), pa.array(np.diff(bounds)), pa.array(sums(n[place] > 0, bounds)), pa.array(np.full(len(score), total)),
-                 pa.array(sums(base[place], bounds)), pa.array(score), pa.array(-score * np.log2(10) / part.column("size").to_numpy())],
+                [pa.array(part["id"], pa.int64()), pa.array(part["held_out"]), pa.array(np.diff(bounds)), pa.array(sums(n[place] > 0, bounds)),
+                 pa.array(np.full(len(score), total)), pa.array(sums(base[place], bounds)), pa.array(score),
+                 pa.array(-score * np.log2(10) / np.array(part["size"]))],
                 ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]))
         return pa.Table.from_batches(found)
 
-    documents = chunks.filter("word is null").select("chunk", "id", "held_out", "size", "words", "spelt")
-    return documents.groupBy("chunk").cogroup(answers.groupBy("of_chunk")).applyInArrow(
+    documents = chunks.filter("range is null").select("chunk", "id", "held_out", "size", "n_tokens", "words", "spelt")
+    return documents.groupBy("chunk").cogroup(answers.select("of_chunk", "counts").groupBy("of_chunk")).applyInArrow(
         add_up, "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
     ).withColumnRenamed("id", id_col)

@@ -116,6 +116,16 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the different keys in ascending order: where each stands, and how often. Between them, the number of every key in that order."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    at = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(keys)])
+    count, which = np.diff(at, append=len(keys)), np.empty(len(keys), np.int64)
+    which[order] = np.repeat(np.arange(len(at)), count)
+    return order[at], which, count
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back."""
     path = new_work_dir(df.sparkSession, name) + "/table"

@@ -13,6 +13,7 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 import xxhash
@@ -237,6 +238,20 @@ def test_counts_beyond_32_bits_give_finite_log_odds():
     np.testing.assert_allclose(context_mixing.log_odds(total + total), 0)
 
 
+def test_words_are_listed_by_ranges_and_counted_over_all_chunks():
+    words = [f"w{i}" for i in range(5_000)]
+    texts = pa.record_batch({"text": [" ".join(words), "w1 w1 w2 W3"], "id": [1, None], "held_out": [False, False], "group": [0, 2]})
+    chunks = [pa.Table.from_batches(lm_scoring._read([texts], context_mixing.untrained())) for _ in range(2)]
+    assert all(c.num_rows <= 1 + 1024 for c in chunks)  # not a row for each word
+    listed = pa.concat_tables(chunks).filter(pc.field("range").is_valid())
+    answers = [lm_scoring.add_words(listed.filter(pc.field("range") == i)).to_pylist() for i in set(listed["range"].to_pylist())]
+    totals = sum(np.frombuffer(r["totals"], "<i8") for rows in answers for r in rows if r["totals"]).reshape(5, -1)
+    assert totals[:, :4].tolist() == [[10_012, 10_002, 0, 10], [5_001, 5_001, 0, 4], [0, 0, 0, 0], [4_997, 5_001, 0, 3], [4, 2, 0, 2]]
+    key = chunks[0]["chunk"][0].as_py()
+    found = np.concatenate([lm_scoring._unpack(r["counts"], "<i8").reshape(-1, 7) for rows in answers for r in rows if r["of_chunk"] == key])
+    assert sorted(found[:, 0]) == list(range(5_001)) and found[found[:, 0] == 0, 1:].tolist() == [[2, 0, 4, 0, 0, 0]]  # w1 is the most frequent
+
+
 def test_language_model_heeds_the_order_of_words(spark):
     rnd, sentence = random.Random(3), "the old mill by the river grinds corn for every village".split()
     texts = [" ".join(sentence[rnd.randrange(5):] + sentence) for _ in range(200)]
